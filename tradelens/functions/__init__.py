@@ -1,7 +1,7 @@
 """Column expressions shared by the jobs; all run inside the JVM."""
 
 from tradelens.functions.numeric import (
-    float_ratio, finite_or_null, nan_to_zero, no_negative_zero, ratio, round1, round2,
+    exact_mean, exact_sum, float_ratio, finite_or_null, nan_to_zero, no_negative_zero, ratio, round1, round2,
     round_half_up, trunc_toward_zero,
 )
 from tradelens.functions.text import (
@@ -14,7 +14,7 @@ from tradelens.functions.timeparts import (
 )
 
 __all__ = [
-    "float_ratio", "finite_or_null", "nan_to_zero", "no_negative_zero", "ratio", "round1",
+    "exact_mean", "exact_sum", "float_ratio", "finite_or_null", "nan_to_zero", "no_negative_zero", "ratio", "round1",
     "round2", "round_half_up", "trunc_toward_zero", "contains_none_of", "keyword_match",
     "list_line", "matches_pattern", "parse_http_date", "percent_text", "thousands_text",
     "date_weekday", "utc_date_of", "utc_day", "utc_hour", "utc_hour_start", "utc_instant",

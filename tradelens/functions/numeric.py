@@ -70,3 +70,21 @@ def nan_to_zero(c) -> Column:
     """0 for NaN and null, the value otherwise (infinities stay)."""
     x = _col(c)
     return F.when(x.isNull() | F.isnan(x), F.lit(0.0)).otherwise(x)
+
+
+SUM_SCALE = 6  # decimals kept per term by exact_sum
+
+
+def exact_sum(c, scale: int = SUM_SCALE) -> Column:
+    """Sum of doubles that does not depend on the order of the terms.
+
+    Each term is rounded to `scale` decimals as a decimal, summed exactly, and
+    the total turned back into a double; so a total is the same however the
+    rows are partitioned, and equal to what another engine gets the same way.
+    """
+    return F.sum(_col(c).cast(f"decimal(38,{scale})")).cast("double")
+
+
+def exact_mean(c, scale: int = SUM_SCALE) -> Column:
+    """Mean of doubles as exact_sum / count of non-null values."""
+    return exact_sum(c, scale) / F.count(_col(c))

@@ -47,7 +47,8 @@ def book_partials(orders: DataFrame) -> DataFrame:
             .agg(F.sum(F.when(sell, F.col("volume_remain"))).alias("stock_remaining"),
                  F.min(F.when(sell, F.col("price"))).alias("min_price"),
                  F.count(F.when(sell, F.lit(1))).alias("order_count"),
-                 F.min(F.when(sell, F.struct("page", "order_id", "expires"))).alias("first_row"),
+                 F.min(F.when(sell, F.struct("page", "order_id", F.col("expires").isNull(),
+                                             "expires"))).alias("first_row"),
                  F.min(F.when(sell, F.col("expires"))).alias("earliest_expiry")))
 
 
@@ -79,8 +80,9 @@ def book_sell_summary(orders: DataFrame) -> DataFrame:
     """Per (location_id, type_id) with a sell row in the location's book.
 
     Columns stock_remaining, min_price, order_count, expires (of the row with the
-    lowest page, then lowest order_id) and earliest_expiry (the earliest
-    non-null expiry). Every row counts, repeats included.
+    lowest page, then lowest order_id; copies of that row with different
+    expiry headers give the earliest non-null one) and earliest_expiry (the
+    earliest non-null expiry). Every row counts, repeats included.
     """
     return choose_book(book_partials(orders))
 

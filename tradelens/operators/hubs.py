@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions import round1
+from tradelens.functions.numeric import SUM_SCALE
 from tradelens.operators.books import region_book_sells
 
+DEC = f"decimal(38,{SUM_SCALE})"
+
 
 def _value():
     return F.col("price") * F.col("volume_remain")
@@ -23,10 +26,10 @@ def sell_location_stats(orders: DataFrame) -> DataFrame:
     """Per (region_id, location_id): order_count, sell_order_value, unique_items."""
     per_type = (region_book_sells(orders)
                 .groupBy("region_id", "location_id", "type_id")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum(_value()).alias("v")))
+                .agg(F.count(F.lit(1)).alias("n"), F.sum(_value().cast(DEC)).alias("v")))
     return (per_type.groupBy("region_id", "location_id")
             .agg(F.sum("n").cast("long").alias("order_count"),
-                 F.sum("v").alias("sell_order_value"),
+                 F.sum("v").cast("double").alias("sell_order_value"),
                  F.count(F.lit(1)).alias("unique_items")))
 
 
@@ -94,9 +97,11 @@ def top_locations(orders: DataFrame, per_region: int = 3, n: int = 30,
     stats = sell_location_stats(orders)
     w = Window.partitionBy("region_id").orderBy(F.col(metric).desc(), F.col("location_id").asc())
     kept = stats.withColumn("rk", F.row_number().over(w)).filter(F.col("rk") <= per_region)
-    kept = kept.withColumn(total, F.sum(metric).over(Window.partitionBy("region_id")))
+    region = Window.partitionBy("region_id")
     if by == "count":
-        kept = kept.withColumn(total, F.col(total).cast("long"))
+        kept = kept.withColumn(total, F.sum(metric).over(region).cast("long"))
+    else:
+        kept = kept.withColumn(total, F.sum(F.col(metric).cast(DEC)).over(region).cast("double"))
     return (kept.select("region_id", "location_id", "order_count", "sell_order_value", total)
             .orderBy(F.col(total).desc(), F.col(metric).desc(), F.col("region_id").asc(),
                      F.col("location_id").asc())

@@ -14,7 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.functions import no_negative_zero, ratio, round2, utc_day
+from tradelens.functions import exact_mean, exact_sum, no_negative_zero, ratio, round2, utc_day
+from tradelens.functions.numeric import SUM_SCALE
+
+DEC = f"decimal(38,{SUM_SCALE})"
 from tradelens.functions.timeparts import in_days
 
 PNL_COLUMNS = (
@@ -82,14 +85,15 @@ def realized_pnl(trades: DataFrame, catalog: DataFrame, today: dt.date,
     buy = F.col("is_buy")
     daily = (trades.groupBy("portfolio_id", "type_id", "is_buy", "day")
              .agg(F.sum("quantity").alias("q"),
-                  F.sum(F.col("quantity") * F.col("unit_price")).alias("v")))
+                  F.sum((F.col("quantity") * F.col("unit_price")).cast(DEC)).alias("v")))
     per = daily.groupBy("portfolio_id", "type_id").agg(
         F.count(F.when(buy, F.lit(1))).alias("buy_freq"),
         F.count(F.when(~buy, F.lit(1))).alias("sell_freq"),
         F.coalesce(F.sum(F.when(buy, F.col("q"))), F.lit(0)).cast("long").alias("buy_quantity"),
         F.coalesce(F.sum(F.when(~buy, F.col("q"))), F.lit(0)).cast("long").alias("sell_quantity"),
-        F.coalesce(F.sum(F.when(buy, F.col("v"))), F.lit(0.0)).alias("buy_total_value"),
-        F.coalesce(F.sum(F.when(~buy, F.col("v"))), F.lit(0.0)).alias("sell_total_value"),
+        F.coalesce(F.sum(F.when(buy, F.col("v"))).cast("double"), F.lit(0.0)).alias("buy_total_value"),
+        F.coalesce(F.sum(F.when(~buy, F.col("v"))).cast("double"), F.lit(0.0))
+        .alias("sell_total_value"),
         F.min(F.when(~buy, F.col("day"))).alias("first_sell"),
         F.max(F.when(~buy, F.col("day"))).alias("last_sell"))
     spread = F.datediff("last_sell", "first_sell")
@@ -137,7 +141,7 @@ def order_exposure(orders: DataFrame, sell_only: bool = False) -> DataFrame:
         rows = rows.filter(~F.coalesce(F.col("is_buy_order"), F.lit(False)))
     return (rows.groupBy("portfolio_id", "market_name")
             .agg(F.count(F.lit(1)).alias("order_count"),
-                 F.sum(F.col("price") * F.col("volume_remain")).alias("unrealized_revenue")))
+                 exact_sum(F.col("price") * F.col("volume_remain")).alias("unrealized_revenue")))
 
 
 def open_positions(orders: DataFrame, pnl: DataFrame) -> DataFrame:
@@ -149,7 +153,7 @@ def open_positions(orders: DataFrame, pnl: DataFrame) -> DataFrame:
     """
     per = (orders.groupBy("portfolio_id", "type_id", "type_name")
            .agg(F.sum("volume_remain").cast("long").alias("volume_remain"),
-                F.sum(F.col("price") * F.col("volume_remain")).alias("remaining_order_value")))
+                exact_sum(F.col("price") * F.col("volume_remain")).alias("remaining_order_value")))
     joined = per.join(pnl.select("portfolio_id", "type_id", "buy_avg_price", "shelf_life",
                                  F.lit(True).alias("has_pnl")),
                       ["portfolio_id", "type_id"], "left")
@@ -176,15 +180,15 @@ def portfolio_kpis(pnl: DataFrame, positions: DataFrame) -> DataFrame:
     """One row of headline figures per portfolio; "late" means no purchase in the period."""
     bought = F.col("buy_quantity") > 0
     r = pnl.groupBy("portfolio_id").agg(
-        F.sum(F.when(bought, F.col("realized_profit"))).alias("ontime_realized_profit"),
-        F.sum(F.when(~bought, F.col("sell_total_value"))).alias("late_realized_revenue"),
-        F.sum("sell_total_value").alias("total_realized_revenue"))
+        exact_sum(F.when(bought, F.col("realized_profit"))).alias("ontime_realized_profit"),
+        exact_sum(F.when(~bought, F.col("sell_total_value"))).alias("late_realized_revenue"),
+        exact_sum("sell_total_value").alias("total_realized_revenue"))
     has_basis = F.col("buy_avg_price") > 0
     u = positions.groupBy("portfolio_id").agg(
-        F.sum(F.when(has_basis, F.col("unrealized_profit"))).alias("ontime_unrealized_profit"),
-        F.sum(F.when(F.col("buy_avg_price") == 0, F.col("remaining_order_value")))
+        exact_sum(F.when(has_basis, F.col("unrealized_profit"))).alias("ontime_unrealized_profit"),
+        exact_sum(F.when(F.col("buy_avg_price") == 0, F.col("remaining_order_value")))
         .alias("late_unrealized_revenue"),
-        F.sum("remaining_order_value").alias("total_unrealized_revenue"))
+        exact_sum("remaining_order_value").alias("total_unrealized_revenue"))
     def z(c):
         return F.coalesce(F.col(c), F.lit(0.0))
 
@@ -204,8 +208,8 @@ def portfolio_kpis(pnl: DataFrame, positions: DataFrame) -> DataFrame:
 
 def exposure_reconciliation(positions: DataFrame, exposure: DataFrame) -> DataFrame:
     """Per portfolio: open value by type against open value by market, and whether they agree."""
-    p = positions.groupBy("portfolio_id").agg(F.sum("remaining_order_value").alias("positions_total"))
-    e = exposure.groupBy("portfolio_id").agg(F.sum("unrealized_revenue").alias("exposure_total"))
+    p = positions.groupBy("portfolio_id").agg(exact_sum("remaining_order_value").alias("positions_total"))
+    e = exposure.groupBy("portfolio_id").agg(exact_sum("unrealized_revenue").alias("exposure_total"))
     j = p.join(e, "portfolio_id", "full")
     pt = F.coalesce(F.col("positions_total"), F.lit(0.0))
     et = F.coalesce(F.col("exposure_total"), F.lit(0.0))
@@ -239,16 +243,16 @@ def inventory_pnl(trades: DataFrame, orders: DataFrame, catalog: DataFrame) -> D
     per = trades.groupBy("portfolio_id", "type_id").agg(
         F.count(F.when(buy, F.lit(1))).alias("stock_freq"),
         F.sum(F.when(buy, F.col("quantity"))).cast("long").alias("total_stock"),
-        F.sum(F.when(buy, F.col("quantity") * F.col("unit_price"))).alias("total_cost"),
+        exact_sum(F.when(buy, F.col("quantity") * F.col("unit_price"))).alias("total_cost"),
         F.count(F.when(~buy, F.lit(1))).alias("sell_freq"),
         F.coalesce(F.sum(F.when(~buy, F.col("quantity"))), F.lit(0)).cast("long").alias("stock_sold"),
-        F.coalesce(F.sum(F.when(~buy, F.col("quantity") * F.col("unit_price"))), F.lit(0.0))
+        F.coalesce(exact_sum(F.when(~buy, F.col("quantity") * F.col("unit_price"))), F.lit(0.0))
         .alias("total_revenue"))
     per = per.filter(F.col("stock_freq") > 0)
     names = catalog.select("type_id", "type_name")
     listings = (orders.join(names, "type_id")
                 .groupBy("portfolio_id", "type_name")
-                .agg(F.avg("price").alias("price"),
+                .agg(exact_mean("price").alias("price"),
                      F.sum("volume_remain").cast("long").alias("volume_remain"),
                      F.sum("volume_total").cast("long").alias("volume_total")))
     j = (per.join(names, "type_id", "left")
@@ -272,8 +276,8 @@ def inventory_pnl(trades: DataFrame, orders: DataFrame, catalog: DataFrame) -> D
 
 def inventory_totals(inventory: DataFrame) -> DataFrame:
     """Per portfolio: total realized and unrealized profit of the inventory model."""
-    return inventory.groupBy("portfolio_id").agg(F.sum("rp").alias("total_rp"),
-                                                 F.sum("up").alias("total_up"))
+    return inventory.groupBy("portfolio_id").agg(exact_sum("rp").alias("total_rp"),
+                                                 exact_sum("up").alias("total_up"))
 
 
 def inventory_exposure(orders: DataFrame, markets: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -285,4 +289,4 @@ def inventory_exposure(orders: DataFrame, markets: DataFrame, catalog: DataFrame
             .join(known, "type_id", "left"))
     return (rows.groupBy("portfolio_id", "market_name")
             .agg(F.count(F.when(F.col("in_catalog"), F.lit(1))).alias("order_count"),
-                 F.sum(F.col("price") * F.col("volume_remain")).alias("unrealized_revenue")))
+                 exact_sum(F.col("price") * F.col("volume_remain")).alias("unrealized_revenue")))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions import (
-    no_negative_zero, ratio, round2, round_half_up, trunc_toward_zero,
+    exact_sum, no_negative_zero, ratio, round2, round_half_up, trunc_toward_zero,
 )
 from tradelens.operators.books import region_book_sells
 
@@ -132,9 +132,9 @@ def basket_appraisal(basket: DataFrame, key: str = "location_id", freight_per_va
     sold = q if single_quantity else trunc_toward_zero("velocity")
     agg = basket.groupBy(key).agg(
         F.count(F.lit(1)).alias("items"),
-        F.sum(trunc_toward_zero("last_price_avg") * sold).alias("revenue"),
-        F.sum(F.col("hub_min_price") * q).alias("cost"),
-        F.sum(F.coalesce(F.col("volume"), F.lit(0.0)) * q).alias("packed_volume"))
+        exact_sum(trunc_toward_zero("last_price_avg") * sold).alias("revenue"),
+        exact_sum(F.col("hub_min_price") * q).alias("cost"),
+        exact_sum(F.coalesce(F.col("volume"), F.lit(0.0)) * q).alias("packed_volume"))
     agg = agg.withColumn("profit", no_negative_zero(F.col("revenue") - F.col("cost")))
     if quotes is not None:
         agg = agg.join(quotes.select(key, "rush_price"), key, "left")

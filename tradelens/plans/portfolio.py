@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelens.functions import exact_sum
 from tradelens.operators import portfolio as pf
 from tradelens.plans.common import AS_OF, as_of_and_today, catalog, markets, store_folder, tables
 from tradelens.sources.tables import Tables
@@ -148,5 +149,5 @@ def portfolio_dashboard(spark: SparkSession, root: str, as_of=AS_OF, days: int =
                      ("order_exposure", exposure), ("kpis", kpis)):
         export_records(df, f"{out}/{name}")
     members = wallets.groupBy("portfolio_id").agg(
-        F.count(F.lit(1)).alias("characters"), F.sum("balance").alias("total_balance"))
+        F.count(F.lit(1)).alias("characters"), exact_sum("balance").alias("total_balance"))
     return members.join(kpis, "portfolio_id", "left")
