@@ -60,19 +60,25 @@ def market_velocity(history: DataFrame, today: dt.date) -> DataFrame:
 
     The divisor is the item's own age in the window (days from its first date
     to today). The last average is that of the latest date with a non-null
-    average (the largest if the date has several). One aggregate with
-    map-side partial aggregation, so a busy region does not make a hot task.
+    average (the largest if the date has several).
+
+    One shuffle on (region, type) serves two hash aggregates: per day (sum,
+    count, largest average), then per type with ``max_by`` over the dates. A
+    (region, type) holds at most one row per day and copies, so no key is hot.
     """
-    dated_avg = F.when(F.col("average").isNotNull(), F.struct("date", "average"))
-    agg = (history.groupBy("region_id", "type_id")
-           .agg(F.sum("volume").cast("long").alias("agg_vol"),
+    per_day = (history.repartition("region_id", "type_id")
+               .groupBy("region_id", "type_id", "date")
+               .agg(F.sum("volume").alias("v"), F.count(F.lit(1)).alias("n"),
+                    F.max("average").alias("a")))
+    agg = (per_day.groupBy("region_id", "type_id")
+           .agg(F.sum("v").cast("long").alias("agg_vol"),
                 F.min("date").alias("list_date"),
-                F.count(F.lit(1)).alias("records"),
-                F.max(dated_avg).alias("last")))
+                F.sum("n").cast("long").alias("records"),
+                F.max_by("a", F.when(F.col("a").isNotNull(), F.col("date"))).alias("last_avg")))
     age = F.datediff(F.lit(today), F.col("list_date")).cast("double")
     return agg.select(
         "region_id", "type_id", "agg_vol", "list_date", "records",
-        round2(F.col("last.average")).alias("last_price_avg"),
+        round2(F.col("last_avg")).alias("last_price_avg"),
         round2(F.try_divide(F.col("agg_vol").cast("double"), age)).alias("velocity"),
         round2(F.try_divide(F.col("records").cast("double"), age)).alias("sale_chance"))
 
