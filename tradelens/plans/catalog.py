@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 from tradelens.operators import catalog as cat
 from tradelens.operators.validation import uncatalogued_types as uncatalogued
 from tradelens.plans.common import catalog, store_folder, tables
-from tradelens.sources.store import VersionedTable, replace_table, validate_schema
-from tradelens.sources.tables import ITEM_TYPES, PACKED_VOLUMES, SOLAR_SYSTEMS
+from tradelens.sources.store import VersionedTable, replace_table, validate_file_schema
+from tradelens.sources.tables import ITEM_TYPES, PACKED_VOLUMES, SOLAR_SYSTEMS, table_path
 
 SYSTEM_DIRECTORY_SCHEMA = T.StructType([
     SOLAR_SYSTEMS["region_id"], SOLAR_SYSTEMS["constellation_id"], SOLAR_SYSTEMS["system_id"],
@@ -23,10 +23,10 @@ def refresh_item_catalog(spark: SparkSession, root: str, store_root: str | None
     Both dumps are read with explicit schemas and validated before anything is
     written; a dump that fails validation raises and leaves the old catalog.
     """
+    for name, schema in (("item_types", ITEM_TYPES), ("packed_volumes", PACKED_VOLUMES)):
+        validate_file_schema(spark, table_path(root, name), schema)
     t = tables(spark, root)
     types, packed = t.item_types, t.packed_volumes
-    validate_schema(types, ITEM_TYPES)
-    validate_schema(packed, PACKED_VOLUMES)
     table = VersionedTable(spark, store_folder(spark, store_root, "item_catalog"))
     replace_table(table, cat.item_catalog(types, packed), ITEM_TYPES)
     return table.read(ITEM_TYPES)
@@ -35,6 +35,7 @@ def refresh_item_catalog(spark: SparkSession, root: str, store_root: str | None
 def refresh_system_directory(spark: SparkSession, root: str, min_security: float | None = None,
                              store_root: str | None = None) -> DataFrame:
     """Load the solar system dump into the typed system directory, replacing the stored one."""
+    validate_file_schema(spark, table_path(root, "solar_systems"), SOLAR_SYSTEMS)
     t = tables(spark, root)
     table = VersionedTable(spark, store_folder(spark, store_root, "system_directory"))
     replace_table(table, cat.system_directory(t.solar_systems, min_security),

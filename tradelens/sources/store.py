@@ -40,16 +40,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or note), replacing it if present."""
-    fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 class VersionedTable:
     """A table replaced as a whole by writing a new version, then switching to it."""
 
@@ -93,14 +83,28 @@ class VersionedTable:
         return target
 
 
-def validate_schema(df: DataFrame, expected: T.StructType) -> None:
-    """Raise unless `df` has exactly the expected column names and types, in order."""
+def validate_schema(df: DataFrame, expected: T.StructType, by_name: bool = False) -> None:
+    """Raise unless `df` has the expected column names and types.
+
+    In order, or with `by_name` as a set (extra columns allowed), which suits
+    dumps whose column order is not fixed.
+    """
     got = [(f.name, f.dataType) for f in df.schema.fields]
     want = [(f.name, f.dataType) for f in expected.fields]
-    if got != want:
+    if by_name:
+        have = dict(got)
+        bad = [(n, t, have.get(n)) for n, t in want if have.get(n) != t]
+        if bad:
+            raise ValueError(f"schema mismatch (column, expected, found): {bad}")
+    elif got != want:
         raise ValueError(f"schema mismatch: expected {want}, got {got}")
 
 
+def validate_file_schema(spark: SparkSession, path: str, expected: T.StructType) -> None:
+    """Check the types written in a Parquet dump's footers before it is read with `expected`."""
+    validate_schema(spark.read.parquet(path), expected, by_name=True)
+
+
 def replace_table(table: VersionedTable, df: DataFrame, expected: T.StructType,
                   partition_by: Sequence[str] = ()) -> str:
     """Validate column types, then replace the stored table as a whole.
