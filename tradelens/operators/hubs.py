@@ -108,7 +108,7 @@ def top_locations(orders: DataFrame, per_region: int = 3, n: int = 30,
             .limit(n))
 
 
-def approx_hub_unique_items(orders: DataFrame, n: int = 10, rsd: float = 0.01) -> DataFrame:
+def approx_hub_unique_items(orders: DataFrame, n: int = 10, rsd: float = 0.02) -> DataFrame:
     """The `n` largest hubs with their distinct items estimated by HyperLogLog++.
 
     Exact hub choice and counts; only the distinct count is approximate
@@ -132,7 +132,7 @@ def approx_hub_unique_items(orders: DataFrame, n: int = 10, rsd: float = 0.01) -
             .orderBy(F.col("hub_total_orders").desc(), F.col("region_id").asc()))
 
 
-def approx_region_type_counts(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_region_type_counts(orders: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per region: estimated distinct types offered for sale and wanted by buyers."""
     rows = orders.filter(F.col("region_id").isNotNull())
     return (rows.groupBy("region_id")

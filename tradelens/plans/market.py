@@ -88,11 +88,14 @@ def resolve_route(t: Tables, hub_system_id: int | None = None,
     """Fill in the defaults of a route from the data (each a one-row aggregate)."""
     orders = t.market_orders
     if hub_system_id is None:
-        busiest = _hub_location_in(orders, None)
-        if busiest is None:
+        # The busiest location overall is also the busiest in its own system,
+        # so it is the hub station as well.
+        station = _hub_location_in(orders, None)
+        if station is None:
             raise ValueError("no region-book sell orders to choose a hub from")
-        hub_system_id = busiest[1]
-    station = _hub_location_in(orders, hub_system_id)
+        hub_system_id = station[1]
+    else:
+        station = _hub_location_in(orders, hub_system_id)
     hub_region = _region_of(t, hub_system_id)
     if destination_id is None:
         destination_id, dest_region = _default_destination(t, hub_region)
@@ -199,14 +202,14 @@ def refresh_route_snapshots(spark: SparkSession, t: Tables, route: Route, instan
     """
     ids = sorted({i for i in (route.destination_id, route.hub_location_id) if i is not None})
     stored = read_partitioned(spark, path, SNAPSHOT_SCHEMA)
-    if stored is None:
-        expiries = spark.createDataFrame([], "location_id long, orders_expiry timestamp")
+    if stored is None or force:
+        due_ids = ids
     else:
         expiries = (stored.filter(F.col("location_id").isin(ids)).groupBy("location_id")
                     .agg(F.min("snapshot_expiry").alias("orders_expiry")))
-    wanted = spark.createDataFrame([(i,) for i in ids], "location_id long")
-    status = refresh.stale_markets(wanted, expiries, instant, None, force)
-    due_ids = [int(r["location_id"]) for r in status.filter("orders_due").collect()]
+        wanted = spark.createDataFrame([(i,) for i in ids], "location_id long")
+        status = refresh.stale_markets(wanted, expiries, instant, None, force)
+        due_ids = [int(r["location_id"]) for r in status.filter("orders_due").collect()]
     if due_ids:
         store_snapshots(spark, books.stock_snapshot(t.market_orders, catalog(t), due_ids), path)
     snap = read_partitioned(spark, path, SNAPSHOT_SCHEMA)
