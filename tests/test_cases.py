@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,7 +126,8 @@ def trades_frame(spark, records):
         for i, (d, t, b, q, p) in enumerate(records)])
     chars = frame(spark, CHARACTERS, [dict(character_id=1, character_name="Trader", link_token="g1",
                                            created_date=ts("2020-01-01 00:00"))])
-    return portfolio.trades_in_period(tx, chars, dt.date(2024, 3, 1), TODAY)
+    trades = portfolio.trades_in_period(tx, dt.date(2024, 3, 1), TODAY)
+    return portfolio.daily_trade_totals(trades, chars)
 
 
 CAT3 = [(1, "Five"), (2, "Six A"), (3, "Six B"), (4, "Untraded")]
@@ -159,8 +161,9 @@ def test_c6_one_sided_trades(spark):
 def test_c7_positions_and_kpis(spark):
     pnl = pnl_rows(spark, C5 + C6)
     orders = spark.createDataFrame(
-        [("g1", 1, "Five", 9.0, 10), ("g1", 2, "Six A", 40.0, 1), ("g1", 4, "Untraded", 5.0, 2)],
-        "portfolio_id string, type_id long, type_name string, price double, volume_remain long")
+        [("g1", 1, "Five", 10, Decimal(90)), ("g1", 2, "Six A", 1, Decimal(40)),
+         ("g1", 4, "Untraded", 2, Decimal(10))],
+        "portfolio_id string, type_id long, type_name string, volume_remain long, value decimal(38,6)")
     pos = by(portfolio.open_positions(orders, pnl), "type_id")
     assert [pos[t]["unrealized_profit"] for t in (1, 2, 4)] == [30.0, 40.0, 0.0]
     assert [pos[t]["current_roi"] for t in (1, 2, 4)] == [0.5, None, 0.0]

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.functions import exact_mean, exact_sum, no_negative_zero, ratio, round2, utc_day
+from tradelens.functions import exact_sum, no_negative_zero, ratio, round2, utc_day
 from tradelens.functions.numeric import SUM_SCALE
 
 DEC = f"decimal(38,{SUM_SCALE})"
@@ -62,30 +62,42 @@ def period_bounds(today: dt.date, days: int, include_first_day: bool = True) ->
     return (first if include_first_day else first + dt.timedelta(days=1)), today
 
 
-def trades_in_period(tx: DataFrame, characters: DataFrame, first: dt.date,
-                     last: dt.date) -> DataFrame:
-    """Trades of known characters in whole UTC days first..last, one per transaction_id.
+def trades_in_period(tx: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Trades in whole UTC days first..last, one per transaction_id, with their UTC day.
 
     The day bounds are literals on the timestamp, so the scan filters them;
-    the period is cut before the de-duplication shuffle.
+    the period is cut before the de-duplication shuffle (on transaction_id,
+    which has no hot key).
     """
-    rows = tx.filter(in_days("date", first, last)).dropDuplicates(["transaction_id"])
-    return (rows.join(portfolio_of(characters), "character_id")
+    return (tx.filter(in_days("date", first, last)).dropDuplicates(["transaction_id"])
             .withColumn("day", utc_day("date")))
 
 
-def realized_pnl(trades: DataFrame, catalog: DataFrame, today: dt.date,
+def daily_trade_totals(trades: DataFrame, characters: DataFrame) -> DataFrame:
+    """Per (portfolio, type, side, day): trades, quantity and value of known characters.
+
+    Summed per character first, so the busiest characters' trades are reduced
+    by map-side partial aggregation before the join to the (growing)
+    character table; values stay exact decimals until the report.
+    """
+    per_char = (trades.groupBy("character_id", "type_id", "is_buy", "day")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"),
+                     F.sum((F.col("quantity") * F.col("unit_price")).cast(DEC)).alias("v")))
+    return (per_char.join(portfolio_of(characters), "character_id")
+            .groupBy("portfolio_id", "type_id", "is_buy", "day")
+            .agg(F.sum("n").alias("n"), F.sum("q").alias("q"), F.sum("v").alias("v")))
+
+
+def realized_pnl(daily: DataFrame, catalog: DataFrame, today: dt.date,
                  span: str = "to_today") -> DataFrame:
     """Per (portfolio, type) in the catalog: both sides of the period and realized profit.
 
-    shelf_life is the days from first to last sell day; with ``span='to_today'``
-    a single sell day counts to today instead, with ``span='plain'`` it is 0.
-    A missing side is 0 before profit is derived; divisions by 0 give null.
+    `daily` is :func:`daily_trade_totals`. shelf_life is the days from first to
+    last sell day; with ``span='to_today'`` a single sell day counts to today
+    instead, with ``span='plain'`` it is 0. A missing side is 0 before profit
+    is derived; divisions by 0 give null.
     """
     buy = F.col("is_buy")
-    daily = (trades.groupBy("portfolio_id", "type_id", "is_buy", "day")
-             .agg(F.sum("quantity").alias("q"),
-                  F.sum((F.col("quantity") * F.col("unit_price")).cast(DEC)).alias("v")))
     per = daily.groupBy("portfolio_id", "type_id").agg(
         F.count(F.when(buy, F.lit(1))).alias("buy_freq"),
         F.count(F.when(~buy, F.lit(1))).alias("sell_freq"),
@@ -114,18 +126,35 @@ def realized_pnl(trades: DataFrame, catalog: DataFrame, today: dt.date,
     return out.join(catalog.select("type_id", "type_name"), "type_id").select(*PNL_COLUMNS)
 
 
-def own_orders(orders: DataFrame, characters: DataFrame) -> DataFrame:
-    """Own orders of known characters, with their portfolio."""
-    return orders.join(portfolio_of(characters), "character_id")
-
+def own_order_totals(orders: DataFrame, characters: DataFrame) -> DataFrame:
+    """Per (portfolio, location, type, side) of known characters' open orders.
 
-def registered_catalog_orders(orders: DataFrame, markets: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Own orders at a registered market and of a catalog type, with market and type names.
+    Columns n (orders), volume_remain, volume_total, price_sum and value
+    (price x volume_remain), the money ones as exact decimals. Summed per
+    character first, then mapped to portfolios, so a busy character never
+    sends all its orders through one join task. A missing side flag means a
+    sell order.
+    """
+    is_buy = F.coalesce(F.col("is_buy_order"), F.lit(False)).alias("is_buy")
+    per_char = (orders.groupBy("character_id", "location_id", "type_id", is_buy)
+                .agg(F.count(F.lit(1)).alias("n"),
+                     F.sum("volume_remain").alias("volume_remain"),
+                     F.sum("volume_total").alias("volume_total"),
+                     F.sum(F.col("price").cast(DEC)).alias("price_sum"),
+                     F.sum((F.col("price") * F.col("volume_remain")).cast(DEC)).alias("value")))
+    return (per_char.join(portfolio_of(characters), "character_id")
+            .groupBy("portfolio_id", "location_id", "type_id", "is_buy")
+            .agg(*[F.sum(c).alias(c) for c in ("n", "volume_remain", "volume_total",
+                                                "price_sum", "value")]))
+
+
+def registered_catalog_orders(totals: DataFrame, markets: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Order totals at a registered market and of a catalog type, with market and type names.
 
     The market directory is a fixed-size map and is broadcast; the catalog
     grows with the data and is left to the planner's size check.
     """
-    return (orders.join(F.broadcast(markets.select("location_id", F.col("name").alias("market_name"))),
+    return (totals.join(F.broadcast(markets.select("location_id", F.col("name").alias("market_name"))),
                         "location_id")
             .join(catalog.select("type_id", "type_name"), "type_id"))
 
@@ -138,22 +167,23 @@ def order_exposure(orders: DataFrame, sell_only: bool = False) -> DataFrame:
     """
     rows = orders.filter(F.col("market_name").isNotNull())
     if sell_only:
-        rows = rows.filter(~F.coalesce(F.col("is_buy_order"), F.lit(False)))
+        rows = rows.filter(~F.col("is_buy"))
     return (rows.groupBy("portfolio_id", "market_name")
-            .agg(F.count(F.lit(1)).alias("order_count"),
-                 exact_sum(F.col("price") * F.col("volume_remain")).alias("unrealized_revenue")))
+            .agg(F.sum("n").cast("long").alias("order_count"),
+                 F.sum("value").cast("double").alias("unrealized_revenue")))
 
 
 def open_positions(orders: DataFrame, pnl: DataFrame) -> DataFrame:
     """Per (portfolio, type): units listed, their value, and promised profit and return.
 
-    buy_avg_price and shelf_life come from the realized rows; without one all
-    derived figures are 0. With a zero buy price the return is null (infinite)
-    unless the profit per item is also 0.
+    `orders` comes from :func:`registered_catalog_orders`. buy_avg_price and
+    shelf_life come from the realized rows; without one all derived figures
+    are 0. With a zero buy price the return is null (infinite) unless the
+    profit per item is also 0.
     """
     per = (orders.groupBy("portfolio_id", "type_id", "type_name")
            .agg(F.sum("volume_remain").cast("long").alias("volume_remain"),
-                exact_sum(F.col("price") * F.col("volume_remain")).alias("remaining_order_value")))
+                F.sum("value").cast("double").alias("remaining_order_value")))
     joined = per.join(pnl.select("portfolio_id", "type_id", "buy_avg_price", "shelf_life",
                                  F.lit(True).alias("has_pnl")),
                       ["portfolio_id", "type_id"], "left")
@@ -231,28 +261,28 @@ def positions_preview(positions: DataFrame, n: int = 5) -> DataFrame:
                     "current_roi", "unrealized_profit"))
 
 
-def inventory_pnl(trades: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
+def inventory_pnl(daily: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """The inventory model: per (portfolio, type) bought in the period, stock and profit.
 
-    Sells are counted in rows (not days). Listings are the portfolio's own
+    `daily` is :func:`daily_trade_totals` and `orders` :func:`own_order_totals`.
+    Sells are counted in trades (not days). Listings are the portfolio's own
     orders grouped by catalog name (mean price, summed volumes) and joined by
     name. ppi = asp - abp, or the listing price - abp without sales; anything
     still missing is 0.
     """
     buy = F.col("is_buy")
-    per = trades.groupBy("portfolio_id", "type_id").agg(
-        F.count(F.when(buy, F.lit(1))).alias("stock_freq"),
-        F.sum(F.when(buy, F.col("quantity"))).cast("long").alias("total_stock"),
-        exact_sum(F.when(buy, F.col("quantity") * F.col("unit_price"))).alias("total_cost"),
-        F.count(F.when(~buy, F.lit(1))).alias("sell_freq"),
-        F.coalesce(F.sum(F.when(~buy, F.col("quantity"))), F.lit(0)).cast("long").alias("stock_sold"),
-        F.coalesce(exact_sum(F.when(~buy, F.col("quantity") * F.col("unit_price"))), F.lit(0.0))
-        .alias("total_revenue"))
+    per = daily.groupBy("portfolio_id", "type_id").agg(
+        F.coalesce(F.sum(F.when(buy, F.col("n"))), F.lit(0)).cast("long").alias("stock_freq"),
+        F.sum(F.when(buy, F.col("q"))).cast("long").alias("total_stock"),
+        F.sum(F.when(buy, F.col("v"))).cast("double").alias("total_cost"),
+        F.coalesce(F.sum(F.when(~buy, F.col("n"))), F.lit(0)).cast("long").alias("sell_freq"),
+        F.coalesce(F.sum(F.when(~buy, F.col("q"))), F.lit(0)).cast("long").alias("stock_sold"),
+        F.coalesce(F.sum(F.when(~buy, F.col("v"))).cast("double"), F.lit(0.0)).alias("total_revenue"))
     per = per.filter(F.col("stock_freq") > 0)
     names = catalog.select("type_id", "type_name")
     listings = (orders.join(names, "type_id")
                 .groupBy("portfolio_id", "type_name")
-                .agg(exact_mean("price").alias("price"),
+                .agg((F.sum("price_sum").cast("double") / F.sum("n")).alias("price"),
                      F.sum("volume_remain").cast("long").alias("volume_remain"),
                      F.sum("volume_total").cast("long").alias("volume_total")))
     j = (per.join(names, "type_id", "left")
@@ -281,12 +311,16 @@ def inventory_totals(inventory: DataFrame) -> DataFrame:
 
 
 def inventory_exposure(orders: DataFrame, markets: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per (portfolio, named market): catalog orders counted, all orders valued."""
+    """Per (portfolio, named market): catalog orders counted, all orders valued.
+
+    `orders` is :func:`own_order_totals`.
+    """
     named = markets.filter(F.col("name").isNotNull()).select("location_id",
                                                              F.col("name").alias("market_name"))
     known = catalog.select("type_id", F.lit(True).alias("in_catalog"))
     rows = (orders.join(F.broadcast(named), "location_id")
             .join(known, "type_id", "left"))
     return (rows.groupBy("portfolio_id", "market_name")
-            .agg(F.count(F.when(F.col("in_catalog"), F.lit(1))).alias("order_count"),
-                 exact_sum(F.col("price") * F.col("volume_remain")).alias("unrealized_revenue")))
+            .agg(F.coalesce(F.sum(F.when(F.col("in_catalog"), F.col("n"))), F.lit(0)).cast("long")
+                 .alias("order_count"),
+                 F.sum("value").cast("double").alias("unrealized_revenue")))

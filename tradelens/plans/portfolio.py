@@ -20,8 +20,8 @@ def pnl_report(t: Tables, as_of, days: int, include_first_day: bool = True,
     """The realized-profit rows of every portfolio for the period `days` ending at `as_of`."""
     _, today = as_of_and_today(as_of)
     first, last = pf.period_bounds(today, days, include_first_day)
-    trades = pf.trades_in_period(t.wallet_transactions, t.characters, first, last)
-    return pf.realized_pnl(trades, catalog(t), today, span)
+    trades = pf.trades_in_period(t.wallet_transactions, first, last)
+    return pf.realized_pnl(pf.daily_trade_totals(trades, t.characters), catalog(t), today, span)
 
 
 def _ordered_pnl(df: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def realized_pnl_plain_span(spark: SparkSession, root: str, as_of=MONTH_AS_OF) -
 
 
 def _registered_orders(t: Tables) -> DataFrame:
-    return pf.registered_catalog_orders(pf.own_orders(t.character_orders, t.characters),
+    return pf.registered_catalog_orders(pf.own_order_totals(t.character_orders, t.characters),
                                         markets(t), catalog(t))
 
 
@@ -106,8 +106,9 @@ def positions_preview(spark: SparkSession, root: str, as_of=AS_OF, n: int = 5) -
 def _inventory(t: Tables, as_of, days: int) -> DataFrame:
     _, today = as_of_and_today(as_of)
     first, last = pf.period_bounds(today, days)
-    trades = pf.trades_in_period(t.wallet_transactions, t.characters, first, last)
-    return pf.inventory_pnl(trades, pf.own_orders(t.character_orders, t.characters), catalog(t))
+    trades = pf.trades_in_period(t.wallet_transactions, first, last)
+    return pf.inventory_pnl(pf.daily_trade_totals(trades, t.characters),
+                            pf.own_order_totals(t.character_orders, t.characters), catalog(t))
 
 
 def inventory_pnl(spark: SparkSession, root: str, as_of=AS_OF, days: int = INVENTORY_DAYS) -> DataFrame:
@@ -124,8 +125,8 @@ def inventory_totals(spark: SparkSession, root: str, as_of=AS_OF,
 def inventory_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Per portfolio and named market: catalog orders counted, all orders valued."""
     t = tables(spark, root)
-    return pf.inventory_exposure(pf.own_orders(t.character_orders, t.characters), markets(t),
-                                 catalog(t))
+    return pf.inventory_exposure(pf.own_order_totals(t.character_orders, t.characters),
+                                 markets(t), catalog(t))
 
 
 def portfolio_dashboard(spark: SparkSession, root: str, as_of=AS_OF, days: int = DEFAULT_DAYS,
