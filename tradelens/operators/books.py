@@ -5,8 +5,8 @@ Order rows come from two kinds of book. Rows read from a region's book carry
 book is its own book when it has any own-book rows, else its region-book rows.
 
 Busy hubs hold a large share of all rows, so every step here aggregates to
-(location, type) with map-side partial aggregation before any window or join
-on the location.
+(location, type) with map-side partial aggregation before anything is keyed
+on the location alone.
 """
 
 from __future__ import annotations
@@ -65,11 +65,13 @@ def merge_book_partials(partials: DataFrame) -> DataFrame:
 def choose_book(partials: DataFrame) -> DataFrame:
     """Each location's figures from its own book when it has one, else its region book.
 
-    The flag is a window over the per-(location, book, type) partials, never
-    over raw rows.
+    Whether a location has an own book is one row per trading location (a
+    fixed-size set, the game's stations and structures), so that flag is
+    broadcast back onto the partials instead of shuffling them by location,
+    which would put a hub's whole book in one task.
     """
-    has_own = F.max("own_book").over(Window.partitionBy("location_id"))
-    return (partials.withColumn("has_own", has_own)
+    flags = partials.groupBy("location_id").agg(F.max("own_book").alias("has_own"))
+    return (partials.join(F.broadcast(flags), "location_id")
             .filter((F.col("own_book") == F.col("has_own")) & (F.col("order_count") > 0))
             .select("location_id", "type_id", F.col("stock_remaining").cast("long"), "min_price",
                     F.col("first_row.expires").alias("expires"),

@@ -153,6 +153,18 @@ def stream_order_snapshots(spark: SparkSession, folder: str, store: str, checkpo
 
 # ------------------------------------------------------------------ kill counts
 
+def _written_index(spark: SparkSession, kill_index: DataFrame, out: str) -> DataFrame:
+    """The index reduced to one row per (killmail_id, hash), written once per start.
+
+    The static side of a stream-static join is re-planned for every
+    micro-batch; reading a written table keeps each batch from re-aggregating
+    the whole index.
+    """
+    table = VersionedTable(spark, f"{out}_index")
+    table.write(index_first_rows(kill_index))
+    return table.read()
+
+
 def stream_hourly_kills(spark: SparkSession, folder: str, kill_index: DataFrame, out: str,
                         checkpoint: str, lateness: str = "2 hours", glob: str = "*.parquet",
                         max_files_per_trigger: int | None = None, available_now: bool = True):
@@ -165,7 +177,7 @@ def stream_hourly_kills(spark: SparkSession, folder: str, kill_index: DataFrame,
     each window's latest count.
     """
     details = file_stream(spark, folder, KILL_DETAILS, glob, max_files_per_trigger)
-    events = match_details(index_first_rows(kill_index), details)
+    events = match_details(_written_index(spark, kill_index, out), details)
     counts = (events.withWatermark("killmail_time", lateness)
               .dropDuplicatesWithinWatermark(["killmail_id"])
               .groupBy(F.window("killmail_time", "1 hour"), "system_id")
@@ -204,7 +216,7 @@ def stream_activity_by_hour(spark: SparkSession, folder: str, kill_index: DataFr
     whole as a new version.
     """
     details = file_stream(spark, folder, KILL_DETAILS, glob, max_files_per_trigger)
-    events = match_details(index_first_rows(kill_index), details).dropDuplicates(["killmail_id"])
+    events = match_details(_written_index(spark, kill_index, out), details).dropDuplicates(["killmail_id"])
     counts = (events.groupBy("system_id", utc_hour("killmail_time").alias("hour"))
               .agg(F.count(F.lit(1)).alias("event_count")))
     table = VersionedTable(spark, out)
