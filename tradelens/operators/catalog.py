@@ -86,3 +86,13 @@ def market_directory(locations: DataFrame, systems: DataFrame,
 def name_search(catalog: DataFrame, pattern: str, column: str = "type_name") -> DataFrame:
     """Catalog rows whose name holds a match of `pattern` anywhere, case-sensitive."""
     return catalog.filter(matches_pattern(column, pattern)).select("type_id", column)
+
+
+def market_search(markets: DataFrame, text: str) -> DataFrame:
+    """Registered markets whose name contains `text`, ignoring case (as a location search does).
+
+    Empty text matches nothing; null names never match.
+    """
+    if not text:
+        return markets.filter(F.lit(False))
+    return markets.filter(F.coalesce(F.lower(F.col("name")).contains(text.lower()), F.lit(False)))

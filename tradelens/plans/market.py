@@ -121,6 +121,21 @@ def register_markets(spark: SparkSession, root: str, store_root: str | None = No
                                "region_id", "region_name")
 
 
+def market_search(spark: SparkSession, root: str, text: str | None = None) -> DataFrame:
+    """Registered markets whose name contains the typed text, ignoring case.
+
+    Default text: the name of the default hub's system, so the search lists
+    the markets of the busiest trade hub's system.
+    """
+    from tradelens.operators.catalog import market_search as search
+    t = tables(spark, root)
+    if text is None:
+        hub = _hub_location_in(t.market_orders, None)
+        row = first_row(t.solar_systems.filter(F.col("system_id") == hub[1]).select("system_name"))
+        text = row["system_name"] if row else ""
+    return search(markets(t), text)
+
+
 def default_snapshot_locations(t: Tables, n: int = 5) -> list[int]:
     """The `n` busiest region-book sell locations (a bounded parameter list)."""
     return [int(r["location_id"]) for r in books.top_sell_locations(t.market_orders, n).collect()]

@@ -443,6 +443,13 @@ SELECT type_id, type_name FROM catalog WHERE regexp_matches(type_name, 'Ore|Allo
 
 REGISTER_MARKETS_SQL = "WITH " + MARKETS_CTE + "\nSELECT * FROM markets"
 
+MARKET_SEARCH_SQL = "WITH " + MARKETS_CTE + "," + REGION_SELLS_CTE + "," + ROUTE_CTE + """,
+hub_name AS (
+  SELECT system_name FROM solar_systems WHERE system_id = (SELECT system_id FROM hub_system)
+)
+SELECT * FROM markets
+WHERE contains(lower(name), lower((SELECT system_name FROM hub_name)))"""
+
 UNCATALOGUED_TYPES_SQL = """
 SELECT 'market_orders' AS source, type_id, count(*) AS row_count FROM market_orders
 WHERE type_id NOT IN (SELECT type_id FROM item_types) GROUP BY type_id
@@ -803,6 +810,7 @@ def oracle_queries() -> dict[str, str]:
         "basket_appraisal": BASKET_APPRAISAL_SQL,
         "basket_appraisal_single_quantity": BASKET_APPRAISAL_SINGLE_QUANTITY_SQL,
         "register_markets": REGISTER_MARKETS_SQL,
+        "market_search": MARKET_SEARCH_SQL,
         "stock_snapshot": STOCK_SNAPSHOT_SQL,
         "stale_markets": STALE_MARKETS_SQL,
         "dedupe_order_book": DEDUPE_ORDER_BOOK_SQL,

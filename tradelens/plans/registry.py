@@ -17,6 +17,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "basket_appraisal_single_quantity": market.basket_appraisal_single_quantity,
         "import_analysis": market.import_analysis,
         "register_markets": market.register_markets,
+        "market_search": market.market_search,
         "stock_snapshot": market.stock_snapshot,
         "stale_markets": market.stale_markets,
         "dedupe_order_book": market.dedupe_order_book,
