@@ -22,6 +22,7 @@ from tradelens.operators.history import market_velocity, rebase_window
 from tradelens.plans.common import (
     AS_OF, as_of_and_today, catalog, first_row, markets, store_folder, tables,
 )
+from tradelens.session import checkpoint_root
 from tradelens.sources.store import VersionedTable, overwrite_partitions, read_partitioned, upsert
 from tradelens.sources.tables import Tables
 
@@ -344,8 +345,9 @@ def import_analysis(spark: SparkSession, root: str, as_of=AS_OF, store_root: str
     """
     from tradelens.sources.sinks import write_lines
     store_root = store_root or store_folder(spark, None, "import_analysis")
+    checkpoint_root(spark)
     register_markets(spark, root, store_root)
-    opp = import_opportunities(spark, root, as_of=as_of, store_root=store_root, **kwargs)
+    opp = import_opportunities(spark, root, as_of=as_of, store_root=store_root, **kwargs).checkpoint()
     t = tables(spark, root)
     items = routes.shopping_list(opp)
     write_lines(items.orderBy("type_id"), "line", f"{store_root}/shopping_list")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradelens.functions import exact_sum
 from tradelens.operators import portfolio as pf
 from tradelens.plans.common import AS_OF, as_of_and_today, catalog, markets, store_folder, tables
+from tradelens.session import checkpoint_root
 from tradelens.sources.tables import Tables
 
 DEFAULT_DAYS = 30
@@ -142,9 +143,13 @@ def portfolio_dashboard(spark: SparkSession, root: str, as_of=AS_OF, days: int =
     t = tables(spark, root)
     out = store_folder(spark, store_root, "dashboard")
     wallets = pf.linked_wallets(t.characters, t.wallets)
-    pnl = pnl_report(t, as_of, days)
-    positions = pf.open_positions(_registered_orders(t), pnl)
-    exposure = pf.order_exposure(_registered_orders(t))
+    # Each of these feeds several documents: cut the lineage once, in the shared
+    # checkpoint folder, instead of recomputing it per document.
+    checkpoint_root(spark)
+    pnl = pnl_report(t, as_of, days).checkpoint()
+    orders = _registered_orders(t).checkpoint()
+    positions = pf.open_positions(orders, pnl)
+    exposure = pf.order_exposure(orders)
     kpis = pf.portfolio_kpis(pnl, positions)
     for name, df in (("wallets", wallets), ("realized_pnl", pnl), ("open_positions", positions),
                      ("order_exposure", exposure), ("kpis", kpis)):
