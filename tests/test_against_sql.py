@@ -111,3 +111,26 @@ def test_formatted_report_against_decimal_formatting(spark, tables_at):
                                                 r["realized_roi_text"])
            for r in reports.formatted_report(spark, root).collect()}
     assert got == want
+
+
+def _money_text(v):
+    if v is None:
+        return None
+    text = f"{Decimal(v).quantize(Decimal('0.001'), rounding=ROUND_HALF_UP):,f}"
+    return text.rstrip("0").rstrip(".") if "." in text else text
+
+
+def test_formatted_kpis_and_opportunities(spark, tables_at):
+    root, con = tables_at
+    from tradelens.plans.oracles import IMPORT_OPPORTUNITIES_SQL, PORTFOLIO_KPIS_SQL
+    from tradelens.plans.reports import KPI_MONEY, OPPORTUNITY_MONEY
+    want = {}
+    for r in con.execute(f"SELECT portfolio_id, {', '.join(KPI_MONEY)}, ontime_realized_roi "
+                         f"FROM ({PORTFOLIO_KPIS_SQL})").fetchall():
+        want[r[0]] = (*[_money_text(v) for v in r[1:-1]], _js_like(r[-1] * 100.0, 2) + "%")
+    got = {r[0]: tuple(r[1:]) for r in reports.formatted_kpis(spark, root).collect()}
+    assert got == want
+    want = {r[0]: (r[1], *[_money_text(v) for v in r[2:]]) for r in con.execute(
+        f"SELECT type_id, type_name, {', '.join(OPPORTUNITY_MONEY)} FROM ({IMPORT_OPPORTUNITIES_SQL})").fetchall()}
+    got = {r[0]: tuple(r[1:]) for r in reports.formatted_opportunities(spark, root).collect()}
+    assert got == want

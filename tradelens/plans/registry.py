@@ -58,6 +58,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "report_page": reports.report_page,
         "export_report_records": reports.export_report_records,
         "formatted_report": reports.formatted_report,
+        "formatted_kpis": reports.formatted_kpis,
+        "formatted_opportunities": reports.formatted_opportunities,
         "enriched_kills": activity.enriched_kills,
         "activity_span": activity.activity_span,
         "activity_by_hour": activity.activity_by_hour,
