@@ -63,24 +63,29 @@ def period_bounds(today: dt.date, days: int, include_first_day: bool = True) ->
 
 
 def trades_in_period(tx: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Trades in whole UTC days first..last, one per transaction_id, with their UTC day.
+    """Trades in whole UTC days first..last, with their UTC day (copies still present).
 
-    The day bounds are literals on the timestamp, so the scan filters them;
-    the period is cut before the de-duplication shuffle (on transaction_id,
-    which has no hot key).
+    The day bounds are literals on the timestamp, so the scan filters them.
     """
-    return (tx.filter(in_days("date", first, last)).dropDuplicates(["transaction_id"])
-            .withColumn("day", utc_day("date")))
+    return tx.filter(in_days("date", first, last)).withColumn("day", utc_day("date"))
+
+
+DAY_KEYS = ("character_id", "type_id", "is_buy", "day")
 
 
 def daily_trade_totals(trades: DataFrame, characters: DataFrame) -> DataFrame:
     """Per (portfolio, type, side, day): trades, quantity and value of known characters.
 
-    Summed per character first, so the busiest characters' trades are reduced
-    by map-side partial aggregation before the join to the (growing)
-    character table; values stay exact decimals until the report.
+    Copies of a transaction are identical, so they share character, type,
+    side and day. One shuffle on those four keys therefore serves both the
+    de-duplication by transaction_id and the per-character sums; a busy
+    character's rows spread over its types and days. Only the reduced rows
+    meet the (growing) character table; values stay exact decimals.
     """
-    per_char = (trades.groupBy("character_id", "type_id", "is_buy", "day")
+    once = (trades.repartition(*DAY_KEYS)
+            .groupBy(*DAY_KEYS, "transaction_id")
+            .agg(F.max("quantity").alias("quantity"), F.max("unit_price").alias("unit_price")))
+    per_char = (once.groupBy(*DAY_KEYS)
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"),
                      F.sum((F.col("quantity") * F.col("unit_price")).cast(DEC)).alias("v")))
     return (per_char.join(portfolio_of(characters), "character_id")
