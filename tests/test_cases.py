@@ -221,6 +221,8 @@ def test_c11_shopping_list_and_basket(spark):
     assert b["rush_quote"] is None and b["roi_pct"] == 0
     single = routes.basket_appraisal(opp, single_quantity=True).first()
     assert single["revenue"] == 360.0
+    quotes = spark.createDataFrame([(1, 1234.5)], "location_id long, rush_price double")
+    assert routes.basket_appraisal(opp, quotes=quotes).first()["rush_quote"] == 1235
 
 
 def test_c12_rebase_and_splice_windows(spark):

@@ -88,15 +88,17 @@ def open_positions(spark: SparkSession, root: str, as_of=AS_OF, days: int = DEFA
 def portfolio_kpis(spark: SparkSession, root: str, as_of=AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
     """One row of on-time and late, realized and unrealized figures per portfolio."""
     t = tables(spark, root)
-    return pf.portfolio_kpis(pnl_report(t, as_of, days), _positions(t, as_of, days))
+    pnl = pnl_report(t, as_of, days)
+    return pf.portfolio_kpis(pnl, pf.open_positions(_registered_orders(t), pnl))
 
 
 def exposure_reconciliation(spark: SparkSession, root: str, as_of=AS_OF,
                             days: int = DEFAULT_DAYS) -> DataFrame:
     """Per portfolio: does open value by type equal open value by market?"""
     t = tables(spark, root)
-    return pf.exposure_reconciliation(_positions(t, as_of, days),
-                                      pf.order_exposure(_registered_orders(t)))
+    orders = _registered_orders(t)
+    positions = pf.open_positions(orders, pnl_report(t, as_of, days))
+    return pf.exposure_reconciliation(positions, pf.order_exposure(orders))
 
 
 def positions_preview(spark: SparkSession, root: str, as_of=AS_OF, n: int = 5) -> DataFrame:
