@@ -11,7 +11,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from tradelens.plans import activity, hubs, market, portfolio, reports, streams
+from tradelens.plans import hubs, reports, streams
 from tradelens.plans.registry import JOBS
 from tradelens.plans.oracles import ACTIVITY_BY_HOUR_SQL, HOURLY_COUNTS_SQL, REALIZED_PNL_SQL, oracle_queries
 

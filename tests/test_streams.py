@@ -7,7 +7,6 @@ over the first wave, then again over the second with the same checkpoint
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 import pyarrow as pa

@@ -1,7 +1,7 @@
 """Column expressions shared by the jobs; all run inside the JVM."""
 
 from tradelens.functions.numeric import (
-    exact_mean, exact_sum, float_ratio, finite_or_null, nan_to_zero, no_negative_zero, ratio, round1, round2,
+    exact_sum, finite_or_null, no_negative_zero, ratio, round1, round2,
     round_half_up, trunc_toward_zero,
 )
 from tradelens.functions.text import (
@@ -9,14 +9,14 @@ from tradelens.functions.text import (
     percent_text, thousands_text,
 )
 from tradelens.functions.timeparts import (
-    date_weekday, utc_date_of, utc_day, utc_hour, utc_hour_start, utc_instant, utc_weekday,
+    utc_day, utc_hour, utc_hour_start, utc_instant, utc_weekday,
     whole_seconds,
 )
 
 __all__ = [
-    "exact_mean", "exact_sum", "float_ratio", "finite_or_null", "nan_to_zero", "no_negative_zero", "ratio", "round1",
+    "exact_sum", "finite_or_null", "no_negative_zero", "ratio", "round1",
     "round2", "round_half_up", "trunc_toward_zero", "contains_none_of", "keyword_match",
     "list_line", "matches_pattern", "parse_http_date", "percent_text", "thousands_text",
-    "date_weekday", "utc_date_of", "utc_day", "utc_hour", "utc_hour_start", "utc_instant",
+    "utc_day", "utc_hour", "utc_hour_start", "utc_instant",
     "utc_weekday", "whole_seconds",
 ]

@@ -47,31 +47,12 @@ def ratio(a, b) -> Column:
     return F.try_divide(_col(a).cast("double"), _col(b).cast("double"))
 
 
-def float_ratio(a, b) -> Column:
-    """a / b with floating-point rules: x/0 is +-infinity and 0/0 is NaN.
-
-    Used where a report keeps the visible effect of such a value (an infinite
-    ratio fails a ``<=`` screen) before it is turned into null or 0.
-    """
-    a, b = _col(a).cast("double"), _col(b).cast("double")
-    return (F.when(b != 0, a / b)
-            .when(a > 0, F.lit(INF))
-            .when(a < 0, F.lit(-INF))
-            .when(a == 0, F.lit(float("nan"))))
-
-
 def finite_or_null(c) -> Column:
     """Null for NaN and infinities, the value otherwise."""
     x = _col(c)
     return F.when(F.isnan(x) | (F.abs(x) == F.lit(INF)), F.lit(None).cast("double")).otherwise(x)
 
 
-def nan_to_zero(c) -> Column:
-    """0 for NaN and null, the value otherwise (infinities stay)."""
-    x = _col(c)
-    return F.when(x.isNull() | F.isnan(x), F.lit(0.0)).otherwise(x)
-
-
 SUM_SCALE = 6  # decimals kept per term by exact_sum
 
 
@@ -83,8 +64,3 @@ def exact_sum(c, scale: int = SUM_SCALE) -> Column:
     rows are partitioned, and equal to what another engine gets the same way.
     """
     return F.sum(_col(c).cast(f"decimal(38,{scale})")).cast("double")
-
-
-def exact_mean(c, scale: int = SUM_SCALE) -> Column:
-    """Mean of doubles as exact_sum / count of non-null values."""
-    return exact_sum(c, scale) / F.count(_col(c))

@@ -27,11 +27,6 @@ def utc_instant(value) -> dt.datetime:
     return value.astimezone(UTC)
 
 
-def utc_date_of(value) -> dt.date:
-    """The UTC calendar date of a parameter instant."""
-    return utc_instant(value).date()
-
-
 def utc_day(c) -> Column:
     """The UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / 86_400_000_000).cast("int"))
@@ -48,11 +43,6 @@ def utc_weekday(c) -> Column:
     return F.pmod(days + 3, F.lit(7)).cast("int")
 
 
-def date_weekday(c) -> Column:
-    """Weekday of a date, Monday = 0 to Sunday = 6."""
-    return F.pmod(F.unix_date(_col(c)) + 3, F.lit(7)).cast("int")
-
-
 def utc_hour_start(c) -> Column:
     """The timestamp truncated to the start of its UTC hour."""
     hours = F.floor(F.unix_micros(_col(c)) / 3_600_000_000)

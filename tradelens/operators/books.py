@@ -22,9 +22,6 @@ ORDER_COLUMNS = (
     "page",
 )
 
-SNAPSHOT_STATS = ("stock_remaining", "min_price", "expires", "order_count")
-
-
 def is_sell():
     return ~F.col("is_buy_order")
 

@@ -32,11 +32,6 @@ def rebase_window(raw: DataFrame, today: dt.date, days: int = REBASE_DAYS,
     return conform_history(raw.filter(F.col("date").between(F.lit(start), F.lit(end))))
 
 
-def latest_date(store: DataFrame):
-    """The high-water mark of a store, as a one-row DataFrame column `m`."""
-    return store.agg(F.max("date").alias("m"))
-
-
 def splice_history(stored: DataFrame, raw: DataFrame, today: dt.date, high_water: dt.date | None,
                    retain_days: int = RETAIN_DAYS) -> DataFrame:
     """Stored rows from today-retain_days to m-1 plus raw rows from m to today-1.

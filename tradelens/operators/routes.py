@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions import (
-    exact_sum, no_negative_zero, ratio, round2, round_half_up, trunc_toward_zero,
+    exact_sum, list_line, no_negative_zero, ratio, round2, round_half_up, trunc_toward_zero,
 )
 from tradelens.operators.books import region_book_sells
 
@@ -114,7 +114,7 @@ def shopping_list(opportunities: DataFrame) -> DataFrame:
     keys = [c for c in ("location_id",) if c in opportunities.columns]
     return opportunities.select(
         *keys, "type_id", "type_name", q.alias("quantity"),
-        F.concat(F.col("type_name"), F.lit(" "), q.cast("string")).alias("line"))
+        list_line("type_name", q).alias("line"))
 
 
 def basket_appraisal(basket: DataFrame, key: str = "location_id", freight_per_value: float = 0.01,

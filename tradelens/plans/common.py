@@ -5,10 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradelens.functions import utc_instant
-from tradelens.functions.timeparts import day_start, in_days  # re-exported for jobs
 from tradelens.operators.catalog import item_catalog, market_directory
 from tradelens.session import scratch_path
 from tradelens.sources.tables import Tables
