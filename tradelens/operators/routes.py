@@ -71,8 +71,11 @@ def import_opportunities(routes: DataFrame, velocity: DataFrame, prices: DataFra
                         "last_price_avg", "velocity", "sale_chance")
     if min_chance > 0 or min_records > 0:
         v = v.filter((F.col("records") >= min_records) & (F.col("sale_chance") >= min_chance))
-        base = (v.join(r, "dest_region_id")
-                .join(prices, ["hub_key", "type_id"]))
+        # Types with both local history and a hub price, per (region, hub) pair,
+        # before fanning out to the destinations of each region.
+        pairs = F.broadcast(routes.select("dest_region_id", "hub_key").distinct())
+        priced = v.join(pairs, "dest_region_id").join(prices, ["hub_key", "type_id"])
+        base = priced.join(r, ["dest_region_id", "hub_key"])
     else:
         base = (prices.join(r, "hub_key")
                 .join(v, ["dest_region_id", "type_id"], "left"))
