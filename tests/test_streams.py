@@ -88,8 +88,15 @@ def test_kill_streams(spark, root, scratch):
     groups = [pc.less(idx, n // 3), pc.and_(pc.greater_equal(idx, n // 3), pc.less(idx, 2 * n // 3)),
               pc.greater_equal(idx, 2 * n // 3)]
     landing = f"{scratch}/landing"
-    land(details, landing, groups)
+    land(details, landing, groups[:2])
     kill_index = spark.read.parquet(table_path(root, "kill_index"))
+    jobs.stream_hourly_kills(spark, landing, kill_index, f"{scratch}/hourly", f"{scratch}/ck1",
+                             max_files_per_trigger=1)
+    jobs.stream_activity_by_hour(spark, landing, kill_index, f"{scratch}/by_hour", f"{scratch}/ck2",
+                                 max_files_per_trigger=1)
+    # a stop, one more file, and a restart from the same checkpoints
+    land(details, landing + "_2", groups[2:])
+    os.rename(f"{landing}_2/part-0000.parquet", f"{landing}/part-0099.parquet")
     jobs.stream_hourly_kills(spark, landing, kill_index, f"{scratch}/hourly", f"{scratch}/ck1",
                              max_files_per_trigger=1)
     con = duck(root)
