@@ -17,6 +17,7 @@ from tradelens.session import build_session
 
 
 def main(argv=None) -> None:
+    """Parse the command line and list the jobs or run one."""
     parser = argparse.ArgumentParser(prog="tradelens")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -23,6 +23,7 @@ ORDER_COLUMNS = (
 )
 
 def is_sell():
+    """True for sell orders."""
     return ~F.col("is_buy_order")
 
 
@@ -119,6 +120,7 @@ def snapshot_expiry(snapshot: DataFrame) -> DataFrame:
 
 
 def with_book(orders: DataFrame) -> DataFrame:
+    """Adds `book`: 'own' for a structure's own book (no region id), else 'region'."""
     return orders.withColumn("book", F.when(F.col("region_id").isNull(), F.lit("own"))
                              .otherwise(F.lit("region")))
 

@@ -18,11 +18,13 @@ AS_OF = "2026-11-02 12:00:00+00:00"
 
 
 def as_of_and_today(as_of) -> tuple[dt.datetime, dt.date]:
+    """The `as_of` parameter as a UTC instant, and its UTC calendar date (today)."""
     instant = utc_instant(as_of)
     return instant, instant.date()
 
 
 def tables(spark: SparkSession, root: str) -> Tables:
+    """The raw tables under `root`."""
     return Tables(spark, root)
 
 

@@ -46,6 +46,7 @@ def write_history(store: VersionedTable, rows: DataFrame) -> str:
 
 
 def read_history(store: VersionedTable) -> DataFrame | None:
+    """The current history store in its five columns, or None before the first write."""
     df = store.read(STORED_HISTORY)
     return None if df is None else df.select(*hist.HISTORY_COLUMNS)
 

@@ -15,6 +15,7 @@ ROUND2 = "(round_even(({x}) * 100, 0) / 100 + CAST(0 AS DOUBLE))"
 
 
 def round2(x: str) -> str:
+    """SQL for two decimals, ties to even on the scaled double, -0.0 cleared."""
     return ROUND2.format(x=x)
 
 
@@ -93,6 +94,7 @@ destination AS (
 
 
 def history_window_cte(first: str, last: str) -> str:
+    """SQL for the history rows dated first..last."""
     return f"""
 window_rows AS (
   SELECT date, region_id, type_id, average, volume FROM market_history
@@ -123,6 +125,7 @@ velocity AS (
 
 
 def velocity_ctes(first: str, last: str, today: str) -> str:
+    """SQL for the velocity summary of the window first..last, aged to `today`."""
     return history_window_cte(first, last) + "," + VELOCITY_CTE.replace("{today}", today)
 
 
@@ -132,14 +135,17 @@ def money(x: str) -> str:
 
 
 def hour_of(ts: str) -> str:
+    """SQL for the UTC hour of day of a timestamp."""
     return f"CAST((epoch_us({ts}) // 3600000000) % 24 AS INTEGER)"
 
 
 def weekday_of(ts: str) -> str:
+    """SQL for the UTC weekday of a timestamp, Monday = 0."""
     return f"CAST((epoch_us({ts}) // 86400000000 + 3) % 7 AS INTEGER)"
 
 
 def hour_start_of(ts: str) -> str:
+    """SQL for a timestamp truncated to its UTC hour."""
     return f"make_timestamptz((epoch_us({ts}) // 3600000000) * 3600000000)"
 
 

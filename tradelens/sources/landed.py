@@ -104,6 +104,7 @@ def read_system_dump(spark: SparkSession, path: str) -> DataFrame:
 
 
 def history_file(root: str, day: dt.date) -> str:
+    """Where the history file of one day lands under `root`."""
     return f"{root.rstrip('/')}/history/{day.year}/market-history-{day.isoformat()}.csv.bz2"
 
 

@@ -28,6 +28,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop file system."""
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
 

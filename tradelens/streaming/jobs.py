@@ -234,6 +234,7 @@ TRADE_STORE = T.StructType([*WALLET_TRANSACTIONS.fields, T.StructField("day", T.
 
 
 def read_trade_table(spark: SparkSession, table: str) -> DataFrame | None:
+    """The ingested trade table in its eleven columns, or None before the first batch."""
     df = read_partitioned(spark, table, TRADE_STORE)
     return None if df is None else df.select(*[f.name for f in WALLET_TRANSACTIONS.fields])
 
