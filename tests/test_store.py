@@ -95,3 +95,16 @@ def test_snapshot_refresh_reuses_a_fresh_snapshot(spark, root, scratch):
     assert _mtimes(snaps) == before and again == first
     market.import_opportunities(spark, root, as_of=early, store_root=scratch, force=True).collect()
     assert _mtimes(snaps) != before
+
+
+def test_startup_refresh_loads_only_what_is_due(spark, root, scratch):
+    first = {r["dataset"]: r for r in history.startup_refresh(spark, root, store_root=scratch).collect()}
+    assert all(r["due"] and r["reason"] == "never loaded" and r["rows_loaded"] > 0 for r in first.values())
+    again = {r["dataset"]: r for r in history.startup_refresh(spark, root, store_root=scratch).collect()}
+    assert not any(r["due"] for r in again.values())
+    assert all(r["rows_loaded"] is None for r in again.values())
+    later = history.refresh_due_datasets(spark, root, as_of="2026-11-03 08:00:00+00:00", store_root=scratch)
+    assert {r["reason"] for r in later.collect()} == {"a calendar day old"}
+    forced = history.refresh_due_datasets(spark, root, force=True, store_root=scratch)
+    assert all(r["due"] for r in forced.collect())
+    assert VersionedTable(spark, f"{scratch}/velocity").read().count() > 0
