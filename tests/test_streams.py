@@ -130,3 +130,49 @@ def test_trade_ingest_keeps_each_transaction_once(spark, root, scratch):
     out = jobs.read_trade_table(spark, table)
     ok, msg = compare(out, duck(root), "SELECT DISTINCT * FROM wallet_transactions")
     assert ok, msg
+
+
+def uncommit_last_batch(checkpoint: str) -> None:
+    """Drop the newest commit marker, as if the job died after writing but before committing."""
+    commits = [n for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()]
+    last = max(commits, key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")
+
+
+def test_replayed_batches_change_nothing(spark, root, scratch):
+    con = duck(root)
+    orders = pq.read_table(table_path(root, "market_orders"))
+    land(orders, f"{scratch}/orders", waves(orders, "page", 3))
+    jobs.stream_order_snapshots(spark, f"{scratch}/orders", f"{scratch}/snap", f"{scratch}/ck-o",
+                                max_files_per_trigger=1)
+    uncommit_last_batch(f"{scratch}/ck-o")
+    jobs.stream_order_snapshots(spark, f"{scratch}/orders", f"{scratch}/snap", f"{scratch}/ck-o",
+                                max_files_per_trigger=1)
+    ok, msg = compare(jobs.read_snapshot_store(spark, f"{scratch}/snap"), con, STREAM_ORDER_SNAPSHOTS_SQL)
+    assert ok, msg
+
+    raw = pq.read_table(table_path(root, "market_history"))
+    land(raw, f"{scratch}/history", waves(raw, "date", 3))
+    jobs.stream_market_history(spark, f"{scratch}/history", f"{scratch}/hist", f"{scratch}/ck-h",
+                               AS_OF, max_files_per_trigger=1)
+    uncommit_last_batch(f"{scratch}/ck-h")
+    jobs.stream_market_history(spark, f"{scratch}/history", f"{scratch}/hist", f"{scratch}/ck-h",
+                               AS_OF, max_files_per_trigger=1)
+    ok, msg = compare(jobs.read_history_store(spark, f"{scratch}/hist", AS_OF.date()), con,
+                      STREAM_MARKET_HISTORY_SQL)
+    assert ok, msg
+
+    tx = pq.read_table(table_path(root, "wallet_transactions"))
+    n = tx.num_rows
+    idx = pa.array(range(n))
+    land(tx, f"{scratch}/tx", [pc.less(idx, n // 2), pc.greater_equal(idx, n // 2)])
+    jobs.ingest_wallet_transactions(spark, f"{scratch}/tx", f"{scratch}/trades", f"{scratch}/ck-t",
+                                    max_files_per_trigger=1)
+    uncommit_last_batch(f"{scratch}/ck-t")
+    jobs.ingest_wallet_transactions(spark, f"{scratch}/tx", f"{scratch}/trades", f"{scratch}/ck-t",
+                                    max_files_per_trigger=1)
+    ok, msg = compare(jobs.read_trade_table(spark, f"{scratch}/trades"), con,
+                      "SELECT DISTINCT * FROM wallet_transactions")
+    assert ok, msg

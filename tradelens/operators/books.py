@@ -45,7 +45,8 @@ def book_partials(orders: DataFrame) -> DataFrame:
             .agg(F.sum(F.when(sell, F.col("volume_remain"))).alias("stock_remaining"),
                  F.min(F.when(sell, F.col("price"))).alias("min_price"),
                  F.count(F.when(sell, F.lit(1))).alias("order_count"),
-                 F.min(F.when(sell, F.struct("page", "order_id", F.col("expires").isNull(),
+                 F.min(F.when(sell, F.struct("page", "order_id",
+                                             F.col("expires").isNull().alias("no_expiry"),
                                              "expires"))).alias("first_row"),
                  F.min(F.when(sell, F.col("expires"))).alias("earliest_expiry")))
 

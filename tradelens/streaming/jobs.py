@@ -15,6 +15,7 @@ Spark's state store with event-time watermarks.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from tradelens.operators import books
 from tradelens.operators import history as hist
 from tradelens.operators.activity import index_first_rows, match_details
 from tradelens.sources.store import (
-    VersionedTable, overwrite_partitions, path_exists, read_partitioned,
+    VersionedTable, list_dirs, overwrite_partitions, path_exists, read_partitioned,
 )
 from tradelens.sources.tables import KILL_DETAILS, MARKET_HISTORY, MARKET_ORDERS, WALLET_TRANSACTIONS
 
@@ -117,6 +118,22 @@ def _bucket(col: str = "location_id"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(SNAPSHOT_BUCKETS)).cast("int")
 
 
+def _latest_generations(spark: SparkSession, merged: str, buckets, before: int) -> dict[int, int]:
+    """Per bucket, the newest merged generation written for a batch before `before`."""
+    out = {}
+    for b in buckets:
+        ids = [int(n.split("=", 1)[1]) for n in list_dirs(spark, f"{merged}/bucket={b}")
+               if n.startswith("upto=")]
+        ids = [i for i in ids if i < before]
+        if ids:
+            out[b] = max(ids)
+    return out
+
+
+def _any(conditions):
+    return reduce(lambda a, b: a | b, conditions, F.lit(False))
+
+
 def stream_order_snapshots(spark: SparkSession, folder: str, store: str, checkpoint: str,
                            glob: str = "*.parquet", max_files_per_trigger: int | None = None,
                            available_now: bool = True):
@@ -124,27 +141,50 @@ def stream_order_snapshots(spark: SparkSession, folder: str, store: str, checkpo
 
     A batch is reduced to mergeable per-(location, book, type) partials, kept
     under ``partials/bucket=<b>/batch=<id>`` (locations hashed into buckets).
-    Then every bucket the batch touched is rebuilt from all partials seen so
-    far (pages spread over batches combine) and its snapshot partition is
-    overwritten whole. A replayed batch rewrites its own partials, so nothing
-    is counted twice; only partials, never raw rows, are re-read.
+    Every bucket the batch touched is then rebuilt from its latest merged
+    generation plus the partials written since (so pages spread over batches
+    combine), stored as the generation ``merged/bucket=<b>/upto=<id>``, and its
+    snapshot partition is overwritten whole. A batch therefore reads one
+    generation and the new partials per bucket, never raw rows or the whole
+    history of partials. A replayed batch ignores generations at or after its
+    own id and rewrites its own partials, so nothing is counted twice.
     """
-    partials_path = f"{store}_partials"
+    partials_path, merged_path = f"{store}_partials", f"{store}_merged"
     stream = file_stream(spark, folder, MARKET_ORDERS, glob, max_files_per_trigger)
-    partial_schema = None
+    base = books.book_partials(spark.createDataFrame([], MARKET_ORDERS)).schema
+    partial_schema = T.StructType([*base.fields, T.StructField("bucket", T.IntegerType()),
+                                   T.StructField("batch", T.LongType())])
+    merged_schema = T.StructType([*base.fields, T.StructField("bucket", T.IntegerType()),
+                                  T.StructField("upto", T.LongType())])
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        nonlocal partial_schema
         part = (books.book_partials(batch).withColumn("bucket", _bucket())
                 .withColumn("batch", F.lit(batch_id).cast("long")))
-        partial_schema = part.schema
         overwrite_partitions(part, partials_path, ["bucket", "batch"])
-        buckets = [r["bucket"] for r in part.select("bucket").distinct().collect()]
+        buckets = sorted(r["bucket"] for r in part.select("bucket").distinct().collect())
         if not buckets:
             return
-        seen = (spark.read.schema(partial_schema).option("basePath", partials_path)
-                .parquet(partials_path).filter(F.col("bucket").isin(buckets)))
-        snap = books.choose_book(books.merge_book_partials(seen.drop("bucket", "batch")))
+        gens = _latest_generations(spark, merged_path, buckets, batch_id)
+        pieces = (spark.read.schema(partial_schema).option("basePath", partials_path)
+                  .parquet(partials_path)
+                  .filter(_any([(F.col("bucket") == b) & (F.col("batch") > gens.get(b, -1))
+                                & (F.col("batch") <= batch_id) for b in buckets]))
+                  .drop("batch"))
+        if gens:
+            earlier = (spark.read.schema(merged_schema).option("basePath", merged_path)
+                       .parquet(merged_path)
+                       .filter(_any([(F.col("bucket") == b) & (F.col("upto") == m)
+                                     for b, m in gens.items()]))
+                       .drop("upto"))
+            pieces = pieces.unionByName(earlier)
+        merged = (books.merge_book_partials(pieces.drop("bucket"))
+                  .withColumn("bucket", _bucket()).withColumn("upto", F.lit(batch_id).cast("long")))
+        overwrite_partitions(merged.select(*[f.name for f in merged_schema.fields]), merged_path,
+                             ["bucket", "upto"])
+        current = (spark.read.schema(merged_schema).option("basePath", merged_path)
+                   .parquet(merged_path)
+                   .filter(F.col("upto") == batch_id).drop("bucket", "upto"))
+        snap = books.choose_book(current)
         overwrite_partitions(snap.withColumn("bucket", _bucket())
                              .select(*[f.name for f in SNAPSHOT_STORE.fields]), store, ["bucket"])
 
