@@ -74,6 +74,11 @@ def test_order_pages_skip_failed_pages_and_stamp_expiry(spark, scratch):
     assert [(r["order_id"], r["region_id"], r["system_id"], r["location_id"]) for r in own] == [
         (5, None, None, 1030000000001)]
     assert [tuple(r) for r in landed.failed_pages(spark, scratch).collect()] == [("region_orders", 1)]
+    # region 1's second page failed, so only region 2 and the structure are complete books
+    complete = landed.read_order_pages(spark, scratch, "region", complete_only=True).collect()
+    assert sorted(r["order_id"] for r in complete) == [4]
+    books = sorted(tuple(r) for r in landed.complete_books(spark, scratch).collect())
+    assert books == [("region_orders", "region_id=2"), ("structure_orders", "location_id=1030000000001")]
 
 
 def test_account_feeds_read_bare_balances_and_skip_missing_feeds(spark, scratch):

@@ -150,14 +150,45 @@ def failed_pages(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("failed_pages")))
 
 
-def read_order_pages(spark: SparkSession, root: str, book: str = "region") -> DataFrame:
+def complete_books(spark: SparkSession, root: str) -> DataFrame:
+    """Books whose every page 1..pages the manifest lists as fetched (status 200).
+
+    One row per (folder, book_key), e.g. ('region_orders', 'region_id=10000002'). A book
+    is complete when its good pages number `pages` and cover 1..pages.
+    """
+    m = (read_manifest(spark, root)
+         .withColumn("folder", F.split_part(F.col("path"), F.lit("/"), F.lit(1)))
+         .withColumn("book_key", F.split_part(F.col("path"), F.lit("/"), F.lit(2)))
+         .withColumn("page", F.regexp_extract(F.col("path"), r"page=(\d+)", 1).cast("int")))
+    return (m.groupBy("folder", "book_key")
+            .agg(F.max("pages").alias("pages"),
+                 F.count_distinct(F.when(F.col("status") == 200, F.col("page"))).alias("good"),
+                 F.max(F.when(F.col("status") == 200, F.col("page"))).alias("last_good"),
+                 F.min(F.when(F.col("status") == 200, F.col("page"))).alias("first_good"))
+            .filter((F.col("good") == F.col("pages")) & (F.col("first_good") == 1)
+                    & (F.col("last_good") == F.col("pages")))
+            .select("folder", "book_key"))
+
+
+def read_order_pages(spark: SparkSession, root: str, book: str = "region",
+                     complete_only: bool = False) -> DataFrame:
     """All good pages of the region books (``book='region'``) or the structures' own
-    books (``'structure'``) as market_orders rows, each stamped with its page's expiry."""
-    folder = f"{root.rstrip('/')}/{'region_orders' if book == 'region' else 'structure_orders'}"
+    books (``'structure'``) as market_orders rows, each stamped with its page's expiry.
+
+    With `complete_only`, a book is read only once every one of its pages has
+    landed; a snapshot built from a half-landed book would understate stock.
+    The list of complete books has one row per book and is broadcast.
+    """
+    name = "region_orders" if book == "region" else "structure_orders"
+    folder = f"{root.rstrip('/')}/{name}"
     part = ([T.StructField("region_id", T.LongType())] if book == "region" else [])
     schema = T.StructType([*ORDER_BODY.fields, *part, T.StructField("page", T.IntegerType())])
     rows = (spark.read.schema(schema).option("multiLine", True).option("basePath", folder)
             .json(folder).withColumn("path", _relative_path(root)))
+    if complete_only:
+        done = complete_books(spark, root).filter(F.col("folder") == name).select("book_key")
+        rows = (rows.withColumn("book_key", F.split_part(F.col("path"), F.lit("/"), F.lit(2)))
+                .join(F.broadcast(done), "book_key", "left_semi").drop("book_key"))
     if path_exists(spark, f"{root.rstrip('/')}/manifest"):
         rows = _with_manifest(spark, rows, root)
     else:
