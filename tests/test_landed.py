@@ -114,3 +114,17 @@ def test_locations_kind_from_path(spark, scratch):
           json.dumps({"name": None, "type_id": 35832, "system_id": 30000142}))
     got = {r["location_id"]: r for r in landed.read_locations(spark, scratch).collect()}
     assert got[60003760]["is_station"] is True and got[1030000000001]["is_station"] is False
+
+
+def test_landing_becomes_tables_the_jobs_read(spark, scratch):
+    from tradelens.plans import activity, market
+    landing = f"{scratch}/landing"
+    test_order_pages_skip_failed_pages_and_stamp_expiry(spark, landing)
+    test_kill_pages_join_to_events(spark, landing)
+    test_locations_kind_from_path(spark, landing)
+    written = landed.land_tables(spark, landing, f"{scratch}/tables")
+    assert set(written) == {"market_orders", "kill_index", "kill_details", "locations"}
+    audit = {(r["book"], r["book_id"], r["page"]): r["row_count"]
+             for r in market.order_book_audit(spark, f"{scratch}/tables").collect()}
+    assert audit == {("region", 1, 1): 2, ("region", 2, 1): 1, ("own", 1030000000001, 1): 1}
+    assert activity.enriched_kills(spark, f"{scratch}/tables").count() == 1

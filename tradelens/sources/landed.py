@@ -261,3 +261,62 @@ def read_kill_details(spark: SparkSession, root: str) -> DataFrame:
                         + [T.StructField("hash", T.StringType())])
     rows = spark.read.schema(body).option("multiLine", True).option("basePath", folder).json(folder)
     return rows.select(*[f.name for f in KILL_DETAILS.fields])
+
+
+def read_all_history_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed daily history file, as one read."""
+    pattern = f"{root.rstrip('/')}/history/*/market-history-*.csv.bz2"
+    raw = spark.read.option("header", True).option("mode", "FAILFAST").csv(pattern)
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MARKET_HISTORY.fields])
+
+
+def land_tables(spark: SparkSession, landing: str, tables_root: str) -> dict[str, str]:
+    """Turn a landing folder into the raw tables the jobs read, one Parquet folder each.
+
+    Every table whose landed files are present is written under `tables_root`
+    as ``<name>.parquet`` (never over an existing one); absent sources are
+    skipped. The system dump carries no region names, so `region_name` is null
+    there. Returns table name -> written path.
+    """
+    from tradelens.sources.tables import SCHEMAS, table_path
+    base = landing.rstrip("/")
+    sources = {}
+    if path_exists(spark, f"{base}/dimensions/invTypes.csv.bz2"):
+        sources["item_types"] = lambda: read_type_dump(spark, f"{base}/dimensions/invTypes.csv.bz2")
+    if path_exists(spark, f"{base}/dimensions/invVolumes.csv.bz2"):
+        sources["packed_volumes"] = lambda: read_volume_dump(spark, f"{base}/dimensions/invVolumes.csv.bz2")
+    if path_exists(spark, f"{base}/dimensions/mapSolarSystems.csv.bz2"):
+        sources["solar_systems"] = lambda: read_system_dump(
+            spark, f"{base}/dimensions/mapSolarSystems.csv.bz2").withColumn(
+                "region_name", F.lit(None).cast("string"))
+    if path_exists(spark, f"{base}/locations"):
+        sources["locations"] = lambda: read_locations(spark, base)
+    if path_exists(spark, f"{base}/history"):
+        sources["market_history"] = lambda: read_all_history_files(spark, base)
+    books = [b for b, d in (("region", "region_orders"), ("structure", "structure_orders"))
+             if path_exists(spark, f"{base}/{d}")]
+    if books:
+        def orders():
+            parts = [read_order_pages(spark, base, b) for b in books]
+            out = parts[0]
+            for p in parts[1:]:
+                out = out.unionByName(p)
+            return out
+        sources["market_orders"] = orders
+    if path_exists(spark, f"{base}/accounts"):
+        feeds = read_account_feeds(spark, base)
+        sources["wallets"] = lambda: feeds["wallet"]
+        sources["wallet_transactions"] = lambda: feeds["wallet_transactions"]
+        sources["character_orders"] = lambda: feeds["orders"]
+    if path_exists(spark, f"{base}/kill_index"):
+        sources["kill_index"] = lambda: read_kill_index(spark, base)
+    if path_exists(spark, f"{base}/kill_details"):
+        sources["kill_details"] = lambda: read_kill_details(spark, base)
+    written = {}
+    for name, make in sources.items():
+        schema = SCHEMAS[name]
+        df = make().select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        path = table_path(tables_root, name)
+        df.write.mode("errorifexists").parquet(path)
+        written[name] = path
+    return written
