@@ -52,3 +52,20 @@ def test_flagship_filters_reach_the_scans(spark, root):
     for s in orders:
         schema = re.search(r"ReadSchema: struct<([^>]*)>", s).group(1)
         assert "issued" not in schema and "min_volume" not in schema and "range" not in schema
+
+
+def test_route_fan_out_is_broadcast_not_shuffled_on_region(spark, root):
+    plan = plan_of(market.opportunities_all_markets(spark, root))
+    assert "BroadcastExchange" in plan
+    assert not re.search(r"SortMergeJoin \[dest_region_id#\d+L?\], \[dest_region_id", plan)
+
+
+def test_book_choice_never_shuffles_partials_by_location_alone(spark, root):
+    from tradelens.operators.books import book_sell_summary
+    from tradelens.plans.common import tables
+    plan = plan_of(book_sell_summary(tables(spark, root).market_orders))
+    assert "Window" not in plan
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    with_types = [k for k in shuffles if "type_id" in k]
+    # the (location, book, type) partials cross one exchange: their own aggregation
+    assert len(with_types) == 1 and "location_id" in with_types[0]
