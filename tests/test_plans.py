@@ -40,8 +40,8 @@ def test_flagship_filters_reach_the_scans(spark, root):
     from tradelens.plans.common import AS_OF, as_of_and_today, tables
     t = tables(spark, root)
     route = market.resolve_route(t)
-    instant, today = as_of_and_today(AS_OF)
-    plan = plan_of(market.opportunities_for_route(spark, t, route, instant, today))
+    _, today = as_of_and_today(AS_OF)
+    plan = plan_of(market.opportunities_for_route(spark, t, route, today))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     history = [s for s in scans if "market_history" in s]
     orders = [s for s in scans if "market_orders" in s]

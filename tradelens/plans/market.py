@@ -232,8 +232,8 @@ def refresh_route_snapshots(spark: SparkSession, t: Tables, route: Route, instan
     return snap.filter(F.col("location_id") == route.destination_id)
 
 
-def opportunities_for_route(spark: SparkSession, t: Tables, route: Route, instant: dt.datetime,
-                            today: dt.date, hub_scope: str = "region", max_dso: float = 30,
+def opportunities_for_route(spark: SparkSession, t: Tables, route: Route, today: dt.date,
+                            hub_scope: str = "region", max_dso: float = 30,
                             min_chance: float = 0.03, min_records: int = 3,
                             stock: DataFrame | None = None) -> DataFrame:
     """The opportunity rows of one route, with its ids applied as scan filters."""
@@ -272,7 +272,7 @@ def import_opportunities(spark: SparkSession, root: str, as_of=AS_OF,
     route = resolve_route(t, hub_system_id, destination_id)
     snap_path = store_folder(spark, store_root, "snapshots")
     stock = refresh_route_snapshots(spark, t, route, instant, snap_path, force)
-    out = opportunities_for_route(spark, t, route, instant, today, hub_scope, max_dso,
+    out = opportunities_for_route(spark, t, route, today, hub_scope, max_dso,
                                   min_chance, min_records, stock)
     return out.drop("location_id").orderBy(F.col("ppd").desc(), F.col("type_id").asc())
 
