@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelens.llm.common import share_library
 from tradelens.llm.packing import pack
+from tradelens.llm.simhash import near_duplicates
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    share_library(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
@@ -16,3 +19,8 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents in sequences of 2048 tokens: a row per piece, with a checksum of its token ids."""
     return pack(_table(spark, root, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by SimHash fingerprints of three-word shingles that differ in two bits or fewer."""
+    return near_duplicates(_table(spark, root, "documents"), shingle=3, radius=2)
