@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.common import share_library
 from tradelens.llm.packing import pack
+from tradelens.llm.repeated_passages import remove_repeated_passages
 from tradelens.llm.simhash import near_duplicates
 
 
@@ -24,3 +25,10 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     """Documents grouped by SimHash fingerprints of three-word shingles that differ in two bits or fewer."""
     return near_duplicates(_table(spark, root, "documents"), shingle=3, radius=2)
+
+
+def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of 20 words or more that came earlier."""
+    return remove_repeated_passages(_table(spark, root, "documents"), width=20).select(
+        "doc_id", "n_words", F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start).alias("n_removed"),
+        F.sha2("text", 256).alias("kept_sha256"))
