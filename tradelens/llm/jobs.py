@@ -9,6 +9,10 @@ from tradelens.llm.common import share_library
 from tradelens.llm.packing import pack
 from tradelens.llm.repeated_passages import remove_repeated_passages
 from tradelens.llm.simhash import near_duplicates
+from tradelens.llm.toxicity import score, train
+
+#: Documents whose probability of being toxic is as high as this count as toxic.
+TOXIC = 0.3
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -32,3 +36,15 @@ def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
     return remove_repeated_passages(_table(spark, root, "documents"), width=20).select(
         "doc_id", "n_words", F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start).alias("n_removed"),
         F.sha2("text", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The probability that each document is toxic, learnt from three quarters of the labels.
+
+    A quarter of the documents, by a checksum of their ids, is held out to measure accuracy.
+    """
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = train(docs, _table(spark, root, "labels").filter(~held_out))
+    return score(docs, model).select("doc_id", held_out.alias("held_out"), "score",
+                                     (F.col("score") >= TOXIC).cast("int").alias("predicted"), "passages")
