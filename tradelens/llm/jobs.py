@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.common import share_library
+from tradelens.llm.contamination import benchmark_matches, is_contaminated
 from tradelens.llm.packing import pack
 from tradelens.llm.repeated_passages import remove_repeated_passages
 from tradelens.llm.simhash import near_duplicates
@@ -48,3 +49,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = train(docs, _table(spark, root, "labels").filter(~held_out))
     return score(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                      (F.col("score") >= TOXIC).cast("int").alias("predicted"), "passages")
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document is benchmark text, by passages of 13 words."""
+    found = benchmark_matches(_table(spark, root, "documents"), _table(spark, root, "benchmark"), width=13)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        is_contaminated().alias("contaminated"), "n_near")
