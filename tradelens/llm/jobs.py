@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradelens.llm.common import share_library
 from tradelens.llm.contamination import benchmark_matches, is_contaminated
 from tradelens.llm.packing import pack
+from tradelens.llm.repeated_lines import repeated_lines
 from tradelens.llm.repeated_passages import remove_repeated_passages
 from tradelens.llm.simhash import near_duplicates
 from tradelens.llm.toxicity import score, train
@@ -57,3 +58,8 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         is_contaminated().alias("contaminated"), "n_near")
+
+
+def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line that repeats an earlier one but for at most one word, with that earlier line."""
+    return repeated_lines(_table(spark, root, "documents"))
