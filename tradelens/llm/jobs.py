@@ -11,6 +11,7 @@ from tradelens.llm.packing import pack
 from tradelens.llm.repeated_lines import repeated_lines
 from tradelens.llm.repeated_passages import remove_repeated_passages
 from tradelens.llm.simhash import near_duplicates
+from tradelens.llm.similar_vectors import link_similar_vectors
 from tradelens.llm.toxicity import score, train
 
 #: Documents whose probability of being toxic is as high as this count as toxic.
@@ -63,3 +64,8 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line that repeats an earlier one but for at most one word, with that earlier line."""
     return repeated_lines(_table(spark, root, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings of one label linked at a cosine of 0.93 or more, and which one of each group to keep."""
+    return link_similar_vectors(_table(spark, root, "embeddings"), least_cosine=0.93)
