@@ -13,6 +13,8 @@ from tradelens.llm.repeated_passages import remove_repeated_passages
 from tradelens.llm.simhash import near_duplicates
 from tradelens.llm.similar_vectors import link_similar_vectors
 from tradelens.llm.toxicity import score, train
+from tradelens.llm.web_archive import capture_histories, read_archive, write_archive
+from tradelens.session import scratch_path
 
 #: Documents whose probability of being toxic is as high as this count as toxic.
 TOXIC = 0.3
@@ -69,3 +71,11 @@ def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Embeddings of one label linked at a cosine of 0.93 or more, and which one of each group to keep."""
     return link_similar_vectors(_table(spark, root, "embeddings"), least_cosine=0.93)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to a web archive and read back: how each was stored, in order of address."""
+    path = scratch_path(spark, "web-archive")
+    archive_id = write_archive(_table(spark, root, "pages"), path)
+    return capture_histories(read_archive(spark, path, archive_id)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "crawled_at")
