@@ -12,6 +12,7 @@ from tradelens.llm.repeated_lines import repeated_lines
 from tradelens.llm.repeated_passages import remove_repeated_passages
 from tradelens.llm.simhash import near_duplicates
 from tradelens.llm.similar_vectors import link_similar_vectors
+from tradelens.llm.token_totals import apply_changes, totals
 from tradelens.llm.toxicity import score, train
 from tradelens.llm.web_archive import capture_histories, read_archive, write_archive
 from tradelens.session import scratch_path
@@ -48,9 +49,13 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
     A quarter of the documents, by a checksum of their ids, is held out to measure accuracy.
     """
-    docs = _table(spark, root, "documents")
+    return score_by_labels(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def score_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Toxicity of `docs`, learnt from the `labels` that are not held out."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    model = train(docs, _table(spark, root, "labels").filter(~held_out))
+    model = train(docs, labels.filter(~held_out))
     return score(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                      (F.col("score") >= TOXIC).cast("int").alias("predicted"), "passages")
 
@@ -79,3 +84,13 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     archive_id = write_archive(_table(spark, root, "pages"), path)
     return capture_histories(read_archive(spark, path, archive_id)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "crawled_at")
+
+
+def token_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens by source, language and tokenizer: every document goes in, then exact later copies are taken out."""
+    docs, store = _table(spark, root, "documents"), scratch_path(spark, "token-totals")
+    apply_changes(spark, store, 1, written=docs)
+    texts = docs.filter("text is not null").select("doc_id", F.xxhash64("text").alias("a"), F.hash("text").alias("b"))
+    first = texts.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    apply_changes(spark, store, 2, deleted=texts.join(first, ["a", "b"]).filter("doc_id <> first"))
+    return totals(spark, store)
