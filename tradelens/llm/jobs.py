@@ -12,6 +12,7 @@ from tradelens.llm.repeated_lines import repeated_lines
 from tradelens.llm.repeated_passages import remove_repeated_passages
 from tradelens.llm.simhash import near_duplicates
 from tradelens.llm.similar_vectors import link_similar_vectors
+from tradelens.llm.suffix_matches import repeated_passages
 from tradelens.llm.token_totals import apply_changes, totals
 from tradelens.llm.toxicity import score, train
 from tradelens.llm.web_archive import capture_histories, read_archive, write_archive
@@ -94,3 +95,8 @@ def token_totals(spark: SparkSession, root: str) -> DataFrame:
     first = texts.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     apply_changes(spark, store, 2, deleted=texts.join(first, ["a", "b"]).filter("doc_id <> first"))
     return totals(spark, store)
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage of 50 words or more that occurs more than once in the documents."""
+    return repeated_passages(_table(spark, root, "documents"), length=50)
