@@ -13,16 +13,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tradelens.functions import utc_instant
 from tradelens.plans.oracles import (
     ACTIVITY_BY_HOUR_SQL, HOURLY_COUNTS_SQL, STREAM_MARKET_HISTORY_SQL, STREAM_ORDER_SNAPSHOTS_SQL,
 )
-from tradelens.sources.tables import table_path
+from tradelens.sources.tables import KILL_DETAILS, MARKET_HISTORY, MARKET_ORDERS, table_path
 from tradelens.streaming import jobs
 
 from compare import compare, duck
-from conftest import data_dir
+from conftest import data_dir, frame, ts
 
 AS_OF = utc_instant("2026-11-02 12:00:00")
 
@@ -62,7 +63,7 @@ def test_history_stream_resumes_and_replays_without_doubling(spark, root, scratc
     con = duck(root)
     ok, msg = compare(jobs.read_history_store(spark, store, AS_OF.date()), con, STREAM_MARKET_HISTORY_SQL)
     assert ok, msg
-    # every file replayed from scratch: each (day, file) partition is replaced, nothing doubles
+    # every file replayed from scratch: each day is replaced, nothing doubles
     jobs.stream_market_history(spark, landing, store, f"{scratch}/ck-replay", AS_OF)
     ok, msg = compare(jobs.read_history_store(spark, store, AS_OF.date()), con, STREAM_MARKET_HISTORY_SQL)
     assert ok, msg
@@ -81,35 +82,88 @@ def test_snapshot_stream_combines_pages_across_batches(spark, root, scratch):
     assert ok, msg
 
 
-def test_kill_streams(spark, root, scratch):
+def test_kill_stream_counts_every_event_once_over_a_restart(spark, root, scratch):
     details = pq.read_table(table_path(root, "kill_details"))
     n = details.num_rows
     idx = pa.array(range(n))
     groups = [pc.less(idx, n // 3), pc.and_(pc.greater_equal(idx, n // 3), pc.less(idx, 2 * n // 3)),
               pc.greater_equal(idx, 2 * n // 3)]
-    landing = f"{scratch}/landing"
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/kills", f"{scratch}/ck"
     land(details, landing, groups[:2])
     kill_index = spark.read.parquet(table_path(root, "kill_index"))
-    jobs.stream_hourly_kills(spark, landing, kill_index, f"{scratch}/hourly", f"{scratch}/ck1",
-                             max_files_per_trigger=1)
-    jobs.stream_activity_by_hour(spark, landing, kill_index, f"{scratch}/by_hour", f"{scratch}/ck2",
-                                 max_files_per_trigger=1)
-    # a stop, one more file, and a restart from the same checkpoints
+    jobs.stream_hourly_kills(spark, landing, kill_index, out, ck, max_files_per_trigger=1)
+    # a stop, one more file, and a restart from the same checkpoint
     land(details, landing + "_2", groups[2:])
     os.rename(f"{landing}_2/part-0000.parquet", f"{landing}/part-0099.parquet")
-    jobs.stream_hourly_kills(spark, landing, kill_index, f"{scratch}/hourly", f"{scratch}/ck1",
-                             max_files_per_trigger=1)
+    jobs.stream_hourly_kills(spark, landing, kill_index, out, ck, max_files_per_trigger=1)
+    uncommit_last_batch(ck)
+    jobs.stream_hourly_kills(spark, landing, kill_index, out, ck, max_files_per_trigger=1)
     con = duck(root)
-    full = {(r[0], r[1].replace(tzinfo=None)): r[2] for r in con.execute(HOURLY_COUNTS_SQL).fetchall()}
-    got = {(r["system_id"], r["hour_start"]): r["event_count"]
-           for r in jobs.read_hourly_kills(spark, f"{scratch}/hourly").collect()}
-    assert got and set(got) <= set(full)
-    assert all(1 <= v <= full[k] for k, v in got.items())
-    jobs.stream_activity_by_hour(spark, landing, kill_index, f"{scratch}/by_hour", f"{scratch}/ck2",
-                                 max_files_per_trigger=1)
-    from tradelens.sources.store import VersionedTable
-    ok, msg = compare(VersionedTable(spark, f"{scratch}/by_hour").read(), con, ACTIVITY_BY_HOUR_SQL)
-    assert ok, msg
+    for got, sql in ((jobs.read_hourly_kills(spark, out), HOURLY_COUNTS_SQL),
+                     (jobs.read_activity_by_hour(spark, out), ACTIVITY_BY_HOUR_SQL)):
+        ok, msg = compare(got, con, sql)
+        assert ok, msg
+
+
+def test_kill_detail_before_its_index_row_counts_once_the_row_is_there(spark, scratch):
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/kills", f"{scratch}/ck"
+    details = frame(spark, KILL_DETAILS, [
+        {"killmail_id": i, "hash": f"h{i}", "killmail_time": ts(f"2026-10-01 0{i}:30"), "solar_system_id": 7} for i in (1, 2, 3)])
+    details.filter("killmail_id < 3").coalesce(1).write.parquet(f"{scratch}/first")
+    details.filter("killmail_id = 3").coalesce(1).write.parquet(f"{scratch}/second")
+    known = [1]
+
+    def index():
+        return spark.createDataFrame([(i, 7, 1, (f"h{i}",)) for i in known],
+                                     "killmail_id long, system_id long, page int, zkb struct<hash: string>").select(
+            "killmail_id", "system_id", "page", F.struct(
+                "zkb.hash", F.lit(1.0).alias("total_value"), F.lit(False).alias("npc"), F.lit(False).alias("solo")).alias("zkb"))
+
+    def total():
+        return jobs.read_activity_by_hour(spark, out).agg(F.sum("event_count")).first()[0]
+
+    os.makedirs(landing)
+    for wave, expected in (("first", 1), ("second", 3)):
+        name = next(n for n in os.listdir(f"{scratch}/{wave}") if n.endswith(".parquet"))
+        os.rename(f"{scratch}/{wave}/{name}", f"{landing}/{wave}.parquet")
+        jobs.stream_hourly_kills(spark, landing, index, out, ck)
+        assert total() == expected
+        known = [1, 2, 3]
+
+
+def test_day_that_lands_again_replaces_the_stored_one(spark, scratch):
+    landing, store, ck = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ck"
+    os.makedirs(landing)
+    for name, volume in (("monday", 10), ("monday-again", 12)):
+        day = frame(spark, MARKET_HISTORY, [{"date": ts("2026-10-05 00:00").date(), "region_id": 1, "type_id": 2,
+                                             "average": 5.0, "volume": volume}])
+        pq.write_table(day.toArrow(), f"{landing}/{name}.parquet")
+        jobs.stream_market_history(spark, landing, store, ck, AS_OF)
+    assert [r["volume"] for r in jobs.read_history_store(spark, store, AS_OF.date()).collect()] == [12]
+
+
+def test_snapshot_of_a_book_that_empties_has_no_rows(spark, scratch):
+    landing, store, ck = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ck"
+    os.makedirs(landing)
+    order = {"type_id": 2, "location_id": 9, "price": 5.0, "volume_remain": 3, "page": 1}
+    for i, row in enumerate([{**order, "order_id": 1, "region_id": 4, "is_buy_order": False},
+                             {**order, "order_id": 2, "is_buy_order": True}]):
+        pq.write_table(frame(spark, MARKET_ORDERS, [row]).toArrow(), f"{landing}/{i}.parquet")
+        jobs.stream_order_snapshots(spark, landing, store, ck)
+        assert jobs.read_snapshot_store(spark, store).count() == 1 - i
+
+
+def test_snapshot_stream_keeps_two_generations_a_bucket(spark, scratch):
+    landing, store = f"{scratch}/landing", f"{scratch}/store"
+    os.makedirs(landing)
+    for i in range(10):
+        row = {"order_id": i, "type_id": 2, "location_id": 9, "region_id": 4, "is_buy_order": False, "price": 5.0,
+               "volume_remain": 1, "page": 1}
+        pq.write_table(frame(spark, MARKET_ORDERS, [row]).toArrow(), f"{landing}/{i}.parquet")
+    jobs.stream_order_snapshots(spark, landing, store, f"{scratch}/ck", max_files_per_trigger=1)
+    assert jobs.read_snapshot_store(spark, store).first()["stock_remaining"] == 10
+    bucket, = [n for n in os.listdir(f"{store}_merged") if n.startswith("bucket=")]
+    assert len([n for n in os.listdir(f"{store}_merged/{bucket}") if n.startswith("upto=")]) == 2
 
 
 def test_trade_ingest_keeps_each_transaction_once(spark, root, scratch):

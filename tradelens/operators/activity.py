@@ -22,10 +22,7 @@ def index_first_rows(index: DataFrame) -> DataFrame:
                          F.col("zkb.npc").alias("npc"), F.col("zkb.solo").alias("solo"))
             .filter(F.col("hash").isNotNull())
             .groupBy("killmail_id", "hash")
-            .agg(F.min(F.struct("page", "system_id", "total_value", "npc", "solo")).alias("i"))
-            .select("killmail_id", "hash", F.col("i.system_id").alias("system_id"),
-                    F.col("i.total_value").alias("total_value"), F.col("i.npc").alias("npc"),
-                    F.col("i.solo").alias("solo")))
+            .agg(*(F.min_by(c, "page").alias(c) for c in ("system_id", "total_value", "npc", "solo"))))
 
 
 EVENT_COLUMNS = ("killmail_id", "system_id", "killmail_time", "total_value", "npc", "solo")

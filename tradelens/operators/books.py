@@ -61,9 +61,11 @@ def merge_book_partials(partials: DataFrame) -> DataFrame:
                  F.min("earliest_expiry").alias("earliest_expiry")))
 
 
-def choose_book(partials: DataFrame) -> DataFrame:
+def choose_book(partials: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Each location's figures from its own book when it has one, else its region book.
 
+    Types without a sell row there are left out, or kept with `keep_empty`.
+
     Whether a location has an own book is one row per trading location (a
     fixed-size set, the game's stations and structures), so that flag is
     broadcast back onto the partials instead of shuffling them by location,
@@ -71,7 +73,7 @@ def choose_book(partials: DataFrame) -> DataFrame:
     """
     flags = partials.groupBy("location_id").agg(F.max("own_book").alias("has_own"))
     return (partials.join(F.broadcast(flags), "location_id")
-            .filter((F.col("own_book") == F.col("has_own")) & (F.col("order_count") > 0))
+            .filter((F.col("own_book") == F.col("has_own")) & ((F.col("order_count") > 0) | F.lit(keep_empty)))
             .select("location_id", "type_id", F.col("stock_remaining").cast("long"), "min_price",
                     F.col("first_row.expires").alias("expires"),
                     F.col("order_count").cast("long").alias("order_count"), "earliest_expiry"))

@@ -39,8 +39,11 @@ DIMENSIONS = ("item_catalog", "system_directory", "market_history")
 
 
 def write_history(store: VersionedTable, rows: DataFrame) -> str:
-    """Write rows as the store's next version, clustered and partitioned by date."""
-    ordered = (rows.repartition("date").sortWithinPartitions("region_id", "type_id")
+    """Write rows as the store's next version, partitioned by date and sorted within.
+
+    A day goes to as many tasks and files as its size asks for.
+    """
+    ordered = (rows.hint("rebalance", "date").sortWithinPartitions("date", "region_id", "type_id")
                .select("region_id", "type_id", "average", "volume", "date"))
     return store.write(ordered, ["date"])
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.plans.common import AS_OF, as_of_and_today, store_folder, tables
-from tradelens.sources.store import VersionedTable
 from tradelens.streaming import jobs
 
 
@@ -37,12 +36,11 @@ def stream_order_snapshots(spark: SparkSession, root: str, store_root: str | Non
     return jobs.read_snapshot_store(spark, f"{base}/store")
 
 
-def stream_hourly_kills(spark: SparkSession, root: str, lateness: str = "2 hours",
-                        store_root: str | None = None) -> DataFrame:
+def stream_hourly_kills(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """One-hour kill counts per system from the stream of detail records."""
     base = store_folder(spark, store_root, "stream_hourly_kills")
-    jobs.stream_hourly_kills(spark, root, tables(spark, root).kill_index, f"{base}/out",
-                             f"{base}/checkpoint", lateness, glob=_glob("kill_details"))
+    jobs.stream_hourly_kills(spark, root, lambda: tables(spark, root).kill_index, f"{base}/out",
+                             f"{base}/checkpoint", glob=_glob("kill_details"))
     return jobs.read_hourly_kills(spark, f"{base}/out")
 
 
@@ -50,9 +48,9 @@ def stream_activity_by_hour(spark: SparkSession, root: str,
                             store_root: str | None = None) -> DataFrame:
     """The running hour-of-day kill histogram per system."""
     base = store_folder(spark, store_root, "stream_activity_by_hour")
-    jobs.stream_activity_by_hour(spark, root, tables(spark, root).kill_index, f"{base}/out",
-                                 f"{base}/checkpoint", glob=_glob("kill_details"))
-    return VersionedTable(spark, f"{base}/out").read()
+    jobs.stream_hourly_kills(spark, root, lambda: tables(spark, root).kill_index, f"{base}/out",
+                             f"{base}/checkpoint", glob=_glob("kill_details"))
+    return jobs.read_activity_by_hour(spark, f"{base}/out")
 
 
 def ingest_wallet_transactions(spark: SparkSession, root: str,

@@ -3,7 +3,7 @@
 There is no table format with transactions here, so a replaced table is
 written as a new version folder next to the old ones; readers take the newest
 version whose write committed (Spark leaves ``_SUCCESS`` after the commit).
-Nothing is ever deleted: a failed or half-written version is never read, and
+No version is ever deleted: a failed or half-written version is never read, and
 the old versions stay for whoever sets a retention policy on the folder.
 
 File-system calls go through Hadoop's FileSystem API, so the same code works
@@ -41,6 +41,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has written itself in this run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 class VersionedTable:
     """A table replaced as a whole by writing a new version, then switching to it."""
 

@@ -8,14 +8,13 @@ left off.
 Where a batch must replace earlier output (a day of history, a market's
 snapshot), the state lives in the written table: ``foreachBatch`` overwrites
 exactly the partitions the batch touches, so replaying a batch after a crash
-rewrites the same partitions instead of adding rows. Counting streams use
-Spark's state store with event-time watermarks.
+rewrites the same partitions instead of adding rows. Kill counts are taken
+from a stored event table in the same way, so no state grows in memory.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,16 +23,16 @@ from pyspark.sql import types as T
 from tradelens.functions import utc_day, utc_hour
 from tradelens.operators import books
 from tradelens.operators import history as hist
-from tradelens.operators.activity import index_first_rows, match_details
+from tradelens.operators.activity import hourly_counts, index_first_rows, match_details
 from tradelens.sources.store import (
-    VersionedTable, list_dirs, overwrite_partitions, path_exists, read_partitioned,
+    VersionedTable, list_dirs, overwrite_partitions, path_exists, read_partitioned, remove_written,
 )
 from tradelens.sources.tables import KILL_DETAILS, MARKET_HISTORY, MARKET_ORDERS, WALLET_TRANSACTIONS
 
 STORE_HISTORY = T.StructType([
     T.StructField("region_id", T.LongType()), T.StructField("type_id", T.LongType()),
     T.StructField("average", T.DoubleType()), T.StructField("volume", T.LongType()),
-    T.StructField("date", T.DateType()), T.StructField("file_key", T.LongType()),
+    T.StructField("date", T.DateType()),
 ])
 
 SNAPSHOT_STORE = T.StructType([
@@ -82,20 +81,18 @@ def stream_market_history(spark: SparkSession, folder: str, store: str, checkpoi
                           available_now: bool = True):
     """Maintain the history store from daily files arriving in `folder`.
 
-    Each batch keeps its rows dated today-89 .. today-1 and overwrites the
-    store's (date, source file) partitions it carries, so a replayed file
-    replaces its own rows and never doubles a day. After each batch the
-    velocity summary is rebuilt from the store as a new version.
+    Each batch keeps its rows dated today-89 .. today-1 and overwrites the days
+    that it carries, so a day that lands again, in whatever file, replaces the
+    stored one. The rows of a day must land in one batch, as daily files do. After
+    each batch the velocity summary is rebuilt from the store as a new version.
     """
     today = as_of.date()
     lo, hi = today - dt.timedelta(days=hist.RETAIN_DAYS), today - dt.timedelta(days=1)
-    stream = file_stream(spark, folder, MARKET_HISTORY, glob, max_files_per_trigger).select(
-        *hist.HISTORY_COLUMNS, F.xxhash64(F.col("_metadata.file_path")).alias("file_key"))
+    stream = file_stream(spark, folder, MARKET_HISTORY, glob, max_files_per_trigger).select(*hist.HISTORY_COLUMNS)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("date").between(F.lit(lo), F.lit(hi)))
-        overwrite_partitions(rows.select(*[f.name for f in STORE_HISTORY.fields]), store,
-                             ["date", "file_key"])
+        overwrite_partitions(rows.select(*[f.name for f in STORE_HISTORY.fields]), store, ["date"])
         stored = read_history_store(spark, store, today)
         if stored is not None:
             VersionedTable(spark, f"{store}_velocity").write(hist.market_velocity(stored, today))
@@ -110,28 +107,20 @@ def read_snapshot_store(spark: SparkSession, store: str) -> DataFrame | None:
     df = read_partitioned(spark, store, SNAPSHOT_STORE)
     if df is None:
         return None
-    return df.select("location_id", "type_id", "stock_remaining", "min_price", "expires",
-                     "order_count")
+    return df.filter("order_count > 0").select(
+        "location_id", "type_id", "stock_remaining", "min_price", "expires", "order_count")
 
 
 def _bucket(col: str = "location_id"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(SNAPSHOT_BUCKETS)).cast("int")
 
 
-def _latest_generations(spark: SparkSession, merged: str, buckets, before: int) -> dict[int, int]:
-    """Per bucket, the newest merged generation written for a batch before `before`."""
-    out = {}
-    for b in buckets:
-        ids = [int(n.split("=", 1)[1]) for n in list_dirs(spark, f"{merged}/bucket={b}")
-               if n.startswith("upto=")]
-        ids = [i for i in ids if i < before]
-        if ids:
-            out[b] = max(ids)
-    return out
-
-
-def _any(conditions):
-    return reduce(lambda a, b: a | b, conditions, F.lit(False))
+def _generation(spark: SparkSession, merged: str, bucket: int, before: int) -> str | None:
+    """The folder of a bucket's newest generation written for a batch before `before`."""
+    ids = [int(name.split("=", 1)[1]) for name in list_dirs(spark, f"{merged}/bucket={bucket}")
+           if name.startswith("upto=")]
+    ids = [i for i in ids if i < before]
+    return f"{merged}/bucket={bucket}/upto={max(ids)}" if ids else None
 
 
 def stream_order_snapshots(spark: SparkSession, folder: str, store: str, checkpoint: str,
@@ -139,133 +128,121 @@ def stream_order_snapshots(spark: SparkSession, folder: str, store: str, checkpo
                            available_now: bool = True):
     """Keep every market's stock snapshot current as order pages arrive.
 
-    A batch is reduced to mergeable per-(location, book, type) partials, kept
-    under ``partials/bucket=<b>/batch=<id>`` (locations hashed into buckets).
-    Every bucket the batch touched is then rebuilt from its latest merged
-    generation plus the partials written since (so pages spread over batches
-    combine), stored as the generation ``merged/bucket=<b>/upto=<id>``, and its
-    snapshot partition is overwritten whole. A batch therefore reads one
-    generation and the new partials per bucket, never raw rows or the whole
-    history of partials. A replayed batch ignores generations at or after its
-    own id and rewrites its own partials, so nothing is counted twice.
+    A batch is reduced to mergeable per-(location, book, type) partials. Locations
+    are hashed into buckets; every bucket the batch touches is merged with its
+    latest generation into a new one, ``merged/bucket=<b>/upto=<id>``, and its
+    snapshot is overwritten whole. Types whose orders are gone from the location's
+    book stay there with no orders, and readers skip them, so an emptied market is
+    overwritten too. A batch reads one generation per bucket, by its path. A
+    replayed batch ignores generations at or after its own id, so nothing counts
+    twice. Generations that no replay can need, those before the last two, are
+    removed if this run wrote them.
     """
-    partials_path, merged_path = f"{store}_partials", f"{store}_merged"
+    merged_path = f"{store}_merged"
     stream = file_stream(spark, folder, MARKET_ORDERS, glob, max_files_per_trigger)
-    base = books.book_partials(spark.createDataFrame([], MARKET_ORDERS)).schema
-    partial_schema = T.StructType([*base.fields, T.StructField("bucket", T.IntegerType()),
-                                   T.StructField("batch", T.LongType())])
-    merged_schema = T.StructType([*base.fields, T.StructField("bucket", T.IntegerType()),
-                                  T.StructField("upto", T.LongType())])
+    written: dict[int, list[str]] = {}
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        part = (books.book_partials(batch).withColumn("bucket", _bucket())
-                .withColumn("batch", F.lit(batch_id).cast("long")))
-        overwrite_partitions(part, partials_path, ["bucket", "batch"])
+        part = books.book_partials(batch).withColumn("bucket", _bucket()).persist()
         buckets = sorted(r["bucket"] for r in part.select("bucket").distinct().collect())
-        if not buckets:
-            return
-        gens = _latest_generations(spark, merged_path, buckets, batch_id)
-        pieces = (spark.read.schema(partial_schema).option("basePath", partials_path)
-                  .parquet(partials_path)
-                  .filter(_any([(F.col("bucket") == b) & (F.col("batch") > gens.get(b, -1))
-                                & (F.col("batch") <= batch_id) for b in buckets]))
-                  .drop("batch"))
-        if gens:
-            earlier = (spark.read.schema(merged_schema).option("basePath", merged_path)
-                       .parquet(merged_path)
-                       .filter(_any([(F.col("bucket") == b) & (F.col("upto") == m)
-                                     for b, m in gens.items()]))
-                       .drop("upto"))
-            pieces = pieces.unionByName(earlier)
-        merged = (books.merge_book_partials(pieces.drop("bucket"))
-                  .withColumn("bucket", _bucket()).withColumn("upto", F.lit(batch_id).cast("long")))
-        overwrite_partitions(merged.select(*[f.name for f in merged_schema.fields]), merged_path,
-                             ["bucket", "upto"])
-        current = (spark.read.schema(merged_schema).option("basePath", merged_path)
-                   .parquet(merged_path)
-                   .filter(F.col("upto") == batch_id).drop("bucket", "upto"))
-        snap = books.choose_book(current)
-        overwrite_partitions(snap.withColumn("bucket", _bucket())
-                             .select(*[f.name for f in SNAPSHOT_STORE.fields]), store, ["bucket"])
+        if buckets:
+            earlier = [g for g in (_generation(spark, merged_path, b, batch_id) for b in buckets) if g]
+            pieces = part.drop("bucket")
+            if earlier:
+                pieces = pieces.unionByName(spark.read.schema(pieces.schema).parquet(*earlier))
+            merged = (books.merge_book_partials(pieces)
+                      .withColumn("bucket", _bucket()).withColumn("upto", F.lit(batch_id).cast("long")))
+            overwrite_partitions(merged, merged_path, ["bucket", "upto"])
+            now = {b: f"{merged_path}/bucket={b}/upto={batch_id}" for b in buckets}
+            snap = books.choose_book(spark.read.schema(pieces.schema).parquet(*now.values()), keep_empty=True)
+            overwrite_partitions(snap.withColumn("bucket", _bucket())
+                                 .select(*[f.name for f in SNAPSHOT_STORE.fields]), store, ["bucket"])
+            for b, path in now.items():
+                mine = written.setdefault(b, [])
+                mine.append(path)
+                while len(mine) > 2:
+                    remove_written(spark, mine.pop(0))
+        part.unpersist()
 
     return _run(stream.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
 
 # ------------------------------------------------------------------ kill counts
 
-def _written_index(spark: SparkSession, kill_index: DataFrame, out: str) -> DataFrame:
-    """The index reduced to one row per (killmail_id, hash), written once per start.
+EVENT_STORE = T.StructType([
+    T.StructField("killmail_id", T.LongType()), T.StructField("system_id", T.LongType()),
+    T.StructField("killmail_time", T.TimestampType()), T.StructField("day", T.DateType()),
+])
 
-    The static side of a stream-static join is re-planned for every
-    micro-batch; reading a written table keeps each batch from re-aggregating
-    the whole index.
-    """
-    table = VersionedTable(spark, f"{out}_index")
-    table.write(index_first_rows(kill_index))
-    return table.read()
+HOURLY_STORE = T.StructType([
+    T.StructField("system_id", T.LongType()), T.StructField("hour_start", T.TimestampType()),
+    T.StructField("event_count", T.LongType()), T.StructField("day", T.DateType()),
+])
 
 
-def stream_hourly_kills(spark: SparkSession, folder: str, kill_index: DataFrame, out: str,
-                        checkpoint: str, lateness: str = "2 hours", glob: str = "*.parquet",
-                        max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Live one-hour kill counts per system, tolerating events up to `lateness` late.
+def _count_kills(spark: SparkSession, batch: DataFrame, kill_index, out: str) -> None:
+    """Add a batch of kill details to the event table and recount the days it touches.
 
-    Details stream in and are matched to the (static) kill index by id and
-    hash. Each kill counts once (de-duplicated within the watermark); windows
-    are one-hour tumbling windows aligned to the UTC hour. Updated counts are
-    written per batch under ``batch=<id>``; :func:`read_hourly_kills` takes
-    each window's latest count.
+    Details are matched to the index as it is now. Those without an index row wait in
+    a table of their own and are tried again with every batch. An event is stored
+    once: its day's stored ids are left out. A replayed batch finds its events stored
+    and recounts the same days.
     """
-    details = file_stream(spark, folder, KILL_DETAILS, glob, max_files_per_trigger)
-    events = match_details(_written_index(spark, kill_index, out), details)
-    counts = (events.withWatermark("killmail_time", lateness)
-              .dropDuplicatesWithinWatermark(["killmail_id"])
-              .groupBy(F.window("killmail_time", "1 hour"), "system_id")
-              .agg(F.count(F.lit(1)).alias("event_count")))
+    waiting, events_path = VersionedTable(spark, f"{out}_waiting"), f"{out}_events"
+    details = batch.select("killmail_id", "hash", "killmail_time")
+    before = waiting.read()
+    if before is not None:
+        details = details.unionByName(before)
+    details = details.dropDuplicates(["killmail_id", "hash"]).persist()
+    index = index_first_rows(kill_index() if callable(kill_index) else kill_index)
+    events = (match_details(index, details).dropDuplicates(["killmail_id"])
+              .select("killmail_id", "system_id", "killmail_time", utc_day("killmail_time").alias("day"))).persist()
+    days = [r["day"] for r in events.select("day").distinct().collect()]
+    if days:
+        new = events
+        if path_exists(spark, events_path):
+            stored = read_partitioned(spark, events_path, EVENT_STORE).filter(F.col("day").isin(days))
+            new = events.join(stored.select("day", "killmail_id"), ["day", "killmail_id"], "left_anti")
+        new.select(*[f.name for f in EVENT_STORE.fields]).write.mode("append").partitionBy("day").parquet(events_path)
+        counts = hourly_counts(read_partitioned(spark, events_path, EVENT_STORE).filter(F.col("day").isin(days)))
+        overwrite_partitions(counts.withColumn("day", utc_day("hour_start"))
+                             .select(*[f.name for f in HOURLY_STORE.fields]), out, ["day"])
+    waiting.write(details.join(index.select("killmail_id", "hash"), ["killmail_id", "hash"], "left_anti"))
+    details.unpersist()
+    events.unpersist()
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("system_id", F.col("window.start").alias("hour_start"), "event_count",
-                            F.lit(batch_id).cast("long").alias("batch"))
-        overwrite_partitions(rows, out, ["batch"])
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint,
-                available_now)
+def read_hourly_kills(spark: SparkSession, out: str) -> DataFrame:
+    """The count of every (system, hour) with events that a kill stream has stored."""
+    counts = read_partitioned(spark, out, HOURLY_STORE)
+    if counts is None:
+        counts = spark.createDataFrame([], HOURLY_STORE)
+    return counts.select("system_id", "hour_start", "event_count")
 
 
-def read_hourly_kills(spark: SparkSession, out: str) -> DataFrame:
-    """The latest count of every (system, hour) written by :func:`stream_hourly_kills`."""
-    schema = T.StructType([T.StructField("system_id", T.LongType()),
-                           T.StructField("hour_start", T.TimestampType()),
-                           T.StructField("event_count", T.LongType()),
-                           T.StructField("batch", T.LongType())])
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], "system_id long, hour_start timestamp, event_count long")
-    rows = spark.read.schema(schema).option("basePath", out).parquet(out)
-    return (rows.groupBy("system_id", "hour_start")
-            .agg(F.max_by("event_count", "batch").alias("event_count")))
-
-
-def stream_activity_by_hour(spark: SparkSession, folder: str, kill_index: DataFrame, out: str,
-                            checkpoint: str, glob: str = "*.parquet",
-                            max_files_per_trigger: int | None = None, available_now: bool = True):
-    """A running hour-of-day kill histogram per system, every kill counted once.
-
-    No watermark: a kill counts however late it arrives, so the
-    de-duplication state keeps every id (sharded by key across the state
-    store). The histogram is small (systems x 24), so each batch writes it
-    whole as a new version.
+def read_activity_by_hour(spark: SparkSession, out: str) -> DataFrame:
+    """Events by system and UTC hour of day, from the stored hourly counts."""
+    return (read_hourly_kills(spark, out).groupBy("system_id", utc_hour("hour_start").alias("hour"))
+            .agg(F.sum("event_count").alias("event_count")))
+
+
+def stream_hourly_kills(spark: SparkSession, folder: str, kill_index, out: str, checkpoint: str,
+                        glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+                        available_now: bool = True):
+    """Live one-hour kill counts per system, kept current as detail records arrive.
+
+    `kill_index` is a DataFrame, or a function that returns one, called for every
+    batch, where the index grows too. Each kill counts once, however late its detail
+    or its index row arrives. Counts are stored by UTC day, and a batch
+    rewrites only the days it touches. :func:`read_hourly_kills` and
+    :func:`read_activity_by_hour` read them.
     """
     details = file_stream(spark, folder, KILL_DETAILS, glob, max_files_per_trigger)
-    events = match_details(_written_index(spark, kill_index, out), details).dropDuplicates(["killmail_id"])
-    counts = (events.groupBy("system_id", utc_hour("killmail_time").alias("hour"))
-              .agg(F.count(F.lit(1)).alias("event_count")))
-    table = VersionedTable(spark, out)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch.select("system_id", "hour", "event_count"))
+        _count_kills(spark, batch, kill_index, out)
 
-    return _run(counts.writeStream.outputMode("complete").foreachBatch(each_batch), checkpoint,
-                available_now)
+    return _run(details.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
 
 # ------------------------------------------------------------------ trades
