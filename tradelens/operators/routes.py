@@ -46,7 +46,8 @@ def hub_prices(orders: DataFrame, key: str = "region_id") -> DataFrame:
 
 def import_opportunities(routes: DataFrame, velocity: DataFrame, prices: DataFrame,
                          stock: DataFrame, catalog: DataFrame, max_dso: float = 30,
-                         min_chance: float = 0.03, min_records: int = 3) -> DataFrame:
+                         min_chance: float = 0.03, min_records: int = 3,
+                         keep: tuple[str, ...] = ()) -> DataFrame:
     """Per (route, catalog type) that passes the screen: prices, sales, stock and margins.
 
     * ``velocity``: region_id, type_id, records, last_price_avg, velocity, sale_chance
@@ -65,6 +66,9 @@ def import_opportunities(routes: DataFrame, velocity: DataFrame, prices: DataFra
     the candidates are driven from the destination region's history (the
     screen pushed below the outer join). With both thresholds at 0, types with
     no history can pass, and the candidates are the hub's priced types.
+
+    `keep` names route columns to return after location_id, where one destination
+    has several hubs.
     """
     r = F.broadcast(routes.select("location_id", "dest_region_id", "hub_key"))
     v = velocity.select(F.col("region_id").alias("dest_region_id"), "type_id", "records",
@@ -90,7 +94,7 @@ def import_opportunities(routes: DataFrame, velocity: DataFrame, prices: DataFra
            .otherwise(round2(stock_n / vel)))
     ppi = F.when(lpa.isNull() | hub.isNull(), F.lit(0.0)).otherwise(round2(lpa - hub))
     metrics = base.select(
-        "location_id", "type_id", "type_name", "hub_min_price",
+        "location_id", *keep, "type_id", "type_name", "hub_min_price",
         F.coalesce(lpa, F.lit(0.0)).alias("last_price_avg"),
         F.coalesce(vel, F.lit(0.0)).alias("velocity"),
         F.coalesce("sale_chance", F.lit(0.0)).alias("sale_chance"),
@@ -108,7 +112,7 @@ def import_opportunities(routes: DataFrame, velocity: DataFrame, prices: DataFra
         (F.col("hub_min_price") > 0) & (F.col("dso") <= float(max_dso))
         & (F.col("sale_chance") >= float(min_chance)) & (F.col("records") >= int(min_records))
         & (F.col("ppd") >= 0))
-    return screened.select("location_id", *OPPORTUNITY_COLUMNS)
+    return screened.select("location_id", *keep, *OPPORTUNITY_COLUMNS)
 
 
 def shopping_list(opportunities: DataFrame) -> DataFrame:

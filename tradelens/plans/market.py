@@ -324,15 +324,13 @@ def _basket_rows(spark: SparkSession, root: str, **kwargs) -> DataFrame:
     return opp.join(catalog(t).select("type_id", "volume"), "type_id", "left")
 
 
-def basket_appraisal(spark: SparkSession, root: str, quotes_path: str | None = None,
+def basket_appraisal(spark: SparkSession, root: str, quotes: DataFrame | None = None,
                      **kwargs) -> DataFrame:
     """Cost, revenue, profit, return and freight of each destination's full basket.
 
-    `quotes_path` names a Parquet table of courier quotes (location_id,
-    rush_price); without one every rush_quote is null.
+    `quotes` holds courier quotes (location_id, rush_price); without them every
+    rush_quote is null.
     """
-    quotes = (spark.read.schema("location_id long, rush_price double").parquet(quotes_path)
-              if quotes_path else None)
     return routes.basket_appraisal(_basket_rows(spark, root, **kwargs), quotes=quotes)
 
 

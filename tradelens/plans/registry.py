@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.plans import activity, catalog, history, hubs, market, portfolio, reports, streams
+from tradelens.plans import activity, catalog, history, hubs, market, portfolio, reports, streams, trading
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "import_opportunities": market.import_opportunities,
@@ -33,7 +33,6 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "region_velocity_leaders": history.region_velocity_leaders,
         "history_file_audit": history.history_file_audit,
         "history_missing_days": history.history_missing_days,
-        "refresh_due_datasets": history.refresh_due_datasets,
         "startup_refresh": history.startup_refresh,
         "regional_hubs": hubs.regional_hubs,
         "top_locations": hubs.top_locations,
@@ -79,4 +78,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "stream_hourly_kills": streams.stream_hourly_kills,
         "stream_activity_by_hour": streams.stream_activity_by_hour,
         "ingest_wallet_transactions": streams.ingest_wallet_transactions,
+        "trade_lots": trading.trade_lots,
+        "haul_profits": trading.haul_profits,
+        "hub_arbitrage": trading.hub_arbitrage,
+        "undercut_orders": trading.undercut_orders,
+        "import_best_hub": trading.import_best_hub,
+        "import_opportunities_many_routes": trading.import_opportunities_many_routes,
+        "basket_appraisal_with_quotes": trading.basket_appraisal_with_quotes,
+        "price_forecast": trading.price_forecast,
 }
