@@ -10,6 +10,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from tradelens.operators.activity import enriched_kills
 from tradelens.sources import landed
 
@@ -128,3 +130,53 @@ def test_landing_becomes_tables_the_jobs_read(spark, scratch):
              for r in market.order_book_audit(spark, f"{scratch}/tables").collect()}
     assert audit == {("region", 1, 1): 2, ("region", 2, 1): 1, ("own", 1030000000001, 1): 1}
     assert activity.enriched_kills(spark, f"{scratch}/tables").count() == 1
+
+
+def test_failed_responses_give_no_rows(spark, scratch):
+    good = {"wallet": "5.5", "orders": '[{"order_id": 1}]', "wallet_transactions": '[{"transaction_id": 1}]'}
+    error = json.dumps({"error": "made-up failure"})
+    manifest = []
+    for resource, body in good.items():
+        for character, text, status in ((7, body, 200), (8, error, 502), (9, body, 502), (10, error, None)):
+            path = f"accounts/{resource}/character_id={character}/body.json"
+            write(f"{scratch}/{path}", text)
+            manifest += [{"path": path, "status": status}] if status else []
+    for path, text in (("locations/kind=station/location_id=1/body.json", error), ("kill_index/system_id=5/page=1/body.json", error),
+                       ("kill_details/hash=ab/body.json", error)):
+        write(f"{scratch}/{path}", text)
+    write(f"{scratch}/manifest/part-0.json", "\n".join(map(json.dumps, manifest)))
+    for feed in landed.read_account_feeds(spark, scratch).values():
+        assert [r["character_id"] for r in feed.collect()] == [7]
+    for read in (landed.read_locations, landed.read_kill_index, landed.read_kill_details):
+        assert read(spark, scratch).count() == 0
+
+
+def test_history_file_with_columns_in_another_order_fails(spark, scratch):
+    names = ["date", "region_id", "type_id", "average", "highest", "lowest", "order_count", "volume", "http_last_modified"]
+    for day, order in (("2026-10-01", names), ("2026-10-02", [names[0], names[2], names[1], *names[3:]])):
+        write(landed.history_file(scratch, dt.date.fromisoformat(day)), f"{','.join(order)}\n{day},10,34,5.5,6.0,5.0,3,100,x\n", compress=True)
+    with pytest.raises(Exception, match="header"):
+        landed.read_all_history_files(spark, scratch).collect()
+
+
+def test_public_field_names(spark, scratch):
+    write(f"{scratch}/locations/kind=structure/location_id=2/body.json", json.dumps({"name": "A", "type_id": 3, "solar_system_id": 4}))
+    write(f"{scratch}/kill_index/system_id=5/page=1/body.json", json.dumps([{"killmail_id": 1, "zkb": {"hash": "ab", "totalValue": 2.5}}]))
+    write(f"{scratch}/kill_details/hash=ab/body.json", json.dumps(
+        {"killmail_id": 1, "killmail_time": "2026-10-05T20:15:00Z", "victim": {"ship_type_id": 6}, "attackers": [{}, {}]}))
+    assert landed.read_locations(spark, scratch).first()["system_id"] == 4
+    assert landed.read_kill_index(spark, scratch).first()["zkb"]["total_value"] == 2.5
+    detail = landed.read_kill_details(spark, scratch).first()
+    assert (detail["victim_ship_type_id"], detail["victim_character_id"], detail["attacker_count"]) == (6, None, 2)
+
+
+def test_logins_become_accounts_in_any_order(spark, scratch):
+    from tradelens.plans.accounts import register_characters
+    day = "2026-10-0{}T10:00:00Z".format
+    waves = [[{"status": 200, "subject": "A:B:7", "name": "New name ", "logged_in_at": day(3)}, {"status": 502, "error": "made up"}],
+             [{"status": 200, "subject": "A:B:7", "name": "Old", "link_token": "t", "logged_in_at": day(1)},
+              {"status": 200, "subject": "nobody", "name": "?", "logged_in_at": day(1)}]]
+    for i in (0, 1, 0):
+        write(f"{scratch}/{i}/logins/a.json", "\n".join(map(json.dumps, waves[i])))
+        accounts = register_characters(spark, f"{scratch}/{i}", f"{scratch}/store").collect()
+    assert [tuple(r) for r in accounts] == [(7, "New name ", "t", dt.datetime(2026, 10, 1, 10))]

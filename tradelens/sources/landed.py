@@ -13,6 +13,7 @@ schema. Layout under a landing root:
 * ``locations/kind=<station|structure>/location_id=<l>/body.json``  one object
 * ``kill_index/system_id=<s>/page=<p>/body.json``           array of index records
 * ``kill_details/hash=<h>/body.json``                       one object
+* ``logins/*.json``  JSON lines: status, subject, name, link_token, logged_in_at
 * ``manifest/``   JSON lines: path (relative to the root), status, pages, expires, fetched_at
 """
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.functions import parse_http_date
+from tradelens.operators.accounts import accounts_after
 from tradelens.sources.store import path_exists
 from tradelens.sources.tables import (
     CHARACTER_ORDERS, ITEM_TYPES, KILL_DETAILS, MARKET_HISTORY, MARKET_ORDERS, SOLAR_SYSTEMS,
@@ -111,13 +113,20 @@ def history_file(root: str, day: dt.date) -> str:
 def read_history_files(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> DataFrame:
     """The daily history files of days start..end-1 that exist, as one read.
 
-    Days without a file are skipped. Columns are selected by header name.
+    Days without a file are skipped. A file whose columns come in another order than
+    the first one's fails the read.
     """
     days = [start + dt.timedelta(days=i) for i in range((end - start).days)]
     paths = [p for p in (history_file(root, d) for d in days) if path_exists(spark, p)]
     if not paths:
         return spark.createDataFrame([], MARKET_HISTORY)
-    raw = spark.read.option("header", True).option("mode", "FAILFAST").csv(paths)
+    return _history_csv(spark, paths)
+
+
+def _history_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """History files with one header; each file's own is compared with it."""
+    reader = spark.read.option("header", True).option("mode", "FAILFAST")
+    raw = reader.option("enforceSchema", False).schema(reader.csv(paths).schema).csv(paths)
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MARKET_HISTORY.fields])
 
 
@@ -142,6 +151,19 @@ def _with_manifest(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
             .drop("status"))
 
 
+def _fetched(spark: SparkSession, rows: DataFrame, root: str, key: str) -> DataFrame:
+    """Rows of responses that did not fail: listed as fetched, where there is a manifest, and with a `key`.
+
+    An error's body is an object without the key, so it is skipped without a manifest too.
+    """
+    rows = rows.filter(F.col(key).isNotNull())
+    if not path_exists(spark, f"{root.rstrip('/')}/manifest"):
+        return rows
+    failed = read_manifest(spark, root).filter("status <> 200").select("path")
+    columns = rows.columns
+    return rows.withColumn("path", _relative_path(root)).join(failed, "path", "left_anti").select(*columns)
+
+
 def failed_pages(spark: SparkSession, root: str) -> DataFrame:
     """Pages the manifest lists with a failed status, counted per landing folder."""
     m = read_manifest(spark, root)
@@ -203,8 +225,9 @@ def read_order_pages(spark: SparkSession, root: str, book: str = "region",
 def read_account_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Each character's wallet, open orders and trades, with character_id from the path.
 
-    A resource whose folder is missing gives an empty table instead of failing;
-    the wallet body is a bare number and is read as text.
+    A resource whose folder is missing gives an empty table instead of failing, and
+    a feed whose request failed is skipped; the wallet body is a bare number and is
+    read as text.
     """
     base = f"{root.rstrip('/')}/accounts"
     out = {}
@@ -215,59 +238,88 @@ def read_account_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     for resource, schema in specs.items():
         folder = f"{base}/{resource}"
         if path_exists(spark, folder):
-            out[resource] = (spark.read.schema(schema).option("multiLine", True)
-                             .option("basePath", folder).json(folder))
+            rows = spark.read.schema(schema).option("multiLine", True).option("basePath", folder).json(folder)
+            out[resource] = _fetched(spark, rows, root, schema.fieldNames()[0])
         else:
             out[resource] = spark.createDataFrame([], schema)
     folder = f"{base}/wallet"
     wallet_schema = "character_id long, balance double"
     if path_exists(spark, folder):
-        text = spark.read.option("basePath", folder).text(folder)
-        cid = F.regexp_extract(F.col("_metadata.file_path"), r"character_id=(\d+)", 1)
-        out["wallet"] = text.select(cid.cast("long").alias("character_id"),
-                                    F.trim("value").try_cast("double").alias("balance"))
+        text = spark.read.option("basePath", folder).text(folder).select(
+            F.col("character_id").cast("long"), F.trim("value").try_cast("double").alias("balance"), "_metadata")
+        out["wallet"] = _fetched(spark, text, root, "balance").drop("_metadata")
     else:
         out["wallet"] = spark.createDataFrame([], wallet_schema)
     return out
 
 
 def read_locations(spark: SparkSession, root: str) -> DataFrame:
-    """Station and structure details as a locations table (kind from the path)."""
+    """Station and structure details as a locations table (kind from the path).
+
+    Structures name their system ``solar_system_id``. Failed lookups are skipped.
+    """
     folder = f"{root.rstrip('/')}/locations"
     schema = T.StructType([T.StructField("name", T.StringType()),
                            T.StructField("type_id", T.LongType()),
                            T.StructField("system_id", T.LongType()),
+                           T.StructField("solar_system_id", T.LongType()),
                            T.StructField("kind", T.StringType()),
                            T.StructField("location_id", T.LongType())])
-    rows = spark.read.schema(schema).option("basePath", folder).json(folder)
+    rows = spark.read.schema(schema).option("multiLine", True).option("basePath", folder).json(folder)
+    rows = _fetched(spark, rows, root, "type_id").withColumn("system_id", F.coalesce("system_id", "solar_system_id"))
     return rows.select("location_id", "name", "type_id", "system_id",
                        (F.col("kind") == "station").alias("is_station"))
 
 
 def read_kill_index(spark: SparkSession, root: str) -> DataFrame:
-    """Kill index pages as (killmail_id, system_id, page, zkb)."""
+    """Kill index pages as (killmail_id, system_id, page, zkb).
+
+    The value and the location may come as ``totalValue`` and ``locationID``. Failed pages are skipped.
+    """
     folder = f"{root.rstrip('/')}/kill_index"
-    schema = T.StructType([T.StructField("killmail_id", T.LongType()), T.StructField("zkb", ZKB),
+    zkb = T.StructType([*ZKB.fields, T.StructField("totalValue", T.DoubleType()), T.StructField("locationID", T.LongType())])
+    schema = T.StructType([T.StructField("killmail_id", T.LongType()), T.StructField("zkb", zkb),
                            T.StructField("system_id", T.LongType()),
                            T.StructField("page", T.IntegerType())])
     rows = spark.read.schema(schema).option("multiLine", True).option("basePath", folder).json(folder)
-    return rows.select("killmail_id", "system_id", "page", "zkb")
+    other = {"total_value": "totalValue", "location_id": "locationID"}
+    fields = [F.coalesce(f"zkb.{f.name}", f"zkb.{other.get(f.name, f.name)}").alias(f.name) for f in ZKB.fields]
+    return _fetched(spark, rows, root, "killmail_id").select("killmail_id", "system_id", "page", F.struct(*fields).alias("zkb"))
 
 
 def read_kill_details(spark: SparkSession, root: str) -> DataFrame:
-    """Kill detail records that arrived (one object per file)."""
+    """Kill detail records that arrived (one object per file); failed ones are skipped.
+
+    Victim and attackers may come as objects of their own, as the public interface gives them.
+    """
     folder = f"{root.rstrip('/')}/kill_details"
     body = T.StructType([f for f in KILL_DETAILS.fields if f.name != "hash"]
-                        + [T.StructField("hash", T.StringType())])
+                        + [T.StructField("victim", T.StructType([T.StructField("ship_type_id", T.LongType()),
+                                                                 T.StructField("character_id", T.LongType())])),
+                           T.StructField("attackers", T.ArrayType(T.StructType([T.StructField("final_blow", T.BooleanType())]))),
+                           T.StructField("hash", T.StringType())])
     rows = spark.read.schema(body).option("multiLine", True).option("basePath", folder).json(folder)
-    return rows.select(*[f.name for f in KILL_DETAILS.fields])
+    rows = _fetched(spark, rows, root, "killmail_id")
+    nested = {"victim_ship_type_id": F.col("victim.ship_type_id"), "victim_character_id": F.col("victim.character_id"),
+              "attacker_count": F.size("attackers")}
+    return rows.select(*[F.coalesce(f.name, nested.get(f.name, F.col(f.name))).alias(f.name) for f in KILL_DETAILS.fields])
+
+
+def read_logins(spark: SparkSession, root: str) -> DataFrame:
+    """Logins (character_id, character_name, link_token, logged_in_at); failed responses are skipped.
+
+    A login's subject ends in the character's id, after a colon.
+    """
+    rows = spark.read.schema("status int, subject string, name string, link_token string, logged_in_at timestamp").json(f"{root.rstrip('/')}/logins")
+    character = F.regexp_extract("subject", r"^[^:]*:[^:]*:(\d+)$", 1).try_cast("long")
+    return rows.filter(F.coalesce("status", F.lit(200)) == 200).select(
+        character.alias("character_id"), F.col("name").alias("character_name"), "link_token", "logged_in_at").filter("character_id is not null")
 
 
 def read_all_history_files(spark: SparkSession, root: str) -> DataFrame:
     """Every landed daily history file, as one read."""
     pattern = f"{root.rstrip('/')}/history/*/market-history-*.csv.bz2"
-    raw = spark.read.option("header", True).option("mode", "FAILFAST").csv(pattern)
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MARKET_HISTORY.fields])
+    return _history_csv(spark, pattern)
 
 
 def land_tables(spark: SparkSession, landing: str, tables_root: str) -> dict[str, str]:
@@ -308,6 +360,8 @@ def land_tables(spark: SparkSession, landing: str, tables_root: str) -> dict[str
         sources["wallets"] = lambda: feeds["wallet"]
         sources["wallet_transactions"] = lambda: feeds["wallet_transactions"]
         sources["character_orders"] = lambda: feeds["orders"]
+    if path_exists(spark, f"{base}/logins"):
+        sources["characters"] = lambda: accounts_after(read_logins(spark, base))
     if path_exists(spark, f"{base}/kill_index"):
         sources["kill_index"] = lambda: read_kill_index(spark, base)
     if path_exists(spark, f"{base}/kill_details"):
