@@ -78,14 +78,18 @@ def haul_profits(lots: DataFrame, markets: DataFrame) -> DataFrame:
                         "revenue", profit.alias("profit"), ratio(profit, "cost").alias("roi"), "days_held")
 
 
-def hub_arbitrage(orders: DataFrame, hubs: DataFrame) -> DataFrame:
+def _each(ids: Sequence[int], name: str) -> Column:
+    """A row for each id of a short list."""
+    return F.explode(F.array(*[F.lit(i) for i in ids]).cast("array<bigint>")).alias(name)
+
+
+def hub_arbitrage(orders: DataFrame, hubs: Sequence[int]) -> DataFrame:
     """What buyers at one hub pay above what sellers at another ask, unit by unit.
 
-    `hubs` (location_id) is the short list of regional hubs. Orders are added up by price before each
+    `hubs` is the short list of the regional hubs' location ids. Orders are added up by price before each
     hub's book is laid beside every other hub's.
     """
-    hubs = hubs.select("location_id").distinct()
-    levels = (orders.filter("region_id is not null").join(F.broadcast(hubs), "location_id")
+    levels = (orders.filter(F.col("region_id").isNotNull() & F.col("location_id").isin(list(hubs)))
               .groupBy("location_id", "type_id", "is_buy_order", "order_id")
               .agg(F.min("price").alias("price"), F.min("volume_remain").alias("units")).filter("units >= 1")
               .groupBy("location_id", "type_id", "is_buy_order", "price").agg(F.sum("units").alias("units")))
@@ -95,8 +99,7 @@ def hub_arbitrage(orders: DataFrame, hubs: DataFrame) -> DataFrame:
     sellers, buyers = levels.filter("not is_buy_order"), levels.filter("is_buy_order")
 
     def beside(side: DataFrame, own: str, other: str) -> DataFrame:
-        others = F.broadcast(hubs.select(F.col("location_id").alias(other)))
-        return (side.withColumnRenamed("location_id", own).join(others, F.col(own) != F.col(other))
+        return (side.select("*", _each(hubs, other)).withColumnRenamed("location_id", own).filter(F.col(own) != F.col(other))
                 .select("type_id", "from_location_id", "to_location_id", "price", "lo", "hi"))
 
     keys = ["type_id", "from_location_id", "to_location_id"]
@@ -145,7 +148,7 @@ def undercut_orders(own_orders: DataFrame, portfolios: DataFrame, orders: DataFr
                       F.col("ahead").alias("units_ahead"), days.alias("days_to_sell"))
 
 
-def cheapest_outside(orders: DataFrame, hubs: DataFrame, regions: DataFrame) -> DataFrame:
+def cheapest_outside(orders: DataFrame, hubs: DataFrame, regions: Sequence[int]) -> DataFrame:
     """For each region and type the cheapest hub outside that region: hub_key (the region), type_id, hub_location_id, hub_min_price.
 
     Of a type's hubs, the two cheapest of different regions settle it for every region.
@@ -156,7 +159,7 @@ def cheapest_outside(orders: DataFrame, hubs: DataFrame, regions: DataFrame) ->
     offers = (by_hub.groupBy("type_id", "hub_region_id").agg(F.min(F.struct("price", "location_id")).alias("offer"))
               .groupBy("type_id").agg(F.slice(F.array_sort(F.collect_list(F.struct("offer", "hub_region_id"))), 1, 2).alias("offers")))
     outside = F.get(F.filter("offers", lambda o: o.hub_region_id != F.col("hub_key")), F.lit(0)).offer
-    return (offers.join(F.broadcast(regions.select(F.col("region_id").alias("hub_key")).distinct()))
+    return (offers.select("*", _each(regions, "hub_key"))
             .select("hub_key", "type_id", outside.alias("offer")).filter("offer is not null")
             .select("hub_key", "type_id", F.col("offer.location_id").alias("hub_location_id"), F.col("offer.price").alias("hub_min_price")))
 

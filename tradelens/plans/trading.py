@@ -21,6 +21,11 @@ def _hubs(t: Tables) -> DataFrame:
     return hubs.regional_hubs(t.market_orders, t.locations, t.solar_systems)
 
 
+def _ids(rows: DataFrame, column: str) -> list[int]:
+    """The distinct ids of a map table or hub list: a bounded parameter of the main plan."""
+    return sorted(r[0] for r in rows.select(column).distinct().collect())
+
+
 def _lots(t: Tables) -> DataFrame:
     return trading.trade_lots(t.wallet_transactions, portfolio_of(t.characters))
 
@@ -39,7 +44,7 @@ def haul_profits(spark: SparkSession, root: str) -> DataFrame:
 def hub_arbitrage(spark: SparkSession, root: str) -> DataFrame:
     """Goods that sell at once at another trade hub for more than they cost at this one."""
     t = tables(spark, root)
-    return trading.hub_arbitrage(t.market_orders, _hubs(t))
+    return trading.hub_arbitrage(t.market_orders, _ids(_hubs(t), "location_id"))
 
 
 def undercut_orders(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -57,7 +62,7 @@ def import_best_hub(spark: SparkSession, root: str, as_of=AS_OF, max_dso: float
     _, today = as_of_and_today(as_of)
     destinations = markets(t).filter("region_id is not null").select(
         "location_id", F.col("region_id").alias("dest_region_id"), F.col("region_id").alias("hub_key"))
-    prices = trading.cheapest_outside(t.market_orders, _hubs(t), markets(t).filter("region_id is not null"))
+    prices = trading.cheapest_outside(t.market_orders, _hubs(t), _ids(destinations, "dest_region_id"))
     found = routes.import_opportunities(
         destinations, market_velocity(rebase_window(t.market_history, today), today), prices.drop("hub_location_id"),
         books.book_sell_summary(t.market_orders), catalog(t), max_dso, min_chance, min_records, keep=("hub_key",))
