@@ -69,3 +69,16 @@ def test_book_choice_never_shuffles_partials_by_location_alone(spark, root):
     with_types = [k for k in shuffles if "type_id" in k]
     # the (location, book, type) partials cross one exchange: their own aggregation
     assert len(with_types) == 1 and "location_id" in with_types[0]
+
+
+def test_one_portfolio_or_system_equals_the_full_report_filtered(spark, root):
+    from tradelens.plans import activity, portfolio
+    for job, column in ((portfolio.realized_pnl, "portfolio_id"), (portfolio.open_positions, "portfolio_id"),
+                        (activity.activity_by_hour, "system_id")):
+        full = job(spark, root)
+        one = full.groupBy(column).count().orderBy("count", ascending=False).first()[column]
+        part = job(spark, root, **{column: one})
+        want = full.filter(full[column] == one)
+        assert part.count() == want.count() > 0
+        assert part.exceptAll(want).count() == 0
+        assert "In(" in plan_of(part) or "EqualTo(" in plan_of(part)

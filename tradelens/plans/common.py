@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelens.functions import utc_instant
 from tradelens.operators.catalog import item_catalog, market_directory
+from tradelens.operators.portfolio import portfolio_of
 from tradelens.session import scratch_path
 from tradelens.sources.tables import Tables
 
@@ -23,9 +25,22 @@ def as_of_and_today(as_of) -> tuple[dt.datetime, dt.date]:
     return instant, instant.date()
 
 
-def tables(spark: SparkSession, root: str) -> Tables:
-    """The raw tables under `root`."""
-    return Tables(spark, root)
+def tables(spark: SparkSession, root: str, portfolio_id: str | None = None,
+           system_id: int | None = None) -> Tables:
+    """The raw tables under `root`, of one portfolio or one system's kills alone if given.
+
+    A portfolio's characters are few; they are looked up first, so that the scans of trades and
+    orders read only theirs.
+    """
+    only = {}
+    if portfolio_id is not None:
+        members = portfolio_of(Tables(spark, root).characters).filter(F.col("portfolio_id") == portfolio_id)
+        ids = [r["character_id"] for r in members.collect()]
+        only = {name: ("character_id", ids)
+                for name in ("characters", "wallets", "wallet_transactions", "character_orders")}
+    if system_id is not None:
+        only["kill_index"] = ("system_id", [system_id])
+    return Tables(spark, root, only)
 
 
 def catalog(t: Tables) -> DataFrame:

@@ -92,13 +92,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the raw tables under one root folder: ``Tables(spark, root).market_orders``."""
+    """Lazy access to the raw tables under one root folder: ``Tables(spark, root).market_orders``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `only` maps a table to a column and the ids to keep of it, a short list that
+    reaches the scan.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, only: dict[str, tuple[str, list]] | None = None):
         self.spark = spark
         self.root = root
+        self.only = only or {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        table = read_table(self.spark, self.root, name)
+        if name in self.only:
+            column, ids = self.only[name]
+            table = table.filter(table[column].isin(ids))
+        return table
