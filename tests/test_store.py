@@ -108,3 +108,17 @@ def test_startup_refresh_loads_only_what_is_due(spark, root, scratch):
     forced = history.refresh_due_datasets(spark, root, force=True, store_root=scratch)
     assert all(r["due"] for r in forced.collect())
     assert VersionedTable(spark, f"{scratch}/velocity").read().count() > 0
+
+
+def test_import_analysis_reuses_a_fresh_history_summary(spark, root, scratch):
+    for as_of, versions in (("2026-11-02 12:00:00+00:00", 1), ("2026-11-02 15:00:00+00:00", 1), ("2026-11-03 13:00:00+00:00", 2)):
+        market.import_analysis(spark, root, as_of=as_of, store_root=scratch)
+        assert len(VersionedTable(spark, f"{scratch}/velocity").committed_versions()) == versions
+
+
+def test_chosen_items_alone_are_listed_and_appraised(spark, root):
+    chosen = [r["type_id"] for r in market.import_opportunities(spark, root).limit(2).collect()]
+    assert sorted(r["type_id"] for r in market.shopping_list(spark, root, type_ids=chosen).collect()) == sorted(chosen)
+    full = market.opportunities_all_markets(spark, root).filter(F.col("type_id").isin(chosen)).groupBy("location_id").count()
+    baskets = market.basket_appraisal(spark, root, type_ids=chosen).select("location_id", "items")
+    assert baskets.exceptAll(full).count() == full.exceptAll(baskets).count() == 0

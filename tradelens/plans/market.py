@@ -22,8 +22,9 @@ from tradelens.operators.history import market_velocity, rebase_window
 from tradelens.plans.common import (
     AS_OF, as_of_and_today, catalog, first_row, markets, store_folder, tables,
 )
+from tradelens.plans.history import VELOCITY_SCHEMA, store_velocity
 from tradelens.session import checkpoint_root
-from tradelens.sources.store import VersionedTable, overwrite_partitions, read_partitioned, upsert
+from tradelens.sources.store import VersionedTable, free_path, overwrite_partitions, read_partitioned, upsert
 from tradelens.sources.tables import Tables
 
 HISTORY_REFRESHED_AT = "2026-11-01 12:00:00+00:00"  # when the history summary was last rebuilt
@@ -235,10 +236,14 @@ def refresh_route_snapshots(spark: SparkSession, t: Tables, route: Route, instan
 def opportunities_for_route(spark: SparkSession, t: Tables, route: Route, today: dt.date,
                             hub_scope: str = "region", max_dso: float = 30,
                             min_chance: float = 0.03, min_records: int = 3,
-                            stock: DataFrame | None = None) -> DataFrame:
+                            stock: DataFrame | None = None,
+                            velocity: DataFrame | None = None) -> DataFrame:
     """The opportunity rows of one route, with its ids applied as scan filters."""
-    history = t.market_history.filter(F.col("region_id") == F.lit(route.destination_region_id))
-    velocity = market_velocity(rebase_window(history, today), today)
+    in_region = F.col("region_id") == F.lit(route.destination_region_id)
+    if velocity is None:
+        velocity = market_velocity(rebase_window(t.market_history.filter(in_region), today), today)
+    else:
+        velocity = velocity.filter(in_region)
     orders = t.market_orders
     if hub_scope == "region":
         hub_rows = orders.filter(F.col("region_id") == F.lit(route.hub_region_id))
@@ -258,14 +263,16 @@ def import_opportunities(spark: SparkSession, root: str, as_of=AS_OF,
                          hub_system_id: int | None = None, destination_id: int | None = None,
                          hub_scope: str = "region", max_dso: float = 30,
                          min_chance: float = 0.03, min_records: int = 3,
-                         store_root: str | None = None, force: bool = False) -> DataFrame:
+                         store_root: str | None = None, force: bool = False,
+                         velocity: DataFrame | None = None) -> DataFrame:
     """Which catalog types are worth buying at the hub and hauling to the destination.
 
     Defaults: the hub is the system of the busiest region-book sell location;
     the destination is the market structure outside the hub's region with the
     most own-book sell rows. The destination's and hub's snapshots are
     refreshed when due and stored; the destination's stored snapshot supplies
-    the local stock. Ordered by ppd descending, ties by type_id.
+    the local stock. `velocity` is a stored summary to use in place of the raw
+    history. Ordered by ppd descending, ties by type_id.
     """
     t = tables(spark, root)
     instant, today = as_of_and_today(as_of)
@@ -273,7 +280,7 @@ def import_opportunities(spark: SparkSession, root: str, as_of=AS_OF,
     snap_path = store_folder(spark, store_root, "snapshots")
     stock = refresh_route_snapshots(spark, t, route, instant, snap_path, force)
     out = opportunities_for_route(spark, t, route, today, hub_scope, max_dso,
-                                  min_chance, min_records, stock)
+                                  min_chance, min_records, stock, velocity)
     return out.drop("location_id").orderBy(F.col("ppd").desc(), F.col("type_id").asc())
 
 
@@ -305,22 +312,30 @@ def opportunities_all_markets(spark: SparkSession, root: str, as_of=AS_OF,
                                        max_dso, min_chance, min_records)
 
 
+def _chosen(opportunities: DataFrame, type_ids: Sequence[int] | None) -> DataFrame:
+    """The items that were picked; all of them where none are named."""
+    return opportunities if type_ids is None else opportunities.filter(F.col("type_id").isin(list(type_ids)))
+
+
 def shopping_list(spark: SparkSession, root: str, store_root: str | None = None,
-                  **kwargs) -> DataFrame:
+                  type_ids: Sequence[int] | None = None, **kwargs) -> DataFrame:
     """A buy list from the import opportunities: name and a day's sales per item.
 
-    The lines are also written as one CRLF-separated text file.
+    `type_ids` picks the items; the default is every one. The lines are also written
+    as one CRLF-separated text file, next to those of earlier runs.
     """
     from tradelens.sources.sinks import write_lines
-    opp = import_opportunities(spark, root, store_root=store_root, **kwargs)
-    out = routes.shopping_list(opp).select("type_id", "type_name", "quantity", "line")
-    write_lines(out.orderBy("type_id"), "line", store_folder(spark, store_root, "shopping_list"))
+    opp = _chosen(import_opportunities(spark, root, store_root=store_root, **kwargs), type_ids)
+    checkpoint_root(spark)
+    out = routes.shopping_list(opp).select("type_id", "type_name", "quantity", "line").checkpoint()
+    write_lines(out.orderBy("type_id"), "line", free_path(spark, store_folder(spark, store_root, "shopping_list")))
     return out
 
 
-def _basket_rows(spark: SparkSession, root: str, **kwargs) -> DataFrame:
+def _basket_rows(spark: SparkSession, root: str, type_ids: Sequence[int] | None = None,
+                 **kwargs) -> DataFrame:
     t = tables(spark, root)
-    opp = opportunities_all_markets(spark, root, **kwargs)
+    opp = _chosen(opportunities_all_markets(spark, root, **kwargs), type_ids)
     return opp.join(catalog(t).select("type_id", "volume"), "type_id", "left")
 
 
@@ -329,7 +344,7 @@ def basket_appraisal(spark: SparkSession, root: str, quotes: DataFrame | None =
     """Cost, revenue, profit, return and freight of each destination's full basket.
 
     `quotes` holds courier quotes (location_id, rush_price); without them every
-    rush_quote is null.
+    rush_quote is null. `type_ids` picks the items; the default is every one.
     """
     return routes.basket_appraisal(_basket_rows(spark, root, **kwargs), quotes=quotes)
 
@@ -339,12 +354,22 @@ def basket_appraisal_single_quantity(spark: SparkSession, root: str, **kwargs) -
     return routes.basket_appraisal(_basket_rows(spark, root, **kwargs), single_quantity=True)
 
 
+def refresh_velocity(spark: SparkSession, t: Tables, instant: dt.datetime, path: str,
+                     force: bool = False) -> DataFrame:
+    """The stored velocity summary, rebuilt first when there is none or it has expired."""
+    stored = VersionedTable(spark, path).read(VELOCITY_SCHEMA)
+    if stored is not None and not force and first_row(stored.filter(F.col("expires_at") > F.lit(instant))):
+        return stored
+    summary = market_velocity(rebase_window(t.market_history, instant.date()), instant.date())
+    return store_velocity(spark, summary, path, instant + dt.timedelta(days=1))
+
+
 def import_analysis(spark: SparkSession, root: str, as_of=AS_OF, store_root: str | None = None,
                     **kwargs) -> DataFrame:
     """The import entry point for one route.
 
-    Registers the markets, refreshes stale snapshots, computes the
-    opportunities, writes the shopping list and stores the basket appraisal.
+    Registers the markets, refreshes stale snapshots and the stored history summary
+    when it is due, computes the opportunities, writes the shopping list and stores the basket appraisal.
     Returns the opportunities with each item's quantity and list line, ordered
     by ppd descending.
     """
@@ -352,10 +377,12 @@ def import_analysis(spark: SparkSession, root: str, as_of=AS_OF, store_root: str
     store_root = store_root or store_folder(spark, None, "import_analysis")
     checkpoint_root(spark)
     register_markets(spark, root, store_root)
-    opp = import_opportunities(spark, root, as_of=as_of, store_root=store_root, **kwargs).checkpoint()
     t = tables(spark, root)
+    instant, _ = as_of_and_today(as_of)
+    velocity = refresh_velocity(spark, t, instant, f"{store_root}/velocity", kwargs.get("force", False))
+    opp = import_opportunities(spark, root, as_of=as_of, store_root=store_root, velocity=velocity, **kwargs).checkpoint()
     items = routes.shopping_list(opp)
-    write_lines(items.orderBy("type_id"), "line", f"{store_root}/shopping_list")
+    write_lines(items.orderBy("type_id"), "line", free_path(spark, f"{store_root}/shopping_list"))
     basket = (opp.join(catalog(t).select("type_id", "volume"), "type_id", "left")
               .withColumn("basket_id", F.lit(1)))
     VersionedTable(spark, f"{store_root}/basket_appraisal").write(

@@ -33,6 +33,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def free_path(spark: SparkSession, path: str) -> str:
+    """`path`, or with a number after it where earlier runs have written: path-2, path-3..."""
+    n = 1
+    while path_exists(spark, path if n == 1 else f"{path}-{n}"):
+        n += 1
+    return path if n == 1 else f"{path}-{n}"
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of `path` (empty when it does not exist)."""
     fs, jpath = _fs(spark, path)
