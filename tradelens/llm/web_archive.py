@@ -80,8 +80,10 @@ def read_archive(spark: SparkSession, path: str, archive_id: str) -> DataFrame:
     def field(name: str, pattern: str = "[^\r\n]*") -> Column:
         return F.regexp_extract("head", f"(?:^|\n){name}: ({pattern})", 1)
 
-    parts = text.select(head.alias("head"), F.octet_length(F.substring_index(value, END, 2)).alias("body"), value.cast("binary").alias("raw"),
-                        F.regexp_extract(F.substring_index(F.substring_index(value, END, 2), "\r\n", -1), r"(\d+)$", 1).cast("long").alias("payload_bytes"))
+    heads = F.substring_index(value, END, 2)
+    stated_size = F.regexp_extract(F.substring_index(heads, "\r\n", -1), r"(\d+)$", 1).cast("long")
+    parts = text.select(head.alias("head"), F.octet_length(heads).alias("body"), value.cast("binary").alias("raw"),
+                        stated_size.alias("payload_bytes"))
     payload = F.when(field("WARC-Type") == "response", F.substring("raw", F.col("body") + len(END) + 1, F.col("payload_bytes").cast("int")))
     read = parts.select(
         field("WARC-Record-ID", "<[^>]*").alias("id"), field("WARC-Target-URI").alias("url"), field("WARC-Date").alias("crawled_at"),
