@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradelens.operators import activity, books, catalog, history, hubs, portfolio, refresh, routes
 from tradelens.sources.tables import (
-    CHARACTERS, ITEM_TYPES, KILL_DETAILS, KILL_INDEX, MARKET_HISTORY, MARKET_ORDERS,
+    CHARACTER_ORDERS, CHARACTERS, ITEM_TYPES, KILL_DETAILS, KILL_INDEX, MARKET_HISTORY, MARKET_ORDERS,
     PACKED_VOLUMES, WALLET_TRANSACTIONS,
 )
 
@@ -264,3 +264,54 @@ def test_linked_wallets_never_group_null_tokens(spark):
     out = by(portfolio.linked_wallets(chars, wallets), "character_id")
     assert [out[i]["portfolio_id"] for i in (1, 2, 3)] == ["1", "2", "t"]
     assert out[1]["balance"] is None and out[3]["balance"] == 5.0
+
+
+def accounts(spark):
+    return frame(spark, CHARACTERS, [{"character_id": 1, "character_name": "A", "link_token": "p"},
+                                     {"character_id": 2, "character_name": "B", "link_token": "p"}])
+
+
+def test_inventory_without_sales_negative_stock_and_shared_names(spark):
+    names = spark.createDataFrame([(10, "Ore"), (11, "Ore"), (12, "Gas")], "type_id long, type_name string")
+    day = ts("2026-10-20 08:00")
+    trades = frame(spark, WALLET_TRANSACTIONS, [
+        {"transaction_id": 1, "character_id": 1, "date": day, "type_id": 10, "is_buy": True, "quantity": 4, "unit_price": 5.0},
+        {"transaction_id": 2, "character_id": 2, "date": day, "type_id": 11, "is_buy": True, "quantity": 2, "unit_price": 3.0},
+        {"transaction_id": 3, "character_id": 1, "date": day, "type_id": 11, "is_buy": False, "quantity": 5, "unit_price": 7.0},
+        {"transaction_id": 4, "character_id": 1, "date": day, "type_id": 12, "is_buy": False, "quantity": 1, "unit_price": 9.0}])
+    orders = frame(spark, CHARACTER_ORDERS, [
+        {"order_id": 1, "character_id": 1, "type_id": 10, "location_id": 9, "price": 8.0, "volume_remain": 1, "volume_total": 2},
+        {"order_id": 2, "character_id": 2, "type_id": 11, "location_id": 9, "price": 10.0, "volume_remain": 3, "volume_total": 4}])
+    people = accounts(spark)
+    trades = portfolio.trades_in_period(trades, dt.date(2026, 10, 11), dt.date(2026, 11, 2))
+    got = by(portfolio.inventory_pnl(portfolio.daily_trade_totals(trades, people),
+                                     portfolio.own_order_totals(orders, people), names), "type_id")
+    assert set(got) == {10, 11}  # gas was never bought
+    ore, other = got[10], got[11]
+    # No sales: the mean listing price of both ores, 9, stands in for the sale price.
+    assert (ore["on_hand"], ore["abp"], ore["asp"], ore["ppi"], ore["up"], ore["rp"]) == (4, 5.0, 0.0, 4.0, 16.0, 0.0)
+    # More sold than bought: the stock is negative, and so is the profit still to come.
+    assert (other["on_hand"], other["ppi"], other["up"], other["rp"]) == (-3, 4.0, -12.0, 20.0)
+    assert (ore["price"], ore["volume_remain"], ore["volume_total"]) == (other["price"], other["volume_remain"], 6) == (9.0, 4, 6)
+
+
+def test_exposure_joins_markets_of_one_name_and_drops_unnamed_ones(spark):
+    orders = frame(spark, CHARACTER_ORDERS, [
+        {"order_id": i, "character_id": 1 + i % 2, "type_id": kind, "location_id": place, "price": 2.0, "volume_remain": i,
+         "volume_total": 9, "is_buy_order": side}
+        for i, kind, place, side in ((1, 10, 7, None), (2, 10, 8, True), (3, 10, 9, None), (4, 99, 7, None), (5, 10, 6, None))])
+    places = spark.createDataFrame([(7, "Hub"), (8, "Hub"), (9, None)], "location_id long, name string")
+    names = spark.createDataFrame([(10, "Ore")], "type_id long, type_name string")
+    rows = portfolio.registered_catalog_orders(portfolio.own_order_totals(orders, accounts(spark)), places, names)
+    assert [tuple(r) for r in portfolio.order_exposure(rows).collect()] == [("p", "Hub", 2, 6.0)]
+    assert [tuple(r) for r in portfolio.order_exposure(rows, sell_only=True).collect()] == [("p", "Hub", 1, 2.0)]
+
+
+def test_kept_order_row_has_lowest_page_then_volume_then_price(spark):
+    rows = [{"order_id": 1, "region_id": 5, "page": page, "volume_remain": volume, "price": price}
+            for page, volume, price in ((2, 1, 1.0), (1, 4, 9.0), (1, 3, 8.0), (1, 3, 7.0))]
+    rows.append({"order_id": 1, "page": 3, "volume_remain": 9, "price": 9.0})
+    kept, dropped = books.dedupe_order_book(frame(spark, MARKET_ORDERS, rows))
+    assert {(r["book"], r["page"], r["volume_remain"], r["price"], r["copies"]) for r in kept.collect()} == {
+        ("region", 1, 3, 7.0, 4), ("own", 3, 9, 9.0, 1)}
+    assert dropped.count() == 3

@@ -126,9 +126,10 @@ def undercut_orders(own_orders: DataFrame, portfolios: DataFrame, orders: DataFr
             .join(own.select("order_id", F.col("portfolio_id").alias("owner")), "order_id", "left"))
     place = ["location_id", "type_id"]
     by_owner = book.groupBy(*place, "owner").agg(F.count("*").alias("n"), F.min("price").alias("best"))
-    market = by_owner.groupBy(*place).agg(
-        F.sum("n").alias("all"), F.slice(F.array_sort(F.collect_list(F.struct("best", F.coalesce("owner", F.lit("")).alias("owner")))), 1, 2).alias("cheapest"))
-    rows = mine.select(*place, "price", F.col("portfolio_id").alias("owner"), "order_id", F.lit(0).alias("rival"), F.lit(0).cast("long").alias("units")).union(
+    offers = F.array_sort(F.collect_list(F.struct("best", F.coalesce("owner", F.lit("")).alias("owner"))))
+    market = by_owner.groupBy(*place).agg(F.sum("n").alias("all"), F.slice(offers, 1, 2).alias("cheapest"))
+    rows = mine.select(*place, "price", F.col("portfolio_id").alias("owner"), "order_id", F.lit(0).alias("rival"),
+                       F.lit(0).cast("long").alias("units")).union(
         book.select(*place, "price", "owner", F.lit(None).cast("long"), F.lit(1), "units"))
 
     def cheaper(*by: str) -> Column:
