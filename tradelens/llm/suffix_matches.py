@@ -116,7 +116,9 @@ def repeated_passages(docs: DataFrame, length: int = 50, seed: int = 10) -> Data
 
     suffixes = materialize(docs.mapInArrow(select, "seed long, doc_id long, place int"), "suffixes")
     here = F.struct("doc_id", "place")
-    shared = suffixes.groupBy("seed").agg(F.min(here).alias("a"), F.max(here).alias("b")).filter("a <> b").select("seed")
+    shared = materialize(suffixes.groupBy("seed").agg(F.min(here).alias("a"), F.max(here).alias("b"))
+                         .filter("a <> b").select("seed"), "shared-seeds")
+    # Both sides are tables as written, so Spark can split the rows of a seed that is everywhere.
     wanted = suffixes.join(shared, "seed").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     ordered = (docs.join(wanted, "doc_id")
                .mapInArrow(cut, "seed long, right binary, left binary, doc_id long, place int, n_right int, n_left int")
