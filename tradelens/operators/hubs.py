@@ -1,9 +1,9 @@
 """Trading hubs: the busiest sell location of each region, and location rankings.
 
-Everything starts from one partial aggregate of region-book sell rows per
-(region, location, system, type). A hub holds a large share of all rows, so
-counting per type first spreads it over many tasks; the windows and joins
-afterwards see one row per location.
+Figures start from a partial aggregate of region-book sell rows per (region,
+location, type). A hub holds a large share of all rows, so counting per type
+first spreads it over many tasks; the windows and joins afterwards see one row
+per location. A hub's system is taken from its rows in a scan of its own.
 """
 
 from __future__ import annotations
