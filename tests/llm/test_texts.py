@@ -72,6 +72,27 @@ def test_shared_passages_are_found_in_full(docs, texts):
     assert got == covered(texts, 50, later=False)
 
 
+@pytest.fixture
+def small_batches(spark):
+    """Arrow batches of 50 rows, so that a few hundred texts fill several."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 50)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_words_shared_before_a_frequent_phrase_are_found_across_batches(docs, small_batches):
+    # Made-up texts: all hold one phrase, and each two of them share the words before it as well.
+    rng = random.Random(5)
+    phrase, own = words(rng, 30), [words(rng, 25) for _ in range(300)]
+    made = {i: " ".join(words(rng, 10) + own[i % 300] + phrase + words(rng, 10)) for i in range(600)}
+    got: dict = {}
+    for r in repeated_passages(docs(made), 50).collect():
+        got.setdefault(r.doc_id, set()).update(range(r.start, r.end))
+    assert got == covered(made, 50, later=False)
+
+
 def test_lines_that_repeat_but_for_a_word(docs, texts):
     seen, want = [], set()
     for doc in sorted(texts):

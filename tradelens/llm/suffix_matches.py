@@ -40,18 +40,19 @@ def _common(words: np.ndarray, known: np.ndarray, a: np.ndarray, b: np.ndarray)
     return np.minimum(same, np.minimum(known[a], known[b]))
 
 
-def _matches(rows: dict[str, np.ndarray], order: np.ndarray, length: int) -> Iterator[np.ndarray]:
-    """Columns row, before, after, first_doc: matches of `length` words or more between neighbours in `order`."""
-    a, b = order[:-1], order[1:]
+def _matches(rows: dict[str, np.ndarray], length: int) -> Iterator[np.ndarray]:
+    """Columns row, before, after, first_doc: matches of `length` words or more between neighbouring rows."""
+    at = np.arange(len(rows["doc"]))
+    a, b = at[:-1], at[1:]
     after = _common(rows["right"], rows["n_right"], a, b)
     before = _common(rows["left"], rows["n_left"], a, b)
     long = (rows["seed"][a] == rows["seed"][b]) & (before + after >= length)
     long &= (rows["doc"][a] != rows["doc"][b]) | (rows["place"][a] != rows["place"][b])
     # The earliest document of each unbroken row of matches counts as their source.
     start = np.concatenate([[0], np.flatnonzero(~long) + 1])
-    first = np.repeat(np.minimum.reduceat(rows["doc"][order], start), np.diff([*start, len(order)]))
-    for side, at in ((a, 0), (b, 1)):
-        yield np.stack([side[long], before[long], after[long], first[at:len(first) - 1 + at][long]])
+    first = np.repeat(np.minimum.reduceat(rows["doc"], start), np.diff([*start, len(at)]))
+    for row in (a, b):
+        yield np.stack([row[long], before[long], after[long], first[row[long]]])
 
 
 def repeated_passages(docs: DataFrame, length: int = 50, seed: int = 10) -> DataFrame:
@@ -106,9 +107,7 @@ def repeated_passages(docs: DataFrame, length: int = 50, seed: int = 10) -> Data
                     ("seed", "seed"), ("doc", "doc_id"), ("place", "place"), ("n_right", "n_right"), ("n_left", "n_left"))}
                 for name, width in (("right", length), ("left", back)):
                     rows[name] = np.frombuffer(b"".join(table.column(name).to_pylist()), ">u4").reshape(-1, width)
-                by_left = np.concatenate([rows["seed"].astype(">i8")[:, None].view(np.uint8), np.ascontiguousarray(rows["left"]).view(np.uint8)], 1)
-                by_left = np.argsort(np.ascontiguousarray(by_left).view(f"S{by_left.shape[1]}").ravel(), kind="stable")
-                found = np.concatenate([*_matches(rows, np.arange(table.num_rows), length), *_matches(rows, by_left, length)], axis=1)
+                found = np.concatenate([*_matches(rows, length)], axis=1)
                 row, before, after, first = found
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": rows["doc"][row], "start": rows["place"][row].astype(np.int64) - before,
@@ -120,10 +119,14 @@ def repeated_passages(docs: DataFrame, length: int = 50, seed: int = 10) -> Data
                          .filter("a <> b").select("seed"), "shared-seeds")
     # Both sides are tables as written, so Spark can split the rows of a seed that is everywhere.
     wanted = suffixes.join(shared, "seed").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    ordered = (docs.join(wanted, "doc_id")
-               .mapInArrow(cut, "seed long, right binary, left binary, doc_id long, place int, n_right int, n_left int")
-               .repartition("seed").sortWithinPartitions("seed", "right", "left", "doc_id", "place"))
-    matches = ordered.mapInArrow(compare, "doc_id long, start long, end long, first long").distinct()
+    # Both orders sort the same shuffled rows: the plans are equal up to there, so Spark shuffles once.
+    dealt = (docs.join(wanted, "doc_id")
+             .mapInArrow(cut, "seed long, right binary, left binary, doc_id long, place int, n_right int, n_left int")
+             .repartition("seed"))
+    by_right, by_left = (dealt.sortWithinPartitions("seed", *sides, "doc_id", "place")
+                         .mapInArrow(compare, "doc_id long, start long, end long, first long")
+                         for sides in (("right", "left"), ("left", "right")))
+    matches = by_right.union(by_left).distinct()
 
     by_start = W.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(by_start.rowsBetween(W.unboundedPreceding, -1))
