@@ -93,6 +93,14 @@ def test_words_shared_before_a_frequent_phrase_are_found_across_batches(docs, sm
     assert got == covered(made, 50, later=False)
 
 
+def test_every_copy_names_the_first_document_across_batches(docs, small_batches):
+    # Made-up texts: all hold one passage, each among words of its own.
+    passage = words(random.Random(6), 60)
+    made = {i: " ".join([f"before{i}"] * 10 + passage + [f"after{i}"] * 10) for i in range(7, 307)}
+    got = repeated_passages(docs(made), 50).collect()
+    assert {(r.doc_id, r.start, r.end, r.first_doc_id) for r in got} == {(i, 10, 70, 7) for i in made}
+
+
 def test_lines_that_repeat_but_for_a_word(docs, texts):
     seen, want = [], set()
     for doc in sorted(texts):

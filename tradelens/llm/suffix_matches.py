@@ -3,7 +3,8 @@
 A suffix is a text from some word on. Only suffixes at minimisers are kept: places whose next `seed` words
 have the smallest hash around, so that equal passages keep the same places. Suffixes whose seed occurs once
 are left out. The others are sorted, by what follows and by what comes before, and neighbours in
-either order are compared word by word to both sides. Matches that are long enough merge into passages.
+either order are compared word by word to both sides. Matches that are long enough merge into passages,
+and equal windows of these meet by hash to find the first document that holds each.
 """
 
 from __future__ import annotations
@@ -41,25 +42,22 @@ def _common(words: np.ndarray, known: np.ndarray, a: np.ndarray, b: np.ndarray)
 
 
 def _matches(rows: dict[str, np.ndarray], length: int) -> Iterator[np.ndarray]:
-    """Columns row, before, after, first_doc: matches of `length` words or more between neighbouring rows."""
+    """Columns row, before, after: matches of `length` words or more between neighbouring rows."""
     at = np.arange(len(rows["doc"]))
     a, b = at[:-1], at[1:]
     after = _common(rows["right"], rows["n_right"], a, b)
     before = _common(rows["left"], rows["n_left"], a, b)
     long = (rows["seed"][a] == rows["seed"][b]) & (before + after >= length)
     long &= (rows["doc"][a] != rows["doc"][b]) | (rows["place"][a] != rows["place"][b])
-    # The earliest document of each unbroken row of matches counts as their source.
-    start = np.concatenate([[0], np.flatnonzero(~long) + 1])
-    first = np.repeat(np.minimum.reduceat(rows["doc"], start), np.diff([*start, len(at)]))
     for row in (a, b):
-        yield np.stack([row[long], before[long], after[long], first[row[long]]])
+        yield np.stack([row[long], before[long], after[long]])
 
 
 def repeated_passages(docs: DataFrame, length: int = 50, seed: int = 10) -> DataFrame:
     """Passages of `length` words or more of `docs` (doc_id, text) that occur elsewhere, in any document.
 
     Words lie between ASCII white space. Returns a row per passage: doc_id, start and end (in words) and
-    first_doc_id, the smallest id among the documents found to share it, which may be its own. All copies
+    first_doc_id, the smallest id among the documents found to share `length` words of it, which may be its own. All copies
     are listed, the first one too. Passages that overlap or touch are one.
 
     Null texts and shorter ones have no passages. Rows without doc_id are left out; rows that repeat a
@@ -108,10 +106,20 @@ def repeated_passages(docs: DataFrame, length: int = 50, seed: int = 10) -> Data
                 for name, width in (("right", length), ("left", back)):
                     rows[name] = np.frombuffer(b"".join(table.column(name).to_pylist()), ">u4").reshape(-1, width)
                 found = np.concatenate([*_matches(rows, length)], axis=1)
-                row, before, after, first = found
+                row, before, after = found
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": rows["doc"][row], "start": rows["place"][row].astype(np.int64) - before,
-                    "end": rows["place"][row].astype(np.int64) + after, "first": first.astype(np.int64)})
+                    "end": rows["place"][row].astype(np.int64) + after})
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The hash of every `length` words in a row of each passage."""
+        for batch in batches:
+            for doc, text, passages in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                hashes = window_hashes(word_hashes((text.as_py() or b"").split()), length).view(np.int64)
+                for p in passages:
+                    own = hashes[p["start"]:p["end"] - length + 1]
+                    yield pa.RecordBatch.from_pydict({"hash": own, **{name: np.full(len(own), value, np.int64) for name, value in (
+                        ("doc_id", doc), ("start", p["start"]), ("end", p["end"]))}})
 
     suffixes = materialize(docs.mapInArrow(select, "seed long, doc_id long, place int"), "suffixes")
     here = F.struct("doc_id", "place")
@@ -124,13 +132,16 @@ def repeated_passages(docs: DataFrame, length: int = 50, seed: int = 10) -> Data
              .mapInArrow(cut, "seed long, right binary, left binary, doc_id long, place int, n_right int, n_left int")
              .repartition("seed"))
     by_right, by_left = (dealt.sortWithinPartitions("seed", *sides, "doc_id", "place")
-                         .mapInArrow(compare, "doc_id long, start long, end long, first long")
+                         .mapInArrow(compare, "doc_id long, start long, end long")
                          for sides in (("right", "left"), ("left", "right")))
     matches = by_right.union(by_left).distinct()
 
     by_start = W.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(by_start.rowsBetween(W.unboundedPreceding, -1))
     apart = matches.withColumn("apart", F.when(F.col("start") <= reached, 0).otherwise(1))
-    return (apart.withColumn("passage", F.sum("apart").over(by_start.rowsBetween(W.unboundedPreceding, 0)))
-            .groupBy("doc_id", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first_doc_id"))
-            .drop("passage"))
+    passages = (apart.withColumn("passage", F.sum("apart").over(by_start.rowsBetween(W.unboundedPreceding, 0)))
+                .groupBy("doc_id", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+                .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("passages")))
+    held = materialize(docs.join(passages, "doc_id").mapInArrow(windows, "hash long, doc_id long, start long, end long"), "passage-windows")
+    first = held.groupBy("hash").agg(F.min("doc_id").alias("first"))
+    return held.join(first, "hash").groupBy("doc_id", "start", "end").agg(F.min("first").alias("first_doc_id"))
