@@ -7,8 +7,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tradelens.llm import similar_vectors
+from tradelens.llm.jobs import token_totals
 from tradelens.llm.packing import pack
 from tradelens.llm.similar_vectors import link_similar_vectors
 from tradelens.llm.token_totals import apply_changes, totals
@@ -143,3 +145,9 @@ def test_totals_follow_changes_and_repeats_change_nothing(spark, docs):
         assert sums() == {(4, 6)}  # less a b c, plus two more d and a g
     apply_changes(spark, store, 3, deleted=docs(dict.fromkeys([2, 3, 4, 5], "")))
     assert sums() == set()
+
+
+def test_totals_of_a_table_cover_its_copies(spark, docs, scratch):
+    rows = docs({1: "a b", 2: "a b", 3: "c", 4: None, 5: "a b"}, more=[(3, "a b")])
+    rows.withColumn("source", F.when(F.col("doc_id") == 5, "copies").otherwise("web")).write.parquet(f"{scratch}/documents.parquet")
+    assert {(r.source, r.documents, r.tokens) for r in token_totals(spark, scratch).collect()} == {("web", 4, 6), ("copies", 1, 2)}

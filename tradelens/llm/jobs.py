@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import share_library
+from tradelens.llm.common import join_small, materialize, share_library
 from tradelens.llm.contamination import benchmark_matches, is_contaminated
 from tradelens.llm.packing import pack
 from tradelens.llm.repeated_lines import repeated_lines
@@ -88,12 +88,18 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Tokens by source, language and tokenizer: every document goes in, then exact later copies are taken out."""
+    """Tokens by source, language and tokenizer, over all documents.
+
+    Exact later copies are taken out and, with the first ones as revisions, written back, so the totals have
+    gone through every kind of change and still cover the whole table.
+    """
     docs, store = _table(spark, root, "documents"), scratch_path(spark, "token-totals")
     apply_changes(spark, store, 1, written=docs)
     texts = docs.filter("text is not null").select("doc_id", F.xxhash64("text").alias("a"), F.hash("text").alias("b"))
     first = texts.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    apply_changes(spark, store, 2, deleted=texts.join(first, ["a", "b"]).filter("doc_id <> first"))
+    copies = materialize(texts.join(first, ["a", "b"]).select("doc_id", "first"), "copies")
+    apply_changes(spark, store, 2, deleted=copies.filter("doc_id <> first"))
+    apply_changes(spark, store, 3, written=join_small(docs, copies.select("doc_id"), "doc_id", "left_semi"))
     return totals(spark, store)
 
 
