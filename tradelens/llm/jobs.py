@@ -10,6 +10,7 @@ from tradelens.llm.contamination import benchmark_matches, is_contaminated
 from tradelens.llm.packing import pack
 from tradelens.llm.repeated_lines import repeated_lines
 from tradelens.llm.repeated_passages import remove_repeated_passages
+from tradelens.llm.secret_scan import FORMS, find_secrets, listed, pair_ratios, random_strings, written_words
 from tradelens.llm.simhash import near_duplicates
 from tradelens.llm.similar_vectors import link_similar_vectors
 from tradelens.llm.suffix_matches import repeated_passages
@@ -106,3 +107,13 @@ def token_totals(spark: SparkSession, root: str) -> DataFrame:
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every passage of 50 words or more that occurs more than once in the documents."""
     return repeated_passages(_table(spark, root, "documents"), length=50)
+
+
+def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: how many of each known form, and where they and other random strings are."""
+    docs = _table(spark, root, "documents")
+    found = find_secrets(docs, pair_ratios(random_strings(spark), written_words(docs)))
+    kinds = F.transform("known", lambda s: s.kind)
+    counts = [F.size(F.filter(kinds, F.lit(kind).eqNullSafe)).cast("long").alias(f"n_{kind}") for kind in FORMS]
+    every = F.array_sort(F.concat("known", "random"), lambda a, b: a.start - b.start)
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("known")), 256).alias("base_sha256"), listed(every).alias("spans"))
