@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradelens.llm import manifest as merkle
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, tree_name string, top string, part_name string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, tree string, id string, row string"
 
 
 def digest(*parts: str) -> str:
@@ -64,7 +64,7 @@ def check(spark):
                            merkle.row_digest(*fields, F.col("n_chars") + changed, F.col("text")).alias("claimed"))
         got = {}
         for r in merkle.verify(rows, group="lang", order="doc_id").collect():
-            got.setdefault(r.doc_id, []).append((*[bytes(d).hex() for d in (r.digest, r.subroot, r.root)], digest(bytes(r.proof).hex()),
+            got.setdefault(r.row.doc_id, []).append((*[bytes(d).hex() for d in (r.row.digest, r.subroot, r.root)], digest(bytes(r.proof).hex()),
                                                  bytes(r.folded_root).hex(), r.verified))
         assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in expected(docs).items()}
     return run
@@ -74,7 +74,7 @@ def test_proofs_of_uneven_groups(check):
     """Groups of one, of odd sizes and of several blocks; null and empty values; repeated rows."""
     odd = [(5000, None, "en", None, None), (5001, "", None, "web", 0), (5002, "é" * 50_000, "", "web", 1),
            (5003, "a", "fr", "web", 1), (5003, "a", "fr", "web", 1), (5003, "b", "fr", "web", 1), (None, "c", "fr", "web", 2)]
-    check(odd + [(i, f"text {i}", "en", "web", i) for i in range(770)] + [(i, "x", "de", "web", 1) for i in range(800, 1056)])
+    check(odd + [(i, f"text {i}", "en", "web", i) for i in range(8000, 12_900)] + [(i, "x", "de", "web", 1) for i in range(800, 1056)])
 
 
 @pytest.mark.parametrize("docs", [[], [(1, "only", "en", "web", 4)], [(i, "t", f"l{i % 300}", "web", i) for i in range(600)]],

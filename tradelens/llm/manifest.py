@@ -1,9 +1,9 @@
 """A Merkle manifest of a dataset: one digest for all rows, one for each group, and a proof for every row.
 
 Rows are the leaves of a binary tree of SHA-256 digests for each group; the groups' roots are the leaves of
-one more tree. Levels are built in blocks of 256 nodes. Each node is stored as a row with its siblings up to
+one more tree. Levels are built in blocks of 4096 nodes. Each node is stored as a row with its siblings up to
 the top of its block, and that top is its parent. A recursive query then climbs from all leaves to the root
-at once, eight levels a step, and so proves or refutes every row.
+at once, twelve levels a step, and so proves or refutes every row.
 """
 
 from __future__ import annotations
@@ -18,22 +18,25 @@ from pyspark.sql import functions as F
 from tradelens.llm.common import join_small, materialize, shuffle_partitions
 
 #: Levels that one block spans, and the most nodes at its foot.
-LEVELS = 8
+LEVELS = 12
 BLOCK = 2 ** LEVELS
 
-#: Each step folds the siblings up to the parent into a row's digest and notes them.
-CLIMB = """
+#: The digest that follows from `{below}` and the siblings of a node, nearest first; a missing sibling is null.
+FOLD = """aggregate(n.siblings, named_struct('digest', {below}, 'slot', n.slot), (below, sibling) -> named_struct(
+    'digest', unhex(sha2(lower(hex(CASE WHEN sibling IS NULL THEN below.digest
+                                        WHEN below.slot % 2 = 0 THEN concat(below.digest, sibling)
+                                        ELSE concat(sibling, below.digest) END)), 256)),
+    'slot', shiftright(below.slot, 1)), top -> top.digest)"""
+
+#: Each step folds the siblings up to the parent into a row's digest and appends them to its proof. The siblings
+#: in a leaf's own block are in its row already.
+CLIMB = f"""
 WITH RECURSIVE climb AS (
-    SELECT id, node, claimed AS folded, X'' AS proof FROM {leaves}
+    SELECT id, parent AS node, {FOLD.format(below="claimed")} AS folded, X'' AS proof FROM {{leaves}} n
     UNION ALL
-    SELECT c.id, n.parent,
-           aggregate(n.siblings, named_struct('digest', c.folded, 'slot', n.slot), (below, sibling) -> named_struct(
-               'digest', unhex(sha2(lower(hex(CASE WHEN sibling IS NULL THEN below.digest
-                                                   WHEN below.slot % 2 = 0 THEN concat(below.digest, sibling)
-                                                   ELSE concat(sibling, below.digest) END)), 256)),
-               'slot', shiftright(below.slot, 1)), top -> top.digest),
+    SELECT {{hint}} c.id, n.parent, {FOLD.format(below="c.folded")},
            aggregate(n.siblings, c.proof, (found, sibling) -> concat(found, coalesce(sibling, X'')))
-    FROM climb c JOIN {nodes} n ON c.node = n.node
+    FROM climb c JOIN {{nodes}} n ON c.node = n.node
 )
 SELECT id, node, folded, proof FROM climb
 """
@@ -42,8 +45,8 @@ SELECT id, node, folded, proof FROM climb
 class Manifest(NamedTuple):
     """A built manifest, its digests binary.
 
-    leaves: the rows with `tree` (their group), `id` and `node`. nodes: node, slot, siblings and parent of every
-    stored node. subroots: tree and subroot. root_node and root: the top; None for an empty dataset.
+    leaves: each row (`row`) with its id, tree (the group), slot, siblings and parent. nodes: node, slot, siblings and
+    parent of all nodes above. subroots: tree and subroot. root_node and root: the top; None for an empty dataset.
     """
 
     leaves: DataFrame
@@ -86,26 +89,30 @@ def _parents(nodes: Column) -> Column:
         F.concat(F.get(nodes, i), F.coalesce(F.get(nodes, i + 1), F.lit(b"").cast("binary")))), 256)))
 
 
+def _with_siblings(levels: Column) -> Column:
+    """A block's `members` with their slot, their siblings up to the block's top, and at slot 0 that top's digest."""
+    below = F.slice(levels, F.lit(1), F.size(levels) - 1)
+    return F.transform("members", lambda m, slot: F.struct(
+        m.node.alias("node"), m.row.alias("row"), slot.alias("slot"),
+        F.transform(below, lambda level, up: F.get(level, F.call_function("shiftright", slot, up).bitwiseXOR(F.lit(1)))).alias("siblings"),
+        F.when(slot == 0, F.element_at(levels, -1)[0]).alias("top")))
+
+
 def _build(rows: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """Node rows above `rows` (node, tree, place, n, digest), and the top of each tree as one such row."""
-    stored, tops, step = [], [rows.filter("n = 1")], 0
-    while (rows.agg(F.max("n")).first()[0] or 0) > 1:
-        step += 1
-        height = F.when(F.col("n") > BLOCK, LEVELS).otherwise(F.length(F.bin(F.col("n") - 1)))
-        blocks = rows.filter("n > 1").groupBy("tree", "n", F.floor(F.col("place") / BLOCK).alias("block")).agg(
-            F.array_sort(F.collect_list(F.struct("place", "node", "digest"))).alias("members"))
-        levels = F.reduce(F.slice(F.sequence(F.lit(1), F.lit(LEVELS)), F.lit(1), height), F.array("members.digest"),
-                          lambda built, _: F.concat(built, F.array(_parents(F.element_at(built, -1)))))
-        nodes = blocks.select("tree", "n", "block", levels.alias("levels"), F.posexplode("members").alias("slot", "member"))
-        siblings = F.transform(F.slice("levels", F.lit(1), F.size("levels") - 1), lambda level, up: F.get(
-            level, F.call_function("shiftright", F.col("slot"), up).bitwiseXOR(F.lit(1))))
-        nodes = materialize(nodes.select(
-            F.col("member.node").alias("node"), "slot", siblings.alias("siblings"), _node(F.col("tree"), step, F.col("block")).alias("parent"),
-            F.ceil(F.col("n") / BLOCK).alias("n"), F.when(F.col("slot") == 0, F.element_at("levels", -1)[0]).alias("top")), "nodes")
-        stored.append(nodes.select("node", "slot", "siblings", "parent"))
-        rows = nodes.filter("slot = 0").select(F.col("parent").alias("node"), "parent.tree", "parent.place", "n", F.col("top").alias("digest"))
+    """The node rows of each step up from `rows` (node, tree, place, n, digest, row), and the top of each tree."""
+    stored, tops = [], []
+    while not stored or (rows.agg(F.max("n")).first()[0] or 0) > 1:
+        height = F.when(F.col("n") == 1, 0).when(F.col("n") > BLOCK, LEVELS).otherwise(F.length(F.bin(F.col("n") - 1)))
+        blocks = rows.filter(F.col("n") > (1 if stored else 0)).groupBy("tree", "n", F.floor(F.col("place") / BLOCK).alias("block")).agg(
+            F.array_sort(F.collect_list(F.struct("place", "digest", "node", "row"))).alias("members"))
+        members = F.reduce(F.slice(F.sequence(F.lit(1), F.lit(LEVELS)), F.lit(1), height), F.array("members.digest"),
+                           lambda levels, _: F.concat(levels, F.array(_parents(F.element_at(levels, -1)))), _with_siblings)
+        nodes = materialize(blocks.select("tree", "n", "block", F.explode(members).alias("member")).select(
+            "tree", "member.*", _node(F.col("tree"), len(stored) + 1, F.col("block")).alias("parent"), F.ceil(F.col("n") / BLOCK).alias("n")), "nodes")
+        stored.append(nodes.drop("n", "top"))
+        rows = nodes.filter("slot = 0").select("tree", F.col("parent").alias("node"), "parent.place", "n", F.col("top").alias("digest"), "row")
         tops.append(rows.filter("n = 1"))
-    return stored, reduce(DataFrame.union, [t.select("node", "tree", "place", "n", "digest") for t in tops])
+    return stored, reduce(DataFrame.union, tops).select("tree", "node", "digest")
 
 
 def build_manifest(rows: DataFrame, group: str, order: str) -> Manifest:
@@ -115,29 +122,32 @@ def build_manifest(rows: DataFrame, group: str, order: str) -> Manifest:
     that tie in `order` follow their digests; repeated rows are leaves of their own.
     """
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
-    leaves = _ranked(rows.withColumn("tree", tree), order, "digest").withColumn("node", _node(F.col("tree"), 0, F.col("place")))
-    stored, subroots = _build(leaves)
-    subroots = materialize(subroots, "subroots")
-    groups = _ranked(subroots.select(F.lit("all").alias("tree"), F.col("tree").alias("name"), "node", "digest"), "name")
-    upper, root = _build(groups)
+    leaves = _ranked(rows.select(tree.alias("tree"), F.col(order).alias("key"), "digest", F.struct(*rows.columns).alias("row")), "key", "digest")
+    (leaves, *lower), tops = _build(leaves.withColumns({"node": _node(F.col("tree"), 0, F.col("place")), "row": F.struct("id", "row")}))
+    subroots = materialize(tops, "subroots")
+    upper, root = _build(_ranked(subroots.select(F.lit("all").alias("tree"), F.col("tree").alias("name"), "node", "digest"), "name")
+                         .withColumn("row", F.lit(None).cast("int")))
     top = root.select("node", "digest").first()
-    none = subroots.limit(0).select("node", F.lit(0).alias("slot"), F.array("digest").alias("siblings"), F.col("node").alias("parent"))
-    nodes = reduce(DataFrame.union, [none, *stored, *upper])
-    return Manifest(leaves, nodes, subroots.select("tree", F.col("digest").alias("subroot")), top and tuple(top.node), top and bytes(top.digest))
+    nodes = reduce(DataFrame.union, [n.select("node", "slot", "siblings", "parent") for n in (*lower, *upper)])
+    return Manifest(leaves.select("tree", "slot", "siblings", "parent", "row.*"), materialize(nodes, "upper-nodes"),
+                    subroots.select("tree", F.col("digest").alias("subroot")), top and tuple(top.node), top and bytes(top.digest))
 
 
-def climb(manifest: Manifest, claimed: str) -> DataFrame:
-    """Fold the digest in the leaves' column `claimed` with each leaf's siblings, up to the root.
+def climb(manifest: Manifest, claimed: str, most_broadcast: int = 100_000) -> DataFrame:
+    """Fold the digest in the rows' column `claimed` with each leaf's siblings, up to the root.
 
-    Returns id, folded (the root that follows from the claim) and proof (the siblings on the way, one after
-    the other). A row is what the manifest says if `folded` is the manifest's root.
+    Returns id, folded (the root that follows from the claim) and proof (the siblings above the leaf's block, one
+    after the other). A row is what the manifest says if `folded` is the manifest's root. Up to `most_broadcast`
+    upper nodes are broadcast; there is one for every 4096 rows.
     """
     spark = manifest.leaves.sparkSession
     limit = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(limit)
     spark.conf.set(limit, "-1")
     try:
-        rows = spark.sql(CLIMB, leaves=manifest.leaves.select("id", "node", F.col(claimed).alias("claimed")), nodes=manifest.nodes)
+        few = manifest.nodes.limit(most_broadcast + 1).count() <= most_broadcast
+        rows = spark.sql(CLIMB.replace("{hint}", "/*+ BROADCAST(n) */" if few else ""), nodes=manifest.nodes,
+                         leaves=manifest.leaves.select("id", "slot", "siblings", "parent", F.col(f"row.{claimed}").alias("claimed")))
         tree, step, place = manifest.root_node or (None, None, None)
         top = (F.col("node.tree") == F.lit(tree)) & (F.col("node.step") == F.lit(step)) & (F.col("node.place") == F.lit(place))
         return materialize(rows.filter(top).select("id", "folded", "proof"), "proofs")
@@ -148,11 +158,13 @@ def climb(manifest: Manifest, claimed: str) -> DataFrame:
 def verify(rows: DataFrame, group: str, order: str) -> DataFrame:
     """Hold `rows` against a manifest of themselves: `digest` is what was listed, `claimed` what a row is now.
 
-    Returns the rows with subroot (of their group), root, proof (the siblings up to the root), folded_root (that
+    Returns row (its columns), subroot (of its group), root, proof (the siblings up to the root), folded_root (that
     follows from the claim) and verified. The three digests and the proof are binary. Without rows there is no result.
     """
     manifest = build_manifest(rows, group, order)
     proofs = climb(manifest, "claimed").withColumnRenamed("folded", "folded_root")
-    return join_small(manifest.leaves, manifest.subroots, "tree", "inner").join(proofs, "id").select(
-        *[F.col(c) for c in rows.columns], "subroot", F.lit(manifest.root).cast("binary").alias("root"), "proof", "folded_root",
+    nearest = F.aggregate("siblings", F.lit(b"").cast("binary"), lambda found, sibling: F.concat(found, F.coalesce(sibling, F.lit(b""))))
+    leaves = join_small(manifest.leaves, manifest.subroots, "tree", "inner").select("id", "row", "subroot", nearest.alias("nearest"))
+    return leaves.join(proofs, "id").select(
+        "row", "subroot", F.lit(manifest.root).cast("binary").alias("root"), F.concat("nearest", "proof").alias("proof"), "folded_root",
         F.col("folded_root").eqNullSafe(F.lit(manifest.root)).alias("verified"))
