@@ -10,6 +10,7 @@ schema. Layout under a landing root:
 * ``region_orders/region_id=<r>/page=<p>/body.json``       array of orders
 * ``structure_orders/location_id=<l>/page=<p>/body.json``  array of orders
 * ``accounts/<resource>/character_id=<c>/body.json``       orders, trades, or a bare balance
+* ``regions/region_id=<r>/body.json``                      one object with the region's name
 * ``locations/kind=<station|structure>/location_id=<l>/body.json``  one object
 * ``kill_index/system_id=<s>/page=<p>/body.json``           array of index records
 * ``kill_details/hash=<h>/body.json``                       one object
@@ -20,17 +21,20 @@ schema. Layout under a landing root:
 from __future__ import annotations
 
 import datetime as dt
+import re
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.functions import parse_http_date
 from tradelens.operators.accounts import accounts_after
+from tradelens.sources.ledger import Ledger
 from tradelens.sources.store import path_exists
 from tradelens.sources.tables import (
-    CHARACTER_ORDERS, ITEM_TYPES, KILL_DETAILS, MARKET_HISTORY, MARKET_ORDERS, SOLAR_SYSTEMS,
-    WALLET_TRANSACTIONS, ZKB,
+    CHARACTER_ORDERS, ITEM_TYPES, KILL_DETAILS, MARKET_HISTORY, MARKET_ORDERS, SCHEMAS, SOLAR_SYSTEMS,
+    WALLET_TRANSACTIONS, ZKB, table_path,
 )
 
 # Header of each dump column -> our column, for the three dimension dumps.
@@ -123,11 +127,12 @@ def read_history_files(spark: SparkSession, root: str, start: dt.date, end: dt.d
     return _history_csv(spark, paths)
 
 
-def _history_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """History files with one header; each file's own is compared with it."""
+def _history_csv(spark: SparkSession, paths: str | list[str], root: str | None = None) -> DataFrame:
+    """History files with one header; each file's own is compared with it. With `root`, each row names its file."""
     reader = spark.read.option("header", True).option("mode", "FAILFAST")
     raw = reader.option("enforceSchema", False).schema(reader.csv(paths).schema).csv(paths)
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MARKET_HISTORY.fields])
+    file = [_relative_path(root).alias("landed_from")] if root else []
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MARKET_HISTORY.fields], *file)
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -137,37 +142,46 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("expires_at", parse_http_date("expires")))
 
 
-def _relative_path(root: str):
-    """A file's path relative to the landing root, from the scan's file metadata."""
+def _relative_path(root: str, file: str = "_metadata.file_path") -> Column:
+    """A file's path relative to the landing root."""
     base = root.rstrip("/").split(":", 1)[-1].lstrip("/")
-    return F.regexp_extract(F.col("_metadata.file_path"), rf"{base}/(.*)$", 1)
+    return F.regexp_extract(file, rf"{re.escape(base)}/(.*)$", 1)
 
 
-def _with_manifest(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
-    """Keep rows of pages the manifest lists as fetched (200), stamped with their expiry."""
-    m = read_manifest(spark, root).select("path", "status", "expires_at")
-    return (df.join(m, "path", "left")
-            .filter(F.coalesce(F.col("status"), F.lit(200)) == 200)
-            .drop("status"))
+def latest_responses(spark: SparkSession, root: str) -> DataFrame:
+    """What the manifest last says of each file: path, ok (fetched), pages and expires_at.
+
+    A request that failed is often repeated. The row fetched last decides; of rows without a time, a success.
+    """
+    last = F.max(F.struct("fetched_at", F.coalesce(F.col("status") == 200, F.lit(False)).alias("ok"), "expires_at", "pages"))
+    return read_manifest(spark, root).groupBy("path").agg(last.alias("last")).select("path", "last.ok", "last.expires_at", "last.pages")
 
 
-def _fetched(spark: SparkSession, rows: DataFrame, root: str, key: str) -> DataFrame:
-    """Rows of responses that did not fail: listed as fetched, where there is a manifest, and with a `key`.
+def _bodies(spark: SparkSession, root: str, folder: str, schema: T.StructType, files: list[str] | None) -> DataFrame:
+    """The JSON bodies in a landing folder, or of its `files` alone, with `path` and `expires_at`.
 
-    An error's body is an object without the key, so it is skipped without a manifest too.
+    Responses whose request failed for good are skipped; files that no manifest names count as fetched.
     """
-    rows = rows.filter(F.col(key).isNotNull())
+    top = f"{root.rstrip('/')}/{folder}"
+    rows = spark.read.schema(schema).option("multiLine", True).option("basePath", top).json(files or top)
+    return _fetched(spark, rows.withColumn("path", _relative_path(root)), root)
+
+
+def _fetched(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
     if not path_exists(spark, f"{root.rstrip('/')}/manifest"):
-        return rows
-    failed = read_manifest(spark, root).filter("status <> 200").select("path")
-    columns = rows.columns
-    return rows.withColumn("path", _relative_path(root)).join(failed, "path", "left_anti").select(*columns)
+        return rows.withColumn("expires_at", F.lit(None).cast("timestamp"))
+    responses = latest_responses(spark, root).select("path", "ok", "expires_at")
+    return rows.join(responses, "path", "left").filter(F.coalesce("ok", F.lit(True))).drop("ok")
+
+
+def _shaped(rows: DataFrame, columns: list, files: list[str] | None) -> DataFrame:
+    """`columns` of `rows`, and where single files were asked for, the file of each row."""
+    return rows.select(*columns, *([F.col("path").alias("landed_from")] if files else []))
 
 
 def failed_pages(spark: SparkSession, root: str) -> DataFrame:
     """Pages the manifest lists with a failed status, counted per landing folder."""
-    m = read_manifest(spark, root)
-    return (m.filter(F.col("status") != 200)
+    return (latest_responses(spark, root).filter("not ok")
             .groupBy(F.split_part(F.col("path"), F.lit("/"), F.lit(1)).alias("folder"))
             .agg(F.count(F.lit(1)).alias("failed_pages")))
 
@@ -178,22 +192,22 @@ def complete_books(spark: SparkSession, root: str) -> DataFrame:
     One row per (folder, book_key), e.g. ('region_orders', 'region_id=10000002'). A book
     is complete when its good pages number `pages` and cover 1..pages.
     """
-    m = (read_manifest(spark, root)
+    m = (latest_responses(spark, root)
          .withColumn("folder", F.split_part(F.col("path"), F.lit("/"), F.lit(1)))
          .withColumn("book_key", F.split_part(F.col("path"), F.lit("/"), F.lit(2)))
          .withColumn("page", F.regexp_extract(F.col("path"), r"page=(\d+)", 1).cast("int")))
     return (m.groupBy("folder", "book_key")
             .agg(F.max("pages").alias("pages"),
-                 F.count_distinct(F.when(F.col("status") == 200, F.col("page"))).alias("good"),
-                 F.max(F.when(F.col("status") == 200, F.col("page"))).alias("last_good"),
-                 F.min(F.when(F.col("status") == 200, F.col("page"))).alias("first_good"))
+                 F.count_distinct(F.when(F.col("ok"), F.col("page"))).alias("good"),
+                 F.max(F.when(F.col("ok"), F.col("page"))).alias("last_good"),
+                 F.min(F.when(F.col("ok"), F.col("page"))).alias("first_good"))
             .filter((F.col("good") == F.col("pages")) & (F.col("first_good") == 1)
                     & (F.col("last_good") == F.col("pages")))
             .select("folder", "book_key"))
 
 
 def read_order_pages(spark: SparkSession, root: str, book: str = "region",
-                     complete_only: bool = False) -> DataFrame:
+                     complete_only: bool = False, files: list[str] | None = None) -> DataFrame:
     """All good pages of the region books (``book='region'``) or the structures' own
     books (``'structure'``) as market_orders rows, each stamped with its page's expiry.
 
@@ -202,107 +216,93 @@ def read_order_pages(spark: SparkSession, root: str, book: str = "region",
     The list of complete books has one row per book and is broadcast.
     """
     name = "region_orders" if book == "region" else "structure_orders"
-    folder = f"{root.rstrip('/')}/{name}"
     part = ([T.StructField("region_id", T.LongType())] if book == "region" else [])
     schema = T.StructType([*ORDER_BODY.fields, *part, T.StructField("page", T.IntegerType())])
-    rows = (spark.read.schema(schema).option("multiLine", True).option("basePath", folder)
-            .json(folder).withColumn("path", _relative_path(root)))
+    rows = _bodies(spark, root, name, schema, files)
     if complete_only:
         done = complete_books(spark, root).filter(F.col("folder") == name).select("book_key")
         rows = (rows.withColumn("book_key", F.split_part(F.col("path"), F.lit("/"), F.lit(2)))
                 .join(F.broadcast(done), "book_key", "left_semi").drop("book_key"))
-    if path_exists(spark, f"{root.rstrip('/')}/manifest"):
-        rows = _with_manifest(spark, rows, root)
-    else:
-        rows = rows.withColumn("expires_at", F.lit(None).cast("timestamp"))
     if book != "region":
         rows = (rows.withColumn("region_id", F.lit(None).cast("long"))
                 .withColumn("system_id", F.lit(None).cast("long")))
-    return rows.select(*[F.col("expires_at").alias("expires") if f.name == "expires" else F.col(f.name)
-                         for f in MARKET_ORDERS.fields])
+    return _shaped(rows, [F.col("expires_at").alias("expires") if f.name == "expires" else F.col(f.name)
+                          for f in MARKET_ORDERS.fields], files)
 
 
-def read_account_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Each character's wallet, open orders and trades, with character_id from the path.
+FEEDS = {
+    "wallet": T.StructType([T.StructField("character_id", T.LongType()), T.StructField("balance", T.DoubleType())]),
+    "orders": CHARACTER_ORDERS,
+    "wallet_transactions": WALLET_TRANSACTIONS,
+}
+
 
-    A resource whose folder is missing gives an empty table instead of failing, and
-    a feed whose request failed is skipped; the wallet body is a bare number and is
-    read as text.
+def read_account_feed(spark: SparkSession, root: str, resource: str, files: list[str] | None = None) -> DataFrame:
+    """One resource of all characters, with character_id from the path; failed requests are skipped.
+
+    The wallet body is a bare number and is read as text.
     """
-    base = f"{root.rstrip('/')}/accounts"
-    out = {}
-    specs = {
-        "orders": T.StructType([f for f in CHARACTER_ORDERS.fields]),
-        "wallet_transactions": T.StructType([f for f in WALLET_TRANSACTIONS.fields]),
-    }
-    for resource, schema in specs.items():
-        folder = f"{base}/{resource}"
-        if path_exists(spark, folder):
-            rows = spark.read.schema(schema).option("multiLine", True).option("basePath", folder).json(folder)
-            out[resource] = _fetched(spark, rows, root, schema.fieldNames()[0])
-        else:
-            out[resource] = spark.createDataFrame([], schema)
-    folder = f"{base}/wallet"
-    wallet_schema = "character_id long, balance double"
-    if path_exists(spark, folder):
-        text = spark.read.option("basePath", folder).text(folder).select(
-            F.col("character_id").cast("long"), F.trim("value").try_cast("double").alias("balance"), "_metadata")
-        out["wallet"] = _fetched(spark, text, root, "balance").drop("_metadata")
-    else:
-        out["wallet"] = spark.createDataFrame([], wallet_schema)
-    return out
-
-
-def read_locations(spark: SparkSession, root: str) -> DataFrame:
+    schema, folder = FEEDS[resource], f"accounts/{resource}"
+    if resource != "wallet":
+        rows = _bodies(spark, root, folder, schema, files).filter(F.col(schema.fieldNames()[0]).isNotNull())
+        return _shaped(rows, schema.fieldNames(), files)
+    top = f"{root.rstrip('/')}/{folder}"
+    text = spark.read.option("basePath", top).text(files or top).select(
+        F.col("character_id").cast("long"), F.trim("value").try_cast("double").alias("balance"), _relative_path(root).alias("path"))
+    return _shaped(_fetched(spark, text.filter("balance is not null"), root), schema.fieldNames(), files)
+
+
+def read_account_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Each character's wallet, open orders and trades; a resource without a folder gives an empty table."""
+    return {resource: read_account_feed(spark, root, resource) if path_exists(spark, f"{root.rstrip('/')}/accounts/{resource}")
+            else spark.createDataFrame([], schema) for resource, schema in FEEDS.items()}
+
+
+def read_locations(spark: SparkSession, root: str, files: list[str] | None = None) -> DataFrame:
     """Station and structure details as a locations table (kind from the path).
 
     Structures name their system ``solar_system_id``. Failed lookups are skipped.
     """
-    folder = f"{root.rstrip('/')}/locations"
     schema = T.StructType([T.StructField("name", T.StringType()),
                            T.StructField("type_id", T.LongType()),
                            T.StructField("system_id", T.LongType()),
                            T.StructField("solar_system_id", T.LongType()),
                            T.StructField("kind", T.StringType()),
                            T.StructField("location_id", T.LongType())])
-    rows = spark.read.schema(schema).option("multiLine", True).option("basePath", folder).json(folder)
-    rows = _fetched(spark, rows, root, "type_id").withColumn("system_id", F.coalesce("system_id", "solar_system_id"))
-    return rows.select("location_id", "name", "type_id", "system_id",
-                       (F.col("kind") == "station").alias("is_station"))
+    rows = _bodies(spark, root, "locations", schema, files).filter("type_id is not null")
+    return _shaped(rows, ["location_id", "name", "type_id", F.coalesce("system_id", "solar_system_id").alias("system_id"),
+                          (F.col("kind") == "station").alias("is_station")], files)
 
 
-def read_kill_index(spark: SparkSession, root: str) -> DataFrame:
+def read_kill_index(spark: SparkSession, root: str, files: list[str] | None = None) -> DataFrame:
     """Kill index pages as (killmail_id, system_id, page, zkb).
 
     The value and the location may come as ``totalValue`` and ``locationID``. Failed pages are skipped.
     """
-    folder = f"{root.rstrip('/')}/kill_index"
     zkb = T.StructType([*ZKB.fields, T.StructField("totalValue", T.DoubleType()), T.StructField("locationID", T.LongType())])
     schema = T.StructType([T.StructField("killmail_id", T.LongType()), T.StructField("zkb", zkb),
                            T.StructField("system_id", T.LongType()),
                            T.StructField("page", T.IntegerType())])
-    rows = spark.read.schema(schema).option("multiLine", True).option("basePath", folder).json(folder)
+    rows = _bodies(spark, root, "kill_index", schema, files).filter("killmail_id is not null")
     other = {"total_value": "totalValue", "location_id": "locationID"}
     fields = [F.coalesce(f"zkb.{f.name}", f"zkb.{other.get(f.name, f.name)}").alias(f.name) for f in ZKB.fields]
-    return _fetched(spark, rows, root, "killmail_id").select("killmail_id", "system_id", "page", F.struct(*fields).alias("zkb"))
+    return _shaped(rows, ["killmail_id", "system_id", "page", F.struct(*fields).alias("zkb")], files)
 
 
-def read_kill_details(spark: SparkSession, root: str) -> DataFrame:
+def read_kill_details(spark: SparkSession, root: str, files: list[str] | None = None) -> DataFrame:
     """Kill detail records that arrived (one object per file); failed ones are skipped.
 
     Victim and attackers may come as objects of their own, as the public interface gives them.
     """
-    folder = f"{root.rstrip('/')}/kill_details"
     body = T.StructType([f for f in KILL_DETAILS.fields if f.name != "hash"]
                         + [T.StructField("victim", T.StructType([T.StructField("ship_type_id", T.LongType()),
                                                                  T.StructField("character_id", T.LongType())])),
                            T.StructField("attackers", T.ArrayType(T.StructType([T.StructField("final_blow", T.BooleanType())]))),
                            T.StructField("hash", T.StringType())])
-    rows = spark.read.schema(body).option("multiLine", True).option("basePath", folder).json(folder)
-    rows = _fetched(spark, rows, root, "killmail_id")
+    rows = _bodies(spark, root, "kill_details", body, files).filter("killmail_id is not null")
     nested = {"victim_ship_type_id": F.col("victim.ship_type_id"), "victim_character_id": F.col("victim.character_id"),
               "attacker_count": F.size("attackers")}
-    return rows.select(*[F.coalesce(f.name, nested.get(f.name, F.col(f.name))).alias(f.name) for f in KILL_DETAILS.fields])
+    return _shaped(rows, [F.coalesce(f.name, nested.get(f.name, F.col(f.name))).alias(f.name) for f in KILL_DETAILS.fields], files)
 
 
 def read_logins(spark: SparkSession, root: str) -> DataFrame:
@@ -322,55 +322,72 @@ def read_all_history_files(spark: SparkSession, root: str) -> DataFrame:
     return _history_csv(spark, pattern)
 
 
+def read_region_names(spark: SparkSession, root: str) -> DataFrame:
+    """The names of regions (region_id, region_name); failed lookups are skipped."""
+    if not path_exists(spark, f"{root.rstrip('/')}/regions"):
+        return spark.createDataFrame([], "region_id long, region_name string")
+    schema = T.StructType([T.StructField("region_id", T.LongType()), T.StructField("name", T.StringType())])
+    return _bodies(spark, root, "regions", schema, None).filter("name is not null").groupBy("region_id").agg(F.max("name").alias("region_name"))
+
+
+def _named_systems(spark: SparkSession, root: str) -> DataFrame:
+    systems = read_system_dump(spark, f"{root}/dimensions/mapSolarSystems.csv.bz2")
+    return systems.join(read_region_names(spark, root), "region_id", "left")
+
+
+def _from_file(rows: DataFrame, file: str) -> DataFrame:
+    return rows.withColumn("landed_from", F.lit(file))
+
+
+#: For each table, the landing folders or files it comes from, and its reader of (spark, root, new files). Tables
+#: in WHOLE depend on several files at once and are read anew from all of them.
+SOURCES = {
+    "item_types": (["dimensions/invTypes.csv.bz2"], lambda s, root, new: _from_file(read_type_dump(s, new[0]), "dimensions/invTypes.csv.bz2")),
+    "packed_volumes": (["dimensions/invVolumes.csv.bz2"], lambda s, root, new: _from_file(read_volume_dump(s, new[0]), "dimensions/invVolumes.csv.bz2")),
+    "solar_systems": (["dimensions/mapSolarSystems.csv.bz2", "regions"], lambda s, root, new: _from_file(_named_systems(s, root), "solar_systems")),
+    "locations": (["locations"], read_locations),
+    "market_history": (["history"], lambda s, root, new: _history_csv(s, new, root)),
+    "market_orders": (["region_orders", "structure_orders"], lambda s, root, new: reduce(DataFrame.unionByName, [
+        read_order_pages(s, root, book, files=pages) for book in ("region", "structure")
+        if (pages := [f for f in new if f"/{book}_orders/" in f])])),
+    "wallets": (["accounts/wallet"], lambda s, root, new: read_account_feed(s, root, "wallet", new)),
+    "wallet_transactions": (["accounts/wallet_transactions"], lambda s, root, new: read_account_feed(s, root, "wallet_transactions", new)),
+    "character_orders": (["accounts/orders"], lambda s, root, new: read_account_feed(s, root, "orders", new)),
+    "characters": (["logins"], lambda s, root, new: _from_file(accounts_after(read_logins(s, root)), "characters")),
+    "kill_index": (["kill_index"], read_kill_index),
+    "kill_details": (["kill_details"], read_kill_details),
+}
+WHOLE = ("solar_systems", "characters")
+
+
 def land_tables(spark: SparkSession, landing: str, tables_root: str) -> dict[str, str]:
-    """Turn a landing folder into the raw tables the jobs read, one Parquet folder each.
+    """Bring the tables under `tables_root` up to the files in a landing folder, reading only what is new.
 
-    Every table whose landed files are present is written under `tables_root`
-    as ``<name>.parquet`` (never over an existing one); absent sources are
-    skipped. The system dump carries no region names, so `region_name` is null
-    there. Returns table name -> written path.
+    A file is new if no earlier run has read it, or if it was written again since; its rows then take the place of
+    those of its earlier version. Each run adds to ``<name>.parquet`` and shows all of its rows at once, when it is
+    done; a stopped run shows none and is done again. Without new files nothing is written. The paths of new files
+    go through the driver, as any listing of files does. Returns table name -> path of the tables with new rows.
     """
-    from tradelens.sources.tables import SCHEMAS, table_path
-    base = landing.rstrip("/")
-    sources = {}
-    if path_exists(spark, f"{base}/dimensions/invTypes.csv.bz2"):
-        sources["item_types"] = lambda: read_type_dump(spark, f"{base}/dimensions/invTypes.csv.bz2")
-    if path_exists(spark, f"{base}/dimensions/invVolumes.csv.bz2"):
-        sources["packed_volumes"] = lambda: read_volume_dump(spark, f"{base}/dimensions/invVolumes.csv.bz2")
-    if path_exists(spark, f"{base}/dimensions/mapSolarSystems.csv.bz2"):
-        sources["solar_systems"] = lambda: read_system_dump(
-            spark, f"{base}/dimensions/mapSolarSystems.csv.bz2").withColumn(
-                "region_name", F.lit(None).cast("string"))
-    if path_exists(spark, f"{base}/locations"):
-        sources["locations"] = lambda: read_locations(spark, base)
-    if path_exists(spark, f"{base}/history"):
-        sources["market_history"] = lambda: read_all_history_files(spark, base)
-    books = [b for b, d in (("region", "region_orders"), ("structure", "structure_orders"))
-             if path_exists(spark, f"{base}/{d}")]
-    if books:
-        def orders():
-            parts = [read_order_pages(spark, base, b) for b in books]
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p)
-            return out
-        sources["market_orders"] = orders
-    if path_exists(spark, f"{base}/accounts"):
-        feeds = read_account_feeds(spark, base)
-        sources["wallets"] = lambda: feeds["wallet"]
-        sources["wallet_transactions"] = lambda: feeds["wallet_transactions"]
-        sources["character_orders"] = lambda: feeds["orders"]
-    if path_exists(spark, f"{base}/logins"):
-        sources["characters"] = lambda: accounts_after(read_logins(spark, base))
-    if path_exists(spark, f"{base}/kill_index"):
-        sources["kill_index"] = lambda: read_kill_index(spark, base)
-    if path_exists(spark, f"{base}/kill_details"):
-        sources["kill_details"] = lambda: read_kill_details(spark, base)
-    written = {}
-    for name, make in sources.items():
-        schema = SCHEMAS[name]
-        df = make().select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        path = table_path(tables_root, name)
-        df.write.mode("errorifexists").parquet(path)
-        written[name] = path
+    base, ledger = landing.rstrip("/"), Ledger(spark, tables_root)
+    present = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(base).select(
+        _relative_path(base, "path").alias("path"), F.col("modificationTime").alias("modified"), "length")
+    read_before = ledger.files()
+    new = present.join(read_before, ["path", "modified", "length"], "left_anti").persist()
+    files = sorted(r.path for r in new.select("path").collect())
+    run, written = ledger.next_landing(), {}
+    for name, (sources, read) in SOURCES.items():
+        found = [f"{base}/{f}" for f in files if any(f == s or f.startswith(f"{s}/") for s in sources)]
+        if found and (name not in WHOLE or path_exists(spark, f"{base}/{sources[0]}")):
+            rows = read(spark, base, found)
+            path = table_path(tables_root, name)
+            ledger.append_rows(path, rows.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields], "landed_from"), run)
+            written[name] = path
+    if files:
+        again = read_before.join(new.select("path"), "path", "left_semi").select(F.col("path").alias("landed_from"), "landing")
+        folders = reduce(lambda c, name: c.when(reduce(Column.__or__, [F.col("landed_from").startswith(s) for s in SOURCES[name][0]]), name),
+                         written, F.when(F.lit(False), ""))
+        whole = spark.createDataFrame([(name, name, old) for name in WHOLE if name in written for old in ledger.landings(name)],
+                                      "table string, landed_from string, landing string")
+        ledger.note(run, list(written), new, again.select(folders.alias("table"), "landed_from", "landing").unionByName(whole))
+    new.unpersist()
     return written

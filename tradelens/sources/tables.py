@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tradelens.sources.ledger import Ledger
+
 L, D, S, B, I = T.LongType(), T.DoubleType(), T.StringType(), T.BooleanType(), T.IntegerType()
 TS, DATE = T.TimestampType(), T.DateType()
 
@@ -87,8 +89,9 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table under `root` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one raw table under `root` with its declared schema; of a landed table, the current rows."""
+    landed = Ledger(spark, root).visible_rows(name, table_path(root, name), SCHEMAS[name])
+    return landed if landed is not None else spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
 class Tables:
