@@ -806,6 +806,83 @@ STREAM_ACTIVITY_BY_HOUR_SQL = ACTIVITY_BY_HOUR_SQL
 INGEST_WALLET_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM wallet_transactions"
 
 
+KILLS_TO_REFETCH_SQL = """
+WITH first AS (
+  SELECT killmail_id, system_id, zkb.hash AS hash FROM kill_index
+  QUALIFY row_number() OVER (PARTITION BY killmail_id ORDER BY page, system_id, zkb.hash NULLS FIRST) = 1
+)
+SELECT killmail_id, system_id, hash,
+  CASE WHEN killmail_id IN (SELECT killmail_id FROM kill_details) THEN 'hash differs' ELSE 'no detail' END AS reason
+FROM first WHERE killmail_id NOT IN (
+  SELECT i.killmail_id FROM kill_index i JOIN kill_details d ON i.killmail_id = d.killmail_id AND i.zkb.hash = d.hash)"""
+
+FETCHES_CTE = """
+ok AS (
+  SELECT kind, resource_id, fetch_id, page, max(response_id) AS response_id FROM landed_responses
+  WHERE status = 200 AND kind IN ('region_orders', 'structure_orders') GROUP BY ALL
+),
+announced AS (
+  SELECT kind, resource_id, fetch_id, greatest(coalesce(min(pages), 1), 1) AS n FROM landed_responses
+  WHERE status = 200 AND page = 1 GROUP BY ALL
+),
+answers AS (
+  SELECT ok.*, n, count(*) OVER (PARTITION BY kind, resource_id, fetch_id) AS landed
+  FROM ok JOIN announced USING (kind, resource_id, fetch_id) WHERE page BETWEEN 1 AND n
+),
+fetched AS (
+  SELECT kind, resource_id, o.order_id, fetch_id, type_id, location_id, is_buy_order, price, volume_remain
+  FROM answers JOIN landed_orders o USING (response_id) WHERE landed = n
+  QUALIFY row_number() OVER (PARTITION BY kind, resource_id, fetch_id, o.order_id ORDER BY page) = 1
+)"""
+
+CURRENT_ORDER_BOOKS_SQL = "WITH " + FETCHES_CTE + """
+SELECT f.* FROM fetched f WHERE fetch_id = (
+  SELECT max(fetch_id) FROM answers a WHERE landed = n AND a.kind = f.kind AND a.resource_id = f.resource_id)"""
+
+PLAYER_MARKET_SALES_SQL = "WITH " + FETCHES_CTE + """,
+times AS (
+  SELECT resource_id, fetch_id, min(fetched_at) AS begun FROM landed_responses
+  WHERE kind = 'structure_orders' AND (resource_id, fetch_id) IN (
+    SELECT (resource_id, fetch_id) FROM answers WHERE landed = n AND kind = 'structure_orders')
+  GROUP BY ALL
+),
+pairs AS (
+  SELECT *, lead(fetch_id) OVER (PARTITION BY resource_id ORDER BY fetch_id) AS later,
+         (epoch_us(last_value(begun) OVER w) - epoch_us(first_value(begun) OVER w)) / 86400e6 AS days
+  FROM times WINDOW w AS (PARTITION BY resource_id ORDER BY fetch_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+),
+sums AS (
+  SELECT a.resource_id AS location_id, a.type_id, any_value(days) AS days,
+    CAST(sum(CASE WHEN b.order_id IS NULL THEN 0 ELSE greatest(a.volume_remain - b.volume_remain, 0) END) AS BIGINT) AS units_sold,
+    CAST(sum(CASE WHEN b.order_id IS NULL THEN 0 ELSE greatest(a.volume_remain - b.volume_remain, 0) END * a.price) AS DOUBLE) AS sold_value,
+    CAST(sum(CASE WHEN b.order_id IS NULL THEN a.volume_remain ELSE 0 END) AS BIGINT) AS units_ended
+  FROM fetched a JOIN pairs p ON a.kind = 'structure_orders' AND a.resource_id = p.resource_id AND a.fetch_id = p.fetch_id
+  LEFT JOIN fetched b ON b.kind = a.kind AND b.resource_id = a.resource_id AND b.fetch_id = p.later AND b.order_id = a.order_id
+  WHERE NOT a.is_buy_order AND p.later IS NOT NULL
+  GROUP BY ALL
+)
+SELECT location_id, type_id, units_sold, sold_value, units_ended, days,
+  CASE WHEN days > 0 THEN units_sold / days END AS velocity FROM sums"""
+
+LANDED_RESPONSE_AUDIT_SQL = """
+WITH tried AS (
+  SELECT kind, resource_id, fetch_id, page, bool_or(coalesce(status = 200, false)) AS landed,
+    list(status ORDER BY response_id DESC)[1] AS last
+  FROM landed_responses GROUP BY ALL
+),
+announced AS (
+  SELECT kind, resource_id, fetch_id, min(pages) AS n FROM landed_responses WHERE status = 200 AND page = 1 GROUP BY ALL
+),
+untried AS (
+  SELECT kind, sum(n - 1 - (SELECT count(*) FROM tried t WHERE t.kind = a.kind AND t.resource_id = a.resource_id
+                            AND t.fetch_id = a.fetch_id AND t.page BETWEEN 2 AND a.n)) AS pages
+  FROM announced a WHERE n > 1 GROUP BY kind
+)
+SELECT kind, count(*) FILTER (landed) AS fetched, count(*) FILTER (NOT landed AND last IS NOT NULL) AS failed,
+  CAST(count(*) FILTER (NOT landed AND last IS NULL) + coalesce(any_value(untried.pages), 0) AS BIGINT) AS missing
+FROM tried LEFT JOIN untried USING (kind) GROUP BY kind"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL stating its result with default parameters."""
     return {
@@ -869,4 +946,8 @@ def oracle_queries() -> dict[str, str]:
         "stream_order_snapshots": STREAM_ORDER_SNAPSHOTS_SQL,
         "stream_activity_by_hour": STREAM_ACTIVITY_BY_HOUR_SQL,
         "ingest_wallet_transactions": INGEST_WALLET_TRANSACTIONS_SQL,
+        "kills_to_refetch": KILLS_TO_REFETCH_SQL,
+        "current_order_books": CURRENT_ORDER_BOOKS_SQL,
+        "landed_response_audit": LANDED_RESPONSE_AUDIT_SQL,
+        "player_market_sales": PLAYER_MARKET_SALES_SQL,
     }

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.plans import activity, catalog, history, hubs, market, portfolio, reports, streams, trading
+from tradelens.plans import activity, catalog, fetches, history, hubs, market, portfolio, reports, streams, trading
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "import_opportunities": market.import_opportunities,
@@ -78,6 +78,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "stream_hourly_kills": streams.stream_hourly_kills,
         "stream_activity_by_hour": streams.stream_activity_by_hour,
         "ingest_wallet_transactions": streams.ingest_wallet_transactions,
+        "kills_to_refetch": streams.kills_to_refetch,
+        "current_order_books": fetches.current_order_books,
+        "landed_response_audit": fetches.landed_response_audit,
+        "player_market_sales": fetches.player_market_sales,
         "trade_lots": trading.trade_lots,
         "haul_profits": trading.haul_profits,
         "hub_arbitrage": trading.hub_arbitrage,

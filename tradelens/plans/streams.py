@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.plans.common import AS_OF, as_of_and_today, store_folder, tables
 from tradelens.streaming import jobs
+from tradelens.streaming.kills import read_kills_to_refetch, update_kills
 
 
 def _glob(name: str) -> str:
@@ -60,3 +61,10 @@ def ingest_wallet_transactions(spark: SparkSession, root: str,
     jobs.ingest_wallet_transactions(spark, root, f"{base}/table", f"{base}/checkpoint",
                                     glob=_glob("wallet_transactions"))
     return jobs.read_trade_table(spark, f"{base}/table")
+
+
+def kills_to_refetch(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Indexed kills whose details never arrived or do not match, kept by streams of both."""
+    store = store_folder(spark, store_root, "kills_to_refetch")
+    update_kills(spark, root, store)
+    return read_kills_to_refetch(spark, store)

@@ -12,9 +12,10 @@ on HDFS, object stores and local disk.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,11 +57,16 @@ def remove_written(spark: SparkSession, path: str) -> None:
 
 
 class VersionedTable:
-    """A table replaced as a whole by writing a new version, then switching to it."""
+    """A table replaced as a whole by writing a new version, then switching to it.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With `keep`, of the versions that this object writes only the last ones stay; those of others always do.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.keep = keep
+        self.written: list[str] = []
 
     def committed_versions(self) -> list[int]:
         out = []
@@ -95,9 +101,71 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        self.written.append(target)
+        while self.keep and len(self.written) > self.keep:
+            remove_written(self.spark, self.written.pop(0))
         return target
 
 
+class PartedTable:
+    """A table in parts, of which a write replaces only those that it names.
+
+    Each write puts the new rows of its parts into folders of their own, then switches to them all at once by a
+    small table that names the current folder of every part. A stopped write changes nothing. Folders that this
+    object wrote itself are removed once they are two writes old; those of others stay.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.rows = f"{path.rstrip('/')}/rows"
+        self.schema = schema
+        self.current = VersionedTable(spark, f"{path.rstrip('/')}/current", keep=2)
+        self.old: list[list[str]] = []
+        self._writes: set[str] = set()
+
+    def parts(self) -> dict[str, str]:
+        """The current folder of each part that has rows."""
+        table = self.current.read()
+        return {} if table is None else {r.part: r.folder for r in table.collect()}
+
+    def read(self, parts: Sequence | None = None) -> DataFrame:
+        """The current rows, or those of some parts alone."""
+        known = self.parts()
+        folders = [known[p] for p in (known if parts is None else map(str, parts)) if p in known]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.rows}/{f}" for f in folders])
+
+    def replace(self, df: DataFrame, part: Column, parts: Sequence) -> None:
+        """Let `df`, dealt by the expression `part`, be all rows of `parts`; the others stay as they are."""
+        write = uuid.uuid4().hex[:12]
+        target = df.select(*self.schema.fieldNames(), F.lit(write).alias("write"), part.cast("string").alias("part"))
+        target.write.mode("append").partitionBy("write", "part").parquet(self.rows)
+        new = {name.partition("=")[2]: f"write={write}/{name}" for name in list_dirs(self.spark, f"{self.rows}/write={write}")}
+        if not set(new) <= set(map(str, parts)):
+            raise ValueError(f"rows outside the replaced parts: {sorted(set(new) - set(map(str, parts)))[:5]}")
+        before = self.parts()
+        after = {p: f for p, f in before.items() if p not in set(map(str, parts))} | new
+        self.current.write(self.spark.createDataFrame(sorted(after.items()), "part string, folder string").coalesce(1))
+        while len(self.old) > 1:
+            for folder in self.old.pop(0):
+                remove_written(self.spark, f"{self.rows}/{folder}")
+        mine = {f for f in before.values() if f.partition("/")[0] in self._writes} - set(after.values())
+        self.old.append(sorted(mine))
+        self._writes.add(f"write={write}")
+
+
+def upsert_parts(table: PartedTable, updates: DataFrame, key: Sequence[str], buckets: int = 64) -> None:
+    """Insert or update whole rows by key in a table hashed by it, rewriting only the buckets that `updates` touches.
+
+    `updates` holds each key once at most and has the table's columns.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
+    touched = [r.b for r in updates.select(bucket.alias("b")).distinct().collect()]
+    kept = table.read(touched).join(updates.select(*key), list(key), "left_anti")
+    table.replace(kept.unionByName(updates.select(*table.schema.fieldNames())), bucket, touched)
+
+
 def validate_schema(df: DataFrame, expected: T.StructType, by_name: bool = False) -> None:
     """Raise unless `df` has the expected column names and types.
 

@@ -67,6 +67,14 @@ KILL_DETAILS = _schema(
     ("killmail_id", L), ("hash", S), ("killmail_time", TS), ("solar_system_id", L),
     ("victim_ship_type_id", L), ("victim_character_id", L), ("attacker_count", I))
 
+LANDED_RESPONSES = _schema(
+    ("response_id", L), ("kind", S), ("resource_id", L), ("fetch_id", L), ("page", I), ("pages", I),
+    ("status", I), ("fetched_at", TS))
+
+LANDED_ORDERS = _schema(
+    ("order_id", L), ("response_id", L), ("type_id", L), ("location_id", L), ("is_buy_order", B),
+    ("price", D), ("volume_remain", L), ("volume_total", L), ("issued", TS))
+
 SCHEMAS: dict[str, T.StructType] = {
     "item_types": ITEM_TYPES,
     "packed_volumes": PACKED_VOLUMES,
@@ -80,6 +88,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "character_orders": CHARACTER_ORDERS,
     "kill_index": KILL_INDEX,
     "kill_details": KILL_DETAILS,
+    "landed_responses": LANDED_RESPONSES,
+    "landed_orders": LANDED_ORDERS,
 }
 
 

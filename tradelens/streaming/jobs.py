@@ -54,7 +54,7 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: st
     return reader.parquet(folder)
 
 
-def _run(stream_writer, checkpoint: str, available_now: bool = True):
+def run_stream(stream_writer, checkpoint: str, available_now: bool = True):
     writer = stream_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -97,7 +97,7 @@ def stream_market_history(spark: SparkSession, folder: str, store: str, checkpoi
         if stored is not None:
             VersionedTable(spark, f"{store}_velocity").write(hist.market_velocity(stored, today))
 
-    return _run(stream.writeStream.foreachBatch(each_batch), checkpoint, available_now)
+    return run_stream(stream.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
 
 # ------------------------------------------------------------------ order snapshots
@@ -164,7 +164,7 @@ def stream_order_snapshots(spark: SparkSession, folder: str, store: str, checkpo
                     remove_written(spark, mine.pop(0))
         part.unpersist()
 
-    return _run(stream.writeStream.foreachBatch(each_batch), checkpoint, available_now)
+    return run_stream(stream.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
 
 # ------------------------------------------------------------------ kill counts
@@ -242,7 +242,7 @@ def stream_hourly_kills(spark: SparkSession, folder: str, kill_index, out: str,
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         _count_kills(spark, batch, kill_index, out)
 
-    return _run(details.writeStream.foreachBatch(each_batch), checkpoint, available_now)
+    return run_stream(details.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
 
 # ------------------------------------------------------------------ trades
@@ -278,4 +278,4 @@ def ingest_wallet_transactions(spark: SparkSession, folder: str, table: str, che
         rows.select(*[f.name for f in TRADE_STORE.fields]).write.mode("append") \
             .partitionBy("day").parquet(table)
 
-    return _run(stream.writeStream.foreachBatch(each_batch), checkpoint, available_now)
+    return run_stream(stream.writeStream.foreachBatch(each_batch), checkpoint, available_now)
