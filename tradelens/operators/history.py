@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions import parse_http_date, round2, utc_day
@@ -50,6 +50,27 @@ def splice_history(stored: DataFrame, raw: DataFrame, today: dt.date, high_water
     return conform_history(keep).unionByName(conform_history(new))
 
 
+def daily_trades(history: DataFrame) -> DataFrame:
+    """Per day, region and type what a summary of any span of days needs: volume `v`, rows `n`, largest average `a`."""
+    return history.groupBy("region_id", "type_id", "date").agg(
+        F.sum("volume").alias("v"), F.count(F.lit(1)).alias("n"), F.max("average").alias("a"))
+
+
+def velocity_of_days(days: DataFrame, today: Column, *keys: str) -> DataFrame:
+    """The velocity summary of `daily_trades` rows, one row for each of `keys`; `today` is a date, or a key."""
+    agg = (days.groupBy(*keys)
+           .agg(F.sum("v").cast("long").alias("agg_vol"),
+                F.min("date").alias("list_date"),
+                F.sum("n").cast("long").alias("records"),
+                F.max_by("a", F.when(F.col("a").isNotNull(), F.col("date"))).alias("last_avg")))
+    age = F.datediff(today, F.col("list_date")).cast("double")
+    return agg.select(
+        *keys, "agg_vol", "list_date", "records",
+        round2(F.col("last_avg")).alias("last_price_avg"),
+        round2(F.try_divide(F.col("agg_vol").cast("double"), age)).alias("velocity"),
+        round2(F.try_divide(F.col("records").cast("double"), age)).alias("sale_chance"))
+
+
 def market_velocity(history: DataFrame, today: dt.date) -> DataFrame:
     """Per region and type: volume, first date, rows, last average, velocity, sale chance.
 
@@ -61,21 +82,36 @@ def market_velocity(history: DataFrame, today: dt.date) -> DataFrame:
     count, largest average), then per type with ``max_by`` over the dates. A
     (region, type) holds at most one row per day and copies, so no key is hot.
     """
-    per_day = (history.repartition("region_id", "type_id")
-               .groupBy("region_id", "type_id", "date")
-               .agg(F.sum("volume").alias("v"), F.count(F.lit(1)).alias("n"),
-                    F.max("average").alias("a")))
-    agg = (per_day.groupBy("region_id", "type_id")
-           .agg(F.sum("v").cast("long").alias("agg_vol"),
-                F.min("date").alias("list_date"),
-                F.sum("n").cast("long").alias("records"),
-                F.max_by("a", F.when(F.col("a").isNotNull(), F.col("date"))).alias("last_avg")))
-    age = F.datediff(F.lit(today), F.col("list_date")).cast("double")
-    return agg.select(
-        "region_id", "type_id", "agg_vol", "list_date", "records",
-        round2(F.col("last_avg")).alias("last_price_avg"),
-        round2(F.try_divide(F.col("agg_vol").cast("double"), age)).alias("velocity"),
-        round2(F.try_divide(F.col("records").cast("double"), age)).alias("sale_chance"))
+    return velocity_of_days(daily_trades(history.repartition("region_id", "type_id")), F.lit(today), "region_id", "type_id")
+
+
+def velocity_by_day(days: DataFrame, todays: list[dt.date]) -> DataFrame:
+    """The velocity summary as of each of `todays` (`day`), from `daily_trades` rows in one pass."""
+    window = F.filter(F.array(*map(F.lit, todays)), lambda t: F.datediff(t, F.col("date")).between(REBASE_END_LAG, REBASE_DAYS))
+    return velocity_of_days(days.withColumn("day", F.explode(window)), F.col("day"), "day", "region_id", "type_id")
+
+
+#: Registers of a sketch as a power of two: at 2^14 the standard error is under one percent.
+SKETCH_SIZE = 14
+
+
+def daily_items(history: DataFrame) -> DataFrame:
+    """Per day and region a sketch (`items`) of the types traded, 16 KB at most, that merges with other days'."""
+    return history.groupBy("date", "region_id").agg(F.hll_sketch_agg("type_id", SKETCH_SIZE).alias("items"))
+
+
+def items_by_period(sketches: DataFrame, first: dt.date, last: dt.date, lengths: tuple[int, ...]) -> DataFrame:
+    """Roughly how many types each region traded in the `days` days up to each `last_day` from `first` to `last`.
+
+    A region has a row a day, whatever it trades, so its days fit in one window.
+    """
+    spine = sketches.select("region_id").distinct().select(
+        "region_id", F.explode(F.sequence(F.lit(first - dt.timedelta(days=max(lengths))), F.lit(last))).alias("date"))
+    by_day = Window.partitionBy("region_id").orderBy(F.unix_date("date"))
+    merged = [F.hll_union_agg("items").over(by_day.rangeBetween(1 - n, 0)).alias(f"last_{n}") for n in lengths]
+    wide = spine.join(sketches, ["region_id", "date"], "left").select("region_id", F.col("date").alias("last_day"), *merged)
+    spans = F.array(*[F.struct(F.lit(n).alias("days"), F.hll_sketch_estimate(f"last_{n}").alias("items")) for n in lengths])
+    return wide.filter(F.col("last_day") >= F.lit(first)).select("region_id", "last_day", F.inline(spans)).filter("items > 0")
 
 
 def velocity_leaders(velocity: DataFrame, n: int = 10) -> DataFrame:

@@ -32,6 +32,15 @@ def report_page(report: DataFrame, term: str, sort: Sequence[Column], page: int
             .select("position", *report.columns))
 
 
+def rank_stored(stored: DataFrame, rows_per_part: int) -> DataFrame:
+    """`stored`, written in sort order with its `run` and `row`, with each row's position and its part of the report."""
+    runs = stored.groupBy("run").agg(F.min("row").alias("first"), F.count("*").alias("size"))  # one row for each written partition
+    before = F.sum("size").over(Window.orderBy("run")) - F.col("size")
+    position = F.col("row") - F.col("first") + F.col("before") + 1
+    ranked = stored.join(F.broadcast(runs.select("run", "first", before.alias("before"))), "run").withColumn("position", position)
+    return ranked.drop("run", "row", "first", "before").withColumn("part", F.floor((F.col("position") - 1) / rows_per_part))
+
+
 def formatted_money_report(report: DataFrame, keys: Sequence[str], money: Sequence[str],
                            ratios: Sequence[str]) -> DataFrame:
     """Display text: thousands separators for money columns, two-decimal percentages for ratios."""

@@ -8,6 +8,7 @@ splice prune whole days; each rebuild or update is written as a new version.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from tradelens.operators import history as hist
 from tradelens.operators.refresh import due_datasets
 from tradelens.plans.common import AS_OF, as_of_and_today, store_folder, tables
-from tradelens.sources.store import VersionedTable, append_freshness, path_exists
+from tradelens.sources.store import PartedTable, VersionedTable, append_freshness, path_exists
 
 # The update job starts from a store rebuilt at this earlier instant.
 EARLIER_STORE_AS_OF = "2026-10-20 12:00:00+00:00"
@@ -121,6 +122,65 @@ def market_velocity(spark: SparkSession, root: str, as_of=AS_OF,
                          "last_price_avg", "velocity", "sale_chance")
 
 
+def _days(first: dt.date, last: dt.date) -> list[dt.date]:
+    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+
+
+DAILY_TRADES = T.StructType([
+    T.StructField("region_id", T.LongType()), T.StructField("type_id", T.LongType()), T.StructField("date", T.DateType()),
+    T.StructField("v", T.LongType()), T.StructField("n", T.LongType()), T.StructField("a", T.DoubleType())])
+DAILY_ITEMS = T.StructType([T.StructField("date", T.DateType()), T.StructField("region_id", T.LongType()), T.StructField("items", T.BinaryType())])
+VELOCITY_BY_DAY = T.StructType([T.StructField("day", T.DateType()), *[VELOCITY_SCHEMA[c] for c in (
+    "region_id", "type_id", "agg_vol", "list_date", "records", "last_price_avg", "velocity", "sale_chance")]])
+
+
+def add_days(table: PartedTable, raw: DataFrame, summarize, first: dt.date, last: dt.date, again: Sequence[dt.date] = ()) -> list[dt.date]:
+    """Summarize the days first..last of `raw` that `table` lacks, and those of `again`, which were published anew.
+
+    Only the rows of these days are read. Returns the days added.
+    """
+    known = table.parts()
+    new = [d for d in _days(first, last) if str(d) not in known or d in again]
+    if new:
+        rows = summarize(raw.filter(F.col("date").isin(new)))
+        empty = table.spark.createDataFrame([(d,) for d in new], "date date")
+        table.replace(rows.unionByName(empty, allowMissingColumns=True), F.col("date"), new)
+    return new
+
+
+def velocity_history(spark: SparkSession, root: str, as_of=AS_OF, days: int = 10, again: Sequence[dt.date] = (),
+                     store_root: str | None = None) -> DataFrame:
+    """The velocity summary as it stood on each of the last `days` days.
+
+    Each history day is summarized once and stored. A further day reads its own rows and the stored summaries, and
+    so does every day whose window holds one of `again`, the days that were published anew.
+    """
+    _, today = as_of_and_today(as_of)
+    store = store_folder(spark, store_root, "velocity_history")
+    trades, summaries = PartedTable(spark, f"{store}/trades", DAILY_TRADES), PartedTable(spark, f"{store}/summaries", VELOCITY_BY_DAY)
+    wanted = _days(today - dt.timedelta(days=days - 1), today)
+    first, last = wanted[0] - dt.timedelta(days=hist.REBASE_DAYS), today - dt.timedelta(days=hist.REBASE_END_LAG)
+    add_days(trades, tables(spark, root).market_history, hist.daily_trades, first, last, again)
+    known = summaries.parts()
+    new = [t for t in wanted if str(t) not in known or any(hist.REBASE_END_LAG <= (t - d).days <= hist.REBASE_DAYS for d in again)]
+    if new:
+        window = _days(new[0] - dt.timedelta(days=hist.REBASE_DAYS), last)
+        summaries.replace(hist.velocity_by_day(trades.read(window).filter("n > 0"), new), F.col("day"), new)
+    return summaries.read(wanted)
+
+
+def items_traded_by_period(spark: SparkSession, root: str, first: dt.date = dt.date(2026, 8, 1), last: dt.date = dt.date(2026, 11, 1),
+                           lengths: tuple[int, ...] = (7, 30, 90), store_root: str | None = None) -> DataFrame:
+    """Roughly how many different types each region traded in the spans of `lengths` days that end on first..last.
+
+    The answer comes from one sketch per region and day. They are stored, so further spans read no history again.
+    """
+    sketches = PartedTable(spark, f"{store_folder(spark, store_root, 'items_traded')}/items", DAILY_ITEMS)
+    start = first - dt.timedelta(days=max(lengths) - 1)
+    add_days(sketches, tables(spark, root).market_history, hist.daily_items, start, last)
+    return hist.items_by_period(sketches.read(_days(start, last)).filter("items is not null"), first, last, lengths)
+
+
 def region_velocity_leaders(spark: SparkSession, root: str, as_of=AS_OF, n: int = 10) -> DataFrame:
     """The `n` fastest-selling types of every region by velocity."""
     _, today = as_of_and_today(as_of)

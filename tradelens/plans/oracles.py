@@ -9,6 +9,8 @@ they are UTC whatever the session zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 # ---------------------------------------------------------------- shared parts
 
 ROUND2 = "(round_even(({x}) * 100, 0) / 100 + CAST(0 AS DOUBLE))"
@@ -806,6 +808,28 @@ STREAM_ACTIVITY_BY_HOUR_SQL = ACTIVITY_BY_HOUR_SQL
 INGEST_WALLET_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM wallet_transactions"
 
 
+def _page_sql(report: str, integers: list[str], texts: list[str], sort: str, size: int) -> str:
+    """The first page of the rows of `report` with 'ore' in a text or in an integer's digits."""
+    found = " OR ".join([*[f"contains(CAST({c} AS VARCHAR), 'ore')" for c in integers], *[f"contains(lower({c}), 'ore')" for c in texts]])
+    return f"""WITH report AS ({report}),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY {sort}) AS INTEGER) AS position, * FROM report WHERE {found})
+SELECT * FROM ranked WHERE position <= {size}"""
+
+
+OPEN_POSITIONS_PAGE_SQL = _page_sql(OPEN_POSITIONS_SQL, ["type_id", "volume_remain", "shelf_life"], ["portfolio_id", "type_name"],
+                                    "current_roi NULLS LAST, portfolio_id, type_id", 50)
+IMPORT_OPPORTUNITIES_PAGE_SQL = _page_sql(IMPORT_OPPORTUNITIES_SQL, ["type_id", "records", "stock_remaining", "order_count"], ["type_name"],
+                                          "ppd DESC NULLS LAST, type_id", 20)
+
+
+def _velocity_history_sql(last: dt.date, days: int) -> str:
+    parts = [(last - dt.timedelta(days=i + 90), last - dt.timedelta(days=i + 2), last - dt.timedelta(days=i)) for i in range(days)]
+    return "\nUNION ALL\n".join(f"SELECT DATE '{today}' AS day, * FROM (WITH {velocity_ctes(str(a), str(b), str(today))} SELECT * FROM velocity)"
+                                for a, b, today in parts)
+
+
+VELOCITY_HISTORY_SQL = _velocity_history_sql(dt.date(2026, 11, 2), 10)
+
 KILLS_TO_REFETCH_SQL = """
 WITH first AS (
   SELECT killmail_id, system_id, zkb.hash AS hash FROM kill_index
@@ -946,6 +970,9 @@ def oracle_queries() -> dict[str, str]:
         "stream_order_snapshots": STREAM_ORDER_SNAPSHOTS_SQL,
         "stream_activity_by_hour": STREAM_ACTIVITY_BY_HOUR_SQL,
         "ingest_wallet_transactions": INGEST_WALLET_TRANSACTIONS_SQL,
+        "open_positions_page": OPEN_POSITIONS_PAGE_SQL,
+        "import_opportunities_page": IMPORT_OPPORTUNITIES_PAGE_SQL,
+        "velocity_history": VELOCITY_HISTORY_SQL,
         "kills_to_refetch": KILLS_TO_REFETCH_SQL,
         "current_order_books": CURRENT_ORDER_BOOKS_SQL,
         "landed_response_audit": LANDED_RESPONSE_AUDIT_SQL,

@@ -78,6 +78,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "stream_hourly_kills": streams.stream_hourly_kills,
         "stream_activity_by_hour": streams.stream_activity_by_hour,
         "ingest_wallet_transactions": streams.ingest_wallet_transactions,
+        "open_positions_page": reports.open_positions_page,
+        "import_opportunities_page": reports.import_opportunities_page,
+        "velocity_history": history.velocity_history,
+        "items_traded_by_period": history.items_traded_by_period,
         "kills_to_refetch": streams.kills_to_refetch,
         "current_order_books": fetches.current_order_books,
         "landed_response_audit": fetches.landed_response_audit,
