@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 from pathlib import Path
 
 import numpy as np
@@ -37,6 +38,18 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def lean(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """`task`, a function of Arrow batches, giving unused memory back at its end: its worker lives on for other tasks."""
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        try:
+            yield from task(batches)
+        finally:
+            import pyarrow as pa
+            pa.default_memory_pool().release_unused()
+    return run
+
+
 def join_small(left: DataFrame, right: DataFrame, on, how: str, most_rows: int = 100_000) -> DataFrame:
     """Join `right`, a table already written, by broadcast if it is counted small, else by shuffle."""
     small = right.limit(most_rows + 1).count() <= most_rows

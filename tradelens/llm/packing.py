@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import materialize
+from tradelens.llm.common import lean, materialize
 from tradelens.llm.tokens import default_tokenizer, word_encoder
 
 #: Tasks, or groups of tasks, whose leftovers are packed together.
@@ -100,6 +100,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, length: int = 2048, end_
     path = tokenizer or default_tokenizer()
     end = end_id.to_bytes(4, "little")
 
+    @lean
     def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         packer = _Packer(length, most_open, least_cut, task * TASK, task)
@@ -111,6 +112,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, length: int = 2048, end_
                                     encoder.encode([t or "" for t in texts.slice(at, 256).to_pylist()])):
                     packer.add(doc, 0, ids + end, len(ids) // 4 + 1)
                 yield packer.take()
+        encoder.forget()
         packer.finish(closed=False)
         yield packer.take()
 

@@ -52,6 +52,11 @@ class WordEncoder:
         self._pieces: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Empty the caches, for a worker that may have other work next."""
+        self._pieces.clear()
+        self._words.clear()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes of four per id."""
         for known, most in ((self._pieces, CACHED_PIECES), (self._words, CACHED_WORDS)):

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.llm.common import lean
+
 #: A-Z become a-z, and ASCII characters other than letters become spaces.
 _FOLD = bytes(c if c > 127 or chr(c).islower() else c + 32 if chr(c).isupper() else 32 for c in range(256))
 #: Bytes of the beginnings of longer words that are counted as stems.
@@ -93,6 +95,7 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.intercept + self.slope * surprise))))
 
 
+@lean
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many documents each word and stem is: of all, of toxic and of clean ones."""
     counts = Counter(), Counter(), Counter()
@@ -164,6 +167,7 @@ def train(docs: DataFrame, labels: DataFrame, most_labels: int = 200_000, most_t
                .filter(F.col("z") >= least_z).orderBy(F.desc("z"), "word").limit(most_terms).collect())
     model = ToxicityModel({bytes(r.word): r.odds for r in telling}, cost, 1.0, 1.0)
 
+    @lean
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -205,6 +209,7 @@ def score(docs: DataFrame, model: ToxicityModel, least_surprise: float = 3.0) ->
     is a row for every row of `docs`, repeated ones and those without doc_id included; other columns
     are ignored.
     """
+    @lean
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores, found = [], []
