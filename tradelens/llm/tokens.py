@@ -15,9 +15,8 @@ from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 
-#: Space-separated pieces and words that a worker remembers, and the longest that it remembers.
-CACHED_PIECES = 500_000
-CACHED_WORDS = 800_000
+#: Space-separated pieces and words that a worker remembers, together, and the longest that it remembers.
+CACHED = 500_000
 CACHED_LENGTH = 64
 
 _LATIN = [chr(c) for c in [*range(0x21, 0x7F), *range(0xA1, 0x250)]]
@@ -49,26 +48,23 @@ class WordEncoder:
         self._by_word = Tokenizer(self._whole.model)
         self._by_word.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self._pieces: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}  # pieces and words alike: a word by itself is a piece with the same ids
 
     def forget(self) -> None:
-        """Empty the caches, for a worker that may have other work next."""
-        self._pieces.clear()
-        self._words.clear()
+        """Empty the cache, for a worker that may have other work next."""
+        self._known.clear()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes of four per id."""
-        for known, most in ((self._pieces, CACHED_PIECES), (self._words, CACHED_WORDS)):
-            if len(known) > most:
-                known.clear()
+        if len(self._known) > CACHED:
+            self._known.clear()
         return [self._encode(text) for text in texts]
 
     def _encode(self, text: str) -> bytes:
         if "<|" in text or not _PLAIN.fullmatch(text):
             return _as_bytes(self._whole.encode(text, add_special_tokens=False).ids)
         pieces = text.replace("\n", " ").split(" ")
-        found = list(map(self._pieces.get, pieces))
+        found = list(map(self._known.get, pieces))
         if None in found:
             fresh = self._encode_pieces({piece for piece, ids in zip(pieces, found) if ids is None})
             found = [fresh[piece] if ids is None else ids for piece, ids in zip(pieces, found)]
@@ -76,7 +72,7 @@ class WordEncoder:
 
     def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
         words = {piece: _WORDS.findall(unicodedata.normalize("NFC", piece).lower()) for piece in pieces}
-        known = self._words
+        known = self._known
         new = list({word for found in words.values() for word in found if word not in known})
         ids = {}
         if new:
@@ -85,7 +81,7 @@ class WordEncoder:
                 ids[new[at]] = _as_bytes([i for _, i in of_word])
             known.update((word, i) for word, i in ids.items() if len(word) <= CACHED_LENGTH)
         fresh = {piece: b"".join([known[w] if w in known else ids[w] for w in found]) for piece, found in words.items()}
-        self._pieces.update((piece, i) for piece, i in fresh.items() if len(piece) <= CACHED_LENGTH)
+        known.update((piece, i) for piece, i in fresh.items() if len(piece) <= CACHED_LENGTH)
         return fresh
 
 
