@@ -93,6 +93,21 @@ def test_words_shared_before_a_frequent_phrase_are_found_across_batches(docs, sm
     assert got == covered(made, 50, later=False)
 
 
+def test_passages_among_many_partial_copies_are_found(docs):
+    # Made-up texts: two share 50 words, 40 others hold the first 48 of these and 40 the last 48.
+    rng = random.Random(8)
+    made = []
+    for _ in range(12):
+        passage = words(rng, 50)
+        made += [words(rng, 45) + part + words(rng, 45) for part in [passage] * 2 + [passage[:48]] * 40 + [passage[2:]] * 40]
+    rng.shuffle(made)
+    made = {i: " ".join(text) for i, text in enumerate(made)}
+    want, got = covered(made, 50, later=False), {}
+    for r in repeated_passages(docs(made), 50).collect():
+        got.setdefault(r.doc_id, set()).update(range(r.start, r.end))
+    assert len(want) == 24 and got == want
+
+
 def test_every_copy_names_the_first_document_across_batches(docs, small_batches):
     # Made-up texts: all hold one passage, each among words of its own.
     passage = words(random.Random(6), 60)

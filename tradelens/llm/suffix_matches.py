@@ -3,8 +3,10 @@
 A suffix is a text from some word on. Only suffixes at minimisers are kept: places whose next `seed` words
 have the smallest hash around, so that equal passages keep the same places. Suffixes whose seed occurs once
 are left out. The others are sorted, by what follows and by what comes before, and neighbours in
-either order are compared word by word to both sides. Matches that are long enough merge into passages,
-and equal windows of these meet by hash to find the first document that holds each.
+either order are compared word by word to both sides. No other suffix shares more words to the right than a
+neighbour in the first order, nor more to the left than one in the second, so every window that repeats lies
+between these two bounds. Equal windows then meet by hash, which settles the windows that two
+different neighbours vouch for and finds the first document that holds each.
 """
 
 from __future__ import annotations
@@ -41,16 +43,53 @@ def _common(words: np.ndarray, known: np.ndarray, a: np.ndarray, b: np.ndarray)
     return np.minimum(same, np.minimum(known[a], known[b]))
 
 
-def _matches(rows: dict[str, np.ndarray], length: int) -> Iterator[np.ndarray]:
-    """Columns row, before, after: matches of `length` words or more between neighbouring rows."""
+def _matches(rows: dict[str, np.ndarray], length: int, side: str) -> np.ndarray:
+    """What rows sorted by `side` share with their neighbours, as columns row, before, after.
+
+    These are the matches of `length` words or more, and for each row the most words that it shares on `side` with
+    any other row, where no match says so already.
+    """
     at = np.arange(len(rows["doc"]))
     a, b = at[:-1], at[1:]
     after = _common(rows["right"], rows["n_right"], a, b)
     before = _common(rows["left"], rows["n_left"], a, b)
-    long = (rows["seed"][a] == rows["seed"][b]) & (before + after >= length)
-    long &= (rows["doc"][a] != rows["doc"][b]) | (rows["place"][a] != rows["place"][b])
-    for row in (a, b):
-        yield np.stack([row[long], before[long], after[long]])
+    other = (rows["seed"][a] == rows["seed"][b]) & ((rows["doc"][a] != rows["doc"][b]) | (rows["place"][a] != rows["place"][b]))
+    long = other & (before + after >= length)
+    found = [np.stack([row[long], before[long], after[long]]) for row in (a, b)]
+    shared = after if side == "right" else before
+    most, told = (np.maximum(np.append(s, 0), np.append(0, s)) for s in (shared * other, shared * long))
+    more = np.flatnonzero((most > told) & (most + rows["n_left" if side == "right" else "n_right"] >= length))
+    none = np.zeros(len(more), np.int64)
+    found.append(np.stack([more, none, most[more]] if side == "right" else [more, most[more], none]))
+    return np.concatenate(found, axis=1)
+
+
+def _marked(lows: np.ndarray, highs: np.ndarray, n: int) -> np.ndarray:
+    """Which of the numbers 0 to n-1 lie in any of the ranges from `lows` up to `highs`."""
+    edges = np.bincount(np.clip(lows, 0, n), minlength=n + 1) - np.bincount(np.clip(highs, 0, n), minlength=n + 1)
+    return np.cumsum(edges[:n]) > 0
+
+
+def _windows(place: np.ndarray, before: np.ndarray, after: np.ndarray, length: int, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows of a text with `n` windows that may occur elsewhere, each with the start and end of its passage.
+
+    Windows inside a match are one passage with their neighbours. A window between the most words shared to
+    the left and the most shared to the right stands for itself: two different texts may have shared these.
+    """
+    full = before + after >= length
+    sure = _marked((place - before)[full], (place + after)[full] - length + 1, n)
+    places, of = np.unique(place, return_inverse=True)
+    left, right = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
+    np.maximum.at(left, of, before)
+    np.maximum.at(right, of, after)
+    wide = left + right >= length
+    at = np.flatnonzero(sure | _marked((places - left)[wide], (places + right)[wide] - length + 1, n))
+    edges = np.flatnonzero(np.diff(sure, prepend=False, append=False))
+    run = np.searchsorted(edges[::2], at, "right") - 1
+    start, end = at.copy(), at + length
+    inside = sure[at]
+    start[inside], end[inside] = edges[::2][run[inside]], edges[1::2][run[inside]] + length - 1
+    return at, start, end
 
 
 def repeated_passages(docs: DataFrame, length: int = 50, seed: int = 10) -> DataFrame:
@@ -94,32 +133,32 @@ def repeated_passages(docs: DataFrame, length: int = 50, seed: int = 10) -> Data
                     "place": places.astype(np.int32), "n_right": np.minimum(length, len(values) - places).astype(np.int32),
                     "n_left": np.minimum(back, places).astype(np.int32)})
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
-        for batch in batches:
-            for at in range(0, batch.num_rows, CHUNK):
-                table = pa.Table.from_batches([batch.slice(at, CHUNK)])
-                table = pa.concat_tables([held, table]) if held else table
-                held = table.slice(table.num_rows - 1)  # the next chunk's first neighbour
-                rows = {name: table.column(column).to_numpy() for name, column in (
-                    ("seed", "seed"), ("doc", "doc_id"), ("place", "place"), ("n_right", "n_right"), ("n_left", "n_left"))}
-                for name, width in (("right", length), ("left", back)):
-                    rows[name] = np.frombuffer(b"".join(table.column(name).to_pylist()), ">u4").reshape(-1, width)
-                found = np.concatenate([*_matches(rows, length)], axis=1)
-                row, before, after = found
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": rows["doc"][row], "start": rows["place"][row].astype(np.int64) - before,
-                    "end": rows["place"][row].astype(np.int64) + after})
+    def compare(side: str):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: pa.Table | None = None
+            for batch in batches:
+                for at in range(0, batch.num_rows, CHUNK):
+                    table = pa.Table.from_batches([batch.slice(at, CHUNK)])
+                    table = pa.concat_tables([held, table]) if held else table
+                    held = table.slice(table.num_rows - 1)  # the next chunk's first neighbour
+                    rows = {name: table.column(column).to_numpy() for name, column in (
+                        ("seed", "seed"), ("doc", "doc_id"), ("place", "place"), ("n_right", "n_right"), ("n_left", "n_left"))}
+                    for name, width in (("right", length), ("left", back)):
+                        rows[name] = np.frombuffer(b"".join(table.column(name).to_pylist()), ">u4").reshape(-1, width)
+                    row, before, after = _matches(rows, length, side)
+                    yield pa.RecordBatch.from_pydict({"doc_id": rows["doc"][row], "place": rows["place"][row],
+                                                      "before": before.astype(np.int32), "after": after.astype(np.int32)})
+        return run
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The hash of every `length` words in a row of each passage."""
+        """The hash of every window that may occur elsewhere, and whether it is in the same text twice."""
         for batch in batches:
-            for doc, text, passages in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            for doc, text, found in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 hashes = window_hashes(word_hashes((text.as_py() or b"").split()), length).view(np.int64)
-                for p in passages:
-                    own = hashes[p["start"]:p["end"] - length + 1]
-                    yield pa.RecordBatch.from_pydict({"hash": own, **{name: np.full(len(own), value, np.int64) for name, value in (
-                        ("doc_id", doc), ("start", p["start"]), ("end", p["end"]))}})
+                at, start, end = _windows(*(c.to_numpy().astype(np.int64) for c in found.values.flatten()), length, len(hashes))
+                _, of, count = np.unique(hashes[at], return_inverse=True, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"hash": hashes[at], "doc_id": np.full(len(at), doc, np.int64), "start": start, "end": end,
+                                                  "twice": pa.array(count[of] > 1)})
 
     suffixes = materialize(docs.mapInArrow(select, "seed long, doc_id long, place int"), "suffixes")
     here = F.struct("doc_id", "place")
@@ -132,16 +171,18 @@ def repeated_passages(docs: DataFrame, length: int = 50, seed: int = 10) -> Data
              .mapInArrow(cut, "seed long, right binary, left binary, doc_id long, place int, n_right int, n_left int")
              .repartition("seed"))
     by_right, by_left = (dealt.sortWithinPartitions("seed", *sides, "doc_id", "place")
-                         .mapInArrow(compare, "doc_id long, start long, end long")
+                         .mapInArrow(compare(sides[0]), "doc_id long, place int, before int, after int")
                          for sides in (("right", "left"), ("left", "right")))
-    matches = by_right.union(by_left).distinct()
+    matches = by_right.union(by_left).groupBy("doc_id").agg(F.collect_list(F.struct("place", "before", "after")).alias("matches"))
+    held = materialize(docs.join(matches, "doc_id").mapInArrow(windows, "hash long, doc_id long, start long, end long, twice boolean"),
+                       "passage-windows")
+    first = (held.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("twice").alias("twice"))
+             .filter("first <> last or twice").select("hash", "first"))
+    found = held.join(first, "hash").groupBy("doc_id", "start", "end").agg(F.min("first").alias("first"))
 
     by_start = W.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(by_start.rowsBetween(W.unboundedPreceding, -1))
-    apart = matches.withColumn("apart", F.when(F.col("start") <= reached, 0).otherwise(1))
-    passages = (apart.withColumn("passage", F.sum("apart").over(by_start.rowsBetween(W.unboundedPreceding, 0)))
-                .groupBy("doc_id", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-                .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("passages")))
-    held = materialize(docs.join(passages, "doc_id").mapInArrow(windows, "hash long, doc_id long, start long, end long"), "passage-windows")
-    first = held.groupBy("hash").agg(F.min("doc_id").alias("first"))
-    return held.join(first, "hash").groupBy("doc_id", "start", "end").agg(F.min("first").alias("first_doc_id"))
+    apart = found.withColumn("apart", F.when(F.col("start") <= reached, 0).otherwise(1))
+    return (apart.withColumn("passage", F.sum("apart").over(by_start.rowsBetween(W.unboundedPreceding, 0)))
+            .groupBy("doc_id", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first_doc_id"))
+            .drop("passage"))
