@@ -7,6 +7,7 @@ stands among the commits, so a run that broke off leaves nothing behind and may
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from pathlib import PurePath
@@ -52,19 +53,25 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         count, "doc_id long, source string, lang string, tokens long")
 
 
+def tokenizer_version(path: str) -> str:
+    """The name of a tokenizer file and a hash of what it holds, so that a changed file counts as another version."""
+    with open(path, "rb") as file:
+        return f"{PurePath(path).stem}@{hashlib.file_digest(file, 'sha256').hexdigest()[:8]}"
+
+
 def apply_changes(spark: SparkSession, store: str, batch: int, written: DataFrame | None = None,
                   deleted: DataFrame | None = None, tokenizer: str | None = None) -> None:
     """Put one batch of changes into the totals of the folder `store`.
 
     `written` (doc_id, text, source, lang) holds new and revised documents, `deleted` (doc_id) those that
-    are gone. A revised document first takes back what it counted before. Batches have rising numbers; one
-    that is committed already is skipped. Null texts have no tokens; null sources and languages
+    are gone. A revised document first takes back what it counted before with this tokenizer, a deleted one
+    what it counted with any. Batches have rising numbers; one that is committed already is skipped. Null texts have no tokens; null sources and languages
     are groups of their own. Rows without doc_id are left out. Of rows that repeat a doc_id in a batch the
     one with most tokens counts; a document both written and deleted is deleted. Other columns are ignored.
     """
     if batch in _commits(spark, store):
         return
-    name = PurePath(tokenizer or default_tokenizer()).stem
+    name = tokenizer_version(tokenizer or default_tokenizer())
     attempt = f"{batch:012d}-{uuid.uuid4().hex[:12]}"
     gone = (deleted.select(F.col("doc_id").cast("long")) if deleted is not None else spark.createDataFrame([], "doc_id long")).distinct()
     new = spark.createDataFrame([], _LINE)
@@ -74,12 +81,12 @@ def apply_changes(spark: SparkSession, store: str, batch: int, written: DataFram
                .select("doc_id", "d.source", "d.lang", F.lit(name).alias("tokenizer"), F.lit(1).cast("long").alias("documents"),
                        "d.tokens", F.lit(batch).cast("long").alias("batch")))
     path = f"{store}/ledger/{attempt}"
-    before = _parts(spark, store, "ledger", _LINE).filter(F.col("tokenizer") == name)
+    before = _parts(spark, store, "ledger", _LINE)
     if _commits(spark, store):
         new.write.parquet(f"{store}/counted/{attempt}")
         new = spark.read.schema(_LINE).parquet(f"{store}/counted/{attempt}")
-        changed = new.select("doc_id").union(gone).distinct()
-        back = (before.join(changed, "doc_id").groupBy("doc_id", *GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+        changed = new.select("doc_id", F.lit(False).alias("gone")).union(gone.select("doc_id", F.lit(True)))
+        back = (before.join(changed, "doc_id").filter(F.col("gone") | (F.col("tokenizer") == name)).groupBy("doc_id", *GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
                 .filter("documents <> 0").select("doc_id", *GROUP, -F.col("documents"), -F.col("tokens"), F.lit(batch).cast("long")))
         new = new.union(back)
     new.write.parquet(path)
