@@ -132,13 +132,13 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), max(0.0, float(w[1]))
 
 
-def train(docs: DataFrame, labels: DataFrame, most_labels: int = 200_000, most_terms: int = 50_000,
-          least_z: float = 2.0, cost: float = 0.1) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, most_labels: int = 200_000, least_z: float = 2.0,
+          cost: float = 0.1) -> ToxicityModel:
     """Learn from `labels` (doc_id, toxic 0 or 1) and the texts of `docs` (doc_id, text).
 
     At most `most_labels` labels are used, chosen by a hash of the id; texts that repeat exactly count
-    once. The prior counts every document. The model keeps the `most_terms` words and stems that point to toxic
-    text most surely, all of them by at least `least_z` standard errors.
+    once. The prior counts every document. The model keeps all words and stems that point to toxic text by at
+    least `least_z` standard errors; they come from the labelled texts, so `most_labels` bounds their number.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
     chosen = (labels.filter("doc_id is not null and toxic in (0, 1)")
@@ -164,7 +164,7 @@ def train(docs: DataFrame, labels: DataFrame, most_labels: int = 200_000, most_t
     error = F.sqrt(1 / (F.col("n_toxic") + prior) + 1 / (F.col("n_clean") + prior))
     telling = (counts.filter("n_toxic > 1")
                .select("word", (odds[0] - odds[1]).alias("odds"), ((odds[0] - odds[1]) / error).alias("z"), "n_clean")
-               .filter(F.col("z") >= least_z).orderBy(F.desc("z"), "word").limit(most_terms).collect())
+               .filter(F.col("z") >= least_z).orderBy(F.desc("z"), "word").collect())
     model = ToxicityModel({bytes(r.word): r.odds for r in telling}, cost, 1.0, 1.0)
 
     @lean
