@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from collections import defaultdict
 
 import numpy as np
@@ -103,6 +104,16 @@ def test_similar_vectors(spark, docs, monkeypatch, cluster):
     assert link_similar_vectors(table.filter("vec_id < 0")).count() == 0
 
 
+def test_a_poor_graph_is_never_passed_over_in_silence(spark, docs, monkeypatch):
+    rng = np.random.default_rng(7)
+    centres = rng.normal(size=(20, 16))
+    rows = [(i, (centres[i % 20] + rng.normal(size=16) * 0.05).tolist(), 0) for i in range(200)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    monkeypatch.setattr(similar_vectors, "build", lambda vectors: np.full((len(vectors), 1), -1))  # no edges at all
+    with pytest.raises(RuntimeError, match="links were found"):
+        link_similar_vectors(table)
+
+
 def test_segments_are_the_best_ones():
     rng = random.Random(4)
     for _ in range(200):
@@ -147,6 +158,18 @@ def test_totals_follow_changes_and_repeats_change_nothing(spark, docs):
     assert sums() == set()
 
 
+def test_deleted_documents_leave_the_counts_of_every_tokenizer(spark, docs, scratch):
+    store, other = scratch_path(spark, "totals-test"), f"{scratch}/other.json"
+    shutil.copy(default_tokenizer(), other)
+    apply_changes(spark, store, 1, written=docs({1: "a b", 2: "c"}))
+    apply_changes(spark, store, 2, written=docs({1: "a b", 2: "c"}), tokenizer=other)
+    apply_changes(spark, store, 3, written=docs({2: "c d e"}))
+    got = {r.tokenizer.split("@")[0]: (r.documents, r.tokens) for r in totals(spark, store).collect()}
+    assert got == {"word_bpe_49k": (2, 5), "other": (2, 3)}
+    apply_changes(spark, store, 4, deleted=docs({1: "", 2: ""}))
+    assert totals(spark, store).count() == 0
+
+
 def test_totals_of_a_table_cover_its_copies(spark, docs, scratch):
     rows = docs({1: "a b", 2: "a b", 3: "c", 4: None, 5: "a b"}, more=[(3, "a b")])
     rows.withColumn("source", F.when(F.col("doc_id") == 5, "copies").otherwise("web")).write.parquet(f"{scratch}/documents.parquet")

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from tradelens.llm.common import components, local_roots, materialize
 from tradelens.llm.vector_graph import build, search
 
-#: Vectors of one group in a cluster of average size, and clusters that hold each vector.
-CLUSTER, OVERLAP = 8192, 3
+#: Vectors of one group in a cluster of average size.
+CLUSTER = 8192
+#: Clusters that hold each vector and candidates that a search has in hand, from the first search to the widest.
+SEARCHES = (3, 16), (3, 48), (6, 48), (12, 144)
 #: Vectors from which the cluster centres are made, and vectors on which recall is measured.
 SAMPLED, AUDITED = 20_000, 500
 
@@ -50,8 +52,8 @@ def _centres(vectors: DataFrame, number: int) -> dict[int, np.ndarray]:
     return centres
 
 
-def _cells(vectors: DataFrame, number: int) -> DataFrame:
-    """Each vector once for every group that holds it: its `clusters`, and the group's cluster and parts."""
+def _cells(vectors: DataFrame, number: int, overlap: int) -> DataFrame:
+    """Each vector, placed in its `overlap` nearest clusters, once for every group that holds it: its `clusters`, and the group's cluster and parts."""
     if number == 1:
         placed = vectors.withColumn("clusters", F.array(F.lit(0)))
     else:
@@ -63,7 +65,7 @@ def _cells(vectors: DataFrame, number: int) -> DataFrame:
                 for vector in batch.column("vector"):
                     row = _matrix(pa.array([vector.as_py()]))
                     near = row @ centres[row.shape[1]].T if row.shape[1] in centres else np.zeros((1, 1))
-                    lists.append(np.argsort(-near[0])[:OVERLAP].tolist())
+                    lists.append(np.argsort(-near[0])[:overlap].tolist())
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists, pa.list_(pa.int32()))],
                                                  names=[*batch.schema.names, "clusters"])
 
@@ -93,7 +95,8 @@ def _link_cells(cells: DataFrame, graph: DataFrame, least: float, beam: int) ->
         a, b = search(vectors.astype(np.float32), adjacency, least, beam)
         a, b = np.divmod(np.unique(np.minimum(a, b) * len(ids) + np.maximum(a, b)), len(ids))
         # A pair that lies in several groups counts in one: that of its first common cluster, for its parts.
-        clusters = np.array([c + [-1] * (OVERLAP - len(c)) for c in map(sorted, table.column("clusters").to_pylist())])
+        lists = [*map(sorted, table.column("clusters").to_pylist())]
+        clusters = np.array([c + [-1] * (max(map(len, lists)) - len(c)) for c in lists])
         here, part = table.column("cluster")[0].as_py(), table.column("part").to_numpy()
         common = (clusters[a][:, :, None] == clusters[b][:, None, :]) & (clusters[a][:, :, None] >= 0)
         first = np.where(common, clusters[a][:, :, None], np.iinfo(np.int64).max).min((1, 2)) == here
@@ -146,8 +149,8 @@ def link_similar_vectors(vectors: DataFrame, least_cosine: float = 0.93, least_r
 
     Returns a row per vector: vec_id, n_links (vectors it is linked to directly), component_id (the
     smallest vec_id that links lead to) and kept (whether it is that one). No link is below the
-    bound. The search is repeated with a wider beam, three times at most, until `least_recall` of a
-    sample's links are found.
+    bound. The search is repeated, wider each time and at last with vectors in more clusters, until
+    `least_recall` of a sample's links are found; if the widest one finds fewer, this raises a RuntimeError.
 
     Vectors that are null or zero, hold null or non-finite components or have no label link with nothing,
     nor do vectors of different lengths. Rows without vec_id are left out; rows that repeat a vec_id
@@ -160,20 +163,26 @@ def link_similar_vectors(vectors: DataFrame, least_cosine: float = 0.93, least_r
     distinct = materialize(rows.filter(valid).groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
                            .select("id", "label", "copies", "vector"), "distinct-vectors")
     most = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    cells = materialize(_cells(distinct, -(-most // CLUSTER) or 1), "vector-groups")
 
     def connect(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
         adjacency = build(_matrix(table.column("vector")).astype(np.float32))
         return pa.table({"id": ids, "neighbours": pa.array([ids[a[a >= 0]] for a in adjacency], pa.list_(pa.int64()))})
 
-    graph = materialize(cells.groupBy("cell").applyInArrow(connect, "id long, neighbours array<long>").groupBy("id").agg(
-        F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")), "vector-graph")
-    for beam in (16, 48, 144):
+    placed = 0
+    for overlap, beam in SEARCHES:
+        if overlap != placed:
+            cells = materialize(_cells(distinct, -(-most // CLUSTER) or 1, overlap), "vector-groups")
+            graph = materialize(cells.groupBy("cell").applyInArrow(connect, "id long, neighbours array<long>").groupBy("id").agg(
+                F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")), "vector-graph")
+            placed = overlap
         links = materialize(_link_cells(cells, graph, least_cosine, beam), "vector-links")
         counts = links.groupBy("id").agg(F.sum("links").alias("links"))
-        if _recall(distinct, counts, least_cosine) >= least_recall:
+        recall = _recall(distinct, counts, least_cosine)
+        if recall >= least_recall:
             break
+    else:
+        raise RuntimeError(f"only {recall:.3f} of a sample's links were found, less than {least_recall}")
     roots = components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
     groups = (distinct.join(counts, "id", "left").join(roots, F.col("id") == F.col("node"), "left")
               .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
