@@ -151,14 +151,15 @@ def repeated_passages(docs: DataFrame, length: int = 50, seed: int = 10) -> Data
         return run
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The hash of every window that may occur elsewhere, and whether it is in the same text twice."""
+        """The hash of every window that may occur elsewhere. Its span: where its passage starts, how long that is, and
+        in the last bit whether the text holds the window twice."""
         for batch in batches:
             for doc, text, found in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 hashes = window_hashes(word_hashes((text.as_py() or b"").split()), length).view(np.int64)
                 at, start, end = _windows(*(c.to_numpy().astype(np.int64) for c in found.values.flatten()), length, len(hashes))
                 _, of, count = np.unique(hashes[at], return_inverse=True, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"hash": hashes[at], "doc_id": np.full(len(at), doc, np.int64), "start": start, "end": end,
-                                                  "twice": pa.array(count[of] > 1)})
+                yield pa.RecordBatch.from_pydict({"hash": hashes[at], "doc_id": np.full(len(at), doc, np.int64),
+                                                  "span": start << 32 | end - start << 1 | (count[of] > 1)})
 
     suffixes = materialize(docs.mapInArrow(select, "seed long, doc_id long, place int"), "suffixes")
     here = F.struct("doc_id", "place")
@@ -174,11 +175,14 @@ def repeated_passages(docs: DataFrame, length: int = 50, seed: int = 10) -> Data
                          .mapInArrow(compare(sides[0]), "doc_id long, place int, before int, after int")
                          for sides in (("right", "left"), ("left", "right")))
     matches = by_right.union(by_left).groupBy("doc_id").agg(F.collect_list(F.struct("place", "before", "after")).alias("matches"))
-    held = materialize(docs.join(matches, "doc_id").mapInArrow(windows, "hash long, doc_id long, start long, end long, twice boolean"),
-                       "passage-windows")
-    first = (held.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("twice").alias("twice"))
-             .filter("first <> last or twice").select("hash", "first"))
-    found = held.join(first, "hash").groupBy("doc_id", "start", "end").agg(F.min("first").alias("first"))
+    held = materialize(docs.join(matches, "doc_id").mapInArrow(windows, "hash long, doc_id long, span long"), "passage-windows")
+    # Both uses of the windows need the same columns dealt by the same key, so Spark shuffles them once.
+    met = held.repartition("hash")
+    first = (met.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max(F.col("span") % 2).alias("twice"))
+             .filter("first <> last or twice = 1").select("hash", "first"))
+    start = F.shiftright("span", 31)
+    found = (met.join(first, "hash").groupBy("doc_id", F.shiftright("span", 1).alias("span")).agg(F.min("first").alias("first"))
+             .select("doc_id", start.alias("start"), (start + F.col("span").bitwiseAND((1 << 31) - 1)).alias("end"), "first"))
 
     by_start = W.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(by_start.rowsBetween(W.unboundedPreceding, -1))
