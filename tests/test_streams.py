@@ -16,10 +16,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradelens.functions import utc_instant
+from tradelens.plans import fetches, streams
 from tradelens.plans.oracles import (
     ACTIVITY_BY_HOUR_SQL, HOURLY_COUNTS_SQL, STREAM_MARKET_HISTORY_SQL, STREAM_ORDER_SNAPSHOTS_SQL,
 )
-from tradelens.sources.tables import KILL_DETAILS, MARKET_HISTORY, MARKET_ORDERS, table_path
+from tradelens.sources.tables import (
+    KILL_DETAILS, KILL_INDEX, LANDED_ORDERS, LANDED_RESPONSES, MARKET_HISTORY, MARKET_ORDERS, WALLET_TRANSACTIONS, table_path,
+)
 from tradelens.streaming import jobs
 
 from compare import compare, duck
@@ -230,3 +233,37 @@ def test_replayed_batches_change_nothing(spark, root, scratch):
     ok, msg = compare(jobs.read_trade_table(spark, f"{scratch}/trades"), con,
                       "SELECT DISTINCT * FROM wallet_transactions")
     assert ok, msg
+
+
+def write_in_parts(spark, root, name, schema, *parts):
+    """Write table `name` under `root` as a folder with one Parquet file for each list of rows."""
+    os.makedirs(table_path(root, name))
+    for i, rows in enumerate(parts):
+        pq.write_table(frame(spark, schema, rows).toArrow(), f"{table_path(root, name)}/part-{i}.parquet")
+
+
+def test_trades_of_a_table_in_several_files(spark, scratch):
+    first, again, other = [{"transaction_id": i, "character_id": 5, "date": ts("2026-10-01 10:00"), "quantity": q}
+                           for i, q in ((1, 3), (1, 3), (2, 4))]
+    write_in_parts(spark, scratch, "wallet_transactions", WALLET_TRANSACTIONS, [first], [again, other])
+    trades = streams.ingest_wallet_transactions(spark, scratch)
+    assert sorted((r.transaction_id, r.quantity) for r in trades.collect()) == [(1, 3), (2, 4)]
+
+
+def test_kills_of_tables_in_several_files(spark, scratch):
+    write_in_parts(spark, scratch, "kill_index", KILL_INDEX, *[
+        [{"killmail_id": i, "system_id": 7, "page": 1, "zkb": (f"h{i}", *[None] * 6)}] for i in (1, 2, 3)])
+    write_in_parts(spark, scratch, "kill_details", KILL_DETAILS, *[
+        [{"killmail_id": i, "hash": f"h{i}", "killmail_time": ts(f"2026-10-01 0{i}:30")}] for i in (1, 2)])
+    assert sorted(r.hour_start.hour for r in streams.stream_hourly_kills(spark, scratch).collect()) == [1, 2]
+    assert sorted(r.hour for r in streams.stream_activity_by_hour(spark, scratch).collect()) == [1, 2]
+    assert [r.killmail_id for r in streams.kills_to_refetch(spark, scratch).collect()] == [3]
+
+
+def test_order_books_of_tables_in_several_files(spark, scratch):
+    write_in_parts(spark, scratch, "landed_responses", LANDED_RESPONSES, *[
+        [{"response_id": i, "kind": "region_orders", "resource_id": 4, "fetch_id": 1, "page": i, "pages": 2, "status": 200,
+          "fetched_at": ts("2026-10-01 10:00")}] for i in (1, 2)])
+    write_in_parts(spark, scratch, "landed_orders", LANDED_ORDERS, *[
+        [{"order_id": 10 + i, "response_id": i, "type_id": 2, "location_id": 9, "is_buy_order": False, "price": 5.0}] for i in (1, 2)])
+    assert sorted(r.order_id for r in fetches.current_order_books(spark, scratch).collect()) == [11, 12]

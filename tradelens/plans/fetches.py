@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.operators import fetches
-from tradelens.plans.common import store_folder, tables
+from tradelens.plans.common import store_folder, table_files, tables
 from tradelens.sources.store import VersionedTable
 from tradelens.streaming.order_books import read_order_books, update_order_books
 
@@ -13,7 +13,8 @@ from tradelens.streaming.order_books import read_order_books, update_order_books
 def current_order_books(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Every order book as of its last complete fetch, kept by streams of the response log and the orders."""
     store = store_folder(spark, store_root, "order_books")
-    update_order_books(spark, root, store)
+    update_order_books(spark, root, store, table_files(spark, root, "landed_responses", "landed_responses*.parquet"),
+                       table_files(spark, root, "landed_orders", "landed_orders*.parquet"))
     return read_order_books(spark, store)
 
 

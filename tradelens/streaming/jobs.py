@@ -47,11 +47,15 @@ SNAPSHOT_BUCKETS = 64   # location hash buckets: the unit a batch rewrites
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in `folder` matching `glob`, read with `schema`."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """A stream of the Parquet files in `folder` matching `glob`, read with `schema`.
+
+    What stands before the last slash of `glob` names a sub-folder, whose files alone are read.
+    """
+    within, _, files = glob.rpartition("/")
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", files)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{within}" if within else folder)
 
 
 def run_stream(stream_writer, checkpoint: str, available_now: bool = True):
