@@ -267,3 +267,9 @@ def test_order_books_of_tables_in_several_files(spark, scratch):
     write_in_parts(spark, scratch, "landed_orders", LANDED_ORDERS, *[
         [{"order_id": 10 + i, "response_id": i, "type_id": 2, "location_id": 9, "is_buy_order": False, "price": 5.0}] for i in (1, 2)])
     assert sorted(r.order_id for r in fetches.current_order_books(spark, scratch).collect()) == [11, 12]
+
+
+def test_history_of_a_table_in_several_files(spark, scratch):
+    day = {"date": ts("2026-10-05 00:00").date(), "region_id": 1, "average": 5.0, "volume": 10}
+    write_in_parts(spark, scratch, "market_history", MARKET_HISTORY, [{**day, "type_id": 2}], [{**day, "type_id": 3}])
+    assert sorted(r.type_id for r in streams.stream_market_history(spark, scratch).collect()) == [2, 3]

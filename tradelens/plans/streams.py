@@ -21,7 +21,7 @@ def stream_market_history(spark: SparkSession, root: str, as_of=AS_OF,
     instant, today = as_of_and_today(as_of)
     base = store_folder(spark, store_root, "stream_history")
     jobs.stream_market_history(spark, root, f"{base}/store", f"{base}/checkpoint", instant,
-                               glob="market_history.parquet")
+                               glob=table_files(spark, root, "market_history"))
     return jobs.read_history_store(spark, f"{base}/store", today)
 
 
