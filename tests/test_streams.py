@@ -273,3 +273,9 @@ def test_history_of_a_table_in_several_files(spark, scratch):
     day = {"date": ts("2026-10-05 00:00").date(), "region_id": 1, "average": 5.0, "volume": 10}
     write_in_parts(spark, scratch, "market_history", MARKET_HISTORY, [{**day, "type_id": 2}], [{**day, "type_id": 3}])
     assert sorted(r.type_id for r in streams.stream_market_history(spark, scratch).collect()) == [2, 3]
+
+
+def test_snapshots_of_a_table_in_several_files(spark, scratch):
+    order = {"type_id": 2, "location_id": 9, "region_id": 4, "is_buy_order": False, "price": 5.0, "volume_remain": 3, "page": 1}
+    write_in_parts(spark, scratch, "market_orders", MARKET_ORDERS, [{**order, "order_id": 1}], [{**order, "order_id": 2}])
+    assert [(r.stock_remaining, r.order_count) for r in streams.stream_order_snapshots(spark, scratch).collect()] == [(6, 2)]

@@ -29,7 +29,7 @@ def stream_order_snapshots(spark: SparkSession, root: str, store_root: str | Non
     """Every market's stock snapshot, maintained by the stream of order pages."""
     base = store_folder(spark, store_root, "stream_snapshots")
     jobs.stream_order_snapshots(spark, root, f"{base}/store", f"{base}/checkpoint",
-                                glob="market_orders.parquet")
+                                glob=table_files(spark, root, "market_orders"))
     return jobs.read_snapshot_store(spark, f"{base}/store")
 
 
